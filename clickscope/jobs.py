@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.plans import traffic
+from clickscope.plans import experiments, funnels, pages, traffic
 from clickscope.sources.tables import Clickstream
 
 
@@ -96,3 +96,121 @@ def repeat_visitor_conversion(spark: SparkSession, path: str) -> DataFrame:
 def visitor_order_history(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return traffic.visitor_order_history(t.sessions, t.orders)
+
+
+# pages and landings
+
+def top_pages(spark: SparkSession, path: str) -> DataFrame:
+    return pages.top_pages(_t(spark, path).pageviews)
+
+
+def first_pageview_per_session(spark: SparkSession, path: str) -> DataFrame:
+    return pages.first_pageview_per_session(_t(spark, path).pageviews)
+
+
+def page_session_reach(spark: SparkSession, path: str) -> DataFrame:
+    return pages.page_session_reach(_t(spark, path).pageviews)
+
+
+def top_entry_pages(spark: SparkSession, path: str) -> DataFrame:
+    return pages.top_entry_pages(_t(spark, path).pageviews)
+
+
+def landing_bounce_rate(spark: SparkSession, path: str) -> DataFrame:
+    return pages.landing_bounce_rate(_t(spark, path).pageviews)
+
+
+def variant_launch(spark: SparkSession, path: str) -> DataFrame:
+    return pages.variant_launch(_t(spark, path).pageviews)
+
+
+def session_summary(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return pages.session_summary(t.sessions, t.pageviews)
+
+
+def weekly_landing_trend(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return pages.weekly_landing_trend(pages.session_summary(t.sessions, t.pageviews))
+
+
+def page_exit_counts(spark: SparkSession, path: str) -> DataFrame:
+    return pages.page_exit_counts(_t(spark, path).pageviews)
+
+
+def funnel_by_landing_page(spark: SparkSession, path: str) -> DataFrame:
+    return pages.funnel_by_landing_page(_t(spark, path).pageviews)
+
+
+# experiments
+
+def experiment_cohort(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.experiment_cohort(t.sessions, t.pageviews)
+
+
+def session_landing_page(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.session_landing_page(t.sessions, t.pageviews)
+
+
+def bounced_sessions(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.bounced_sessions(t.sessions, t.pageviews)
+
+
+def landing_test_bounce(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.landing_test_bounce(t.sessions, t.pageviews)
+
+
+def cohort_orders(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.cohort_orders(t.sessions, t.pageviews, t.orders)
+
+
+def landing_test_conversion(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.landing_test_conversion(t.sessions, t.pageviews, t.orders)
+
+
+def landing_test_report(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.landing_test_report(t.sessions, t.pageviews, t.orders)
+
+
+def landing_test_significance(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.landing_test_significance(t.sessions, t.pageviews, t.orders)
+
+
+def last_control_session(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.last_control_session(t.sessions, t.pageviews)
+
+
+def sessions_since_test(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.sessions_since_test(t.sessions, t.pageviews)
+
+
+def incremental_orders(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.incremental_orders(t.sessions, t.pageviews, t.orders)
+
+
+def billing_test_conversion(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return experiments.billing_test_conversion(t.pageviews, t.orders)
+
+
+# funnel
+
+def funnel_session_flags(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return funnels.funnel_session_flags(t.sessions, t.pageviews)
+
+
+def funnel_clickthrough(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return funnels.funnel_clickthrough(funnels.funnel_session_flags(t.sessions, t.pageviews))

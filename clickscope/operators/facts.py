@@ -77,7 +77,12 @@ def session_orders(
     return joined.select(*out)
 
 
-def session_views(pageviews: DataFrame, where: Column | None = None, scope: Column | None = None) -> DataFrame:
+def session_views(
+    pageviews: DataFrame,
+    where: Column | None = None,
+    scope: Column | None = None,
+    count_views: bool = True,
+) -> DataFrame:
     """Per session: first view, its page and time, view count and last view time.
 
     ``where`` drops rows before aggregating (and is pushed into the scan).
@@ -86,19 +91,22 @@ def session_views(pageviews: DataFrame, where: Column | None = None, scope: Colu
     views only, while ``pageview_count`` counts every distinct view the
     session has, in scope or not.  Sessions without an in-scope view are
     dropped.  The first view is the lowest view id, even where a late-logged
-    view happened earlier.
+    view happened earlier.  ``count_views=False`` skips the distinct count,
+    which saves one exchange when only the landing page is wanted.
     """
     pv = pageviews.select(SID, PVID, "created_at", URL)
     if where is not None:
         pv = pv.where(where)
     first_id = F.col(PVID) if scope is None else F.when(scope, F.col(PVID))
-    out = pv.groupBy(SID).agg(
+    aggs = [
         F.min(first_id).alias("min_pageview_id"),
         F.min_by(URL, first_id).alias("landing_page"),
         F.min_by("created_at", first_id).alias("landing_at"),
-        F.count_distinct(PVID).alias("pageview_count"),
-        F.max("created_at").alias("last_view_at"),
-    )
+    ]
+    if count_views:
+        aggs.append(F.count_distinct(PVID).alias("pageview_count"))
+    aggs.append(F.max("created_at").alias("last_view_at"))
+    out = pv.groupBy(SID).agg(*aggs)
     if scope is not None:
         out = out.where(F.col("min_pageview_id").isNotNull())
     return out
