@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.plans import experiments, funnels, pages, traffic
+from clickscope.plans import commerce, experiments, exports, funnels, pages, traffic
+from clickscope.plans.outputs import run_folder
 from clickscope.sources.tables import Clickstream
 
 
@@ -214,3 +215,50 @@ def funnel_session_flags(spark: SparkSession, path: str) -> DataFrame:
 def funnel_clickthrough(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return funnels.funnel_clickthrough(funnels.funnel_session_flags(t.sessions, t.pageviews))
+
+
+# orders, products and refunds
+
+def monthly_profit(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return commerce.monthly_profit(t.orders, t.refunds)
+
+
+def product_monthly_sales(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return commerce.product_monthly_sales(t.order_items, t.refunds, t.products)
+
+
+def cross_sell_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return commerce.cross_sell_pairs(_t(spark, path).order_items)
+
+
+def refund_latency_by_product(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return commerce.refund_latency_by_product(t.order_items, t.refunds)
+
+
+# written tables
+
+def orphan_orders_audit(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return exports.orphan_orders_audit_table(t.sessions, t.orders, run_folder(spark, "orphan_orders"))
+
+
+def session_order_facts(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return exports.session_order_facts_table(t.sessions, t.orders, run_folder(spark, "session_order_facts"))
+
+
+def session_page_facts(spark: SparkSession, path: str) -> DataFrame:
+    return exports.session_page_facts_table(_t(spark, path).pageviews, run_folder(spark, "session_page_facts"))
+
+
+def monthly_board_report(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return exports.monthly_board_report_table(t.sessions, t.orders, run_folder(spark, "monthly_board_report"))
+
+
+def daily_metrics_export(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return exports.daily_metrics_export(t.sessions, t.orders, t.refunds, run_folder(spark, "daily_metrics"))
