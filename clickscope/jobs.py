@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.plans import commerce, experiments, exports, funnels, pages, traffic
+from clickscope.plans import commerce, experiments, exports, funnels, loading, pages, traffic
 from clickscope.plans.outputs import run_folder
 from clickscope.sources.tables import Clickstream
 
@@ -262,3 +262,13 @@ def monthly_board_report(spark: SparkSession, path: str) -> DataFrame:
 def daily_metrics_export(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return exports.daily_metrics_export(t.sessions, t.orders, t.refunds, run_folder(spark, "daily_metrics"))
+
+
+# loading
+
+def load_clickstream(spark: SparkSession, path: str) -> DataFrame:
+    return loading.load_clickstream(spark, path, run_folder(spark, "load_clickstream"))
+
+
+def incremental_clickstream_load(spark: SparkSession, path: str) -> DataFrame:
+    return loading.incremental_clickstream_load(spark, path, run_folder(spark, "incremental_clickstream_load"))
