@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickscope.plans import commerce, experiments, exports, funnels, loading, pages, traffic
 from clickscope.plans.outputs import run_folder
 from clickscope.sources.tables import Clickstream
+from clickscope.streaming import jobs as live
 
 
 def _t(spark: SparkSession, path: str) -> Clickstream:
@@ -272,3 +273,30 @@ def load_clickstream(spark: SparkSession, path: str) -> DataFrame:
 
 def incremental_clickstream_load(spark: SparkSession, path: str) -> DataFrame:
     return loading.incremental_clickstream_load(spark, path, run_folder(spark, "incremental_clickstream_load"))
+
+
+# streams
+
+def _stream_run(spark: SparkSession, job: str) -> live.StreamRun:
+    base = run_folder(spark, job)
+    return live.StreamRun(output=f"{base}/result", checkpoint=f"{base}/checkpoint")
+
+
+def streaming_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return live.streaming_daily_revenue(spark, path, _stream_run(spark, "streaming_daily_revenue"))
+
+
+def streaming_hourly_channel_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return live.streaming_hourly_channel_sessions(spark, path, _stream_run(spark, "streaming_hourly_channel_sessions"))
+
+
+def streaming_session_activity(spark: SparkSession, path: str) -> DataFrame:
+    return live.streaming_session_activity(spark, path, _stream_run(spark, "streaming_session_activity"))
+
+
+def streaming_funnel_progress(spark: SparkSession, path: str) -> DataFrame:
+    return live.streaming_funnel_progress(spark, path, _stream_run(spark, "streaming_funnel_progress"))
+
+
+def streaming_watermarked_hourly_views(spark: SparkSession, path: str) -> DataFrame:
+    return live.streaming_watermarked_hourly_views(spark, path, _stream_run(spark, "streaming_watermarked_hourly_views"))
