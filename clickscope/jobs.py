@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.plans import commerce, experiments, exports, funnels, loading, pages, traffic
+from clickscope.plans import commerce, experiments, exports, funnels, journeys, loading, pages, traffic
 from clickscope.plans.outputs import run_folder
 from clickscope.sources.tables import Clickstream
 from clickscope.streaming import jobs as live
@@ -300,3 +300,21 @@ def streaming_funnel_progress(spark: SparkSession, path: str) -> DataFrame:
 
 def streaming_watermarked_hourly_views(spark: SparkSession, path: str) -> DataFrame:
     return live.streaming_watermarked_hourly_views(spark, path, _stream_run(spark, "streaming_watermarked_hourly_views"))
+
+
+# journeys
+
+def page_next_transitions(spark: SparkSession, path: str) -> DataFrame:
+    return journeys.page_next_transitions(_t(spark, path).pageviews)
+
+
+def inactivity_session_split(spark: SparkSession, path: str) -> DataFrame:
+    return journeys.inactivity_session_split(_t(spark, path).pageviews)
+
+
+def checkout_absorption_probability(spark: SparkSession, path: str) -> DataFrame:
+    return journeys.checkout_absorption_probability(_t(spark, path).pageviews)
+
+
+def page_transition_rank(spark: SparkSession, path: str) -> DataFrame:
+    return journeys.page_transition_rank(_t(spark, path).pageviews)
