@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.plans import commerce, experiments, exports, funnels, journeys, loading, pages, traffic
+from clickscope.plans import approx, commerce, experiments, exports, funnels, journeys, loading, models, pages, relational, traffic
 from clickscope.plans.outputs import run_folder
 from clickscope.sources.tables import Clickstream
 from clickscope.streaming import jobs as live
@@ -318,3 +318,151 @@ def checkout_absorption_probability(spark: SparkSession, path: str) -> DataFrame
 
 def page_transition_rank(spark: SparkSession, path: str) -> DataFrame:
     return journeys.page_transition_rank(_t(spark, path).pageviews)
+
+
+# approximate
+
+def approx_daily_visitors(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_daily_visitors(_t(spark, path).sessions)
+
+
+def approx_distinct_sessions_per_url(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_distinct_sessions_per_url(_t(spark, path).pageviews)
+
+
+def approx_session_duration_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return approx.approx_session_duration_quantiles(t.sessions, t.pageviews)
+
+
+def approx_top_pages(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_top_pages(_t(spark, path).pageviews)
+
+
+# models
+
+def conversion_propensity_model(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return models.conversion_propensity_model(t.sessions, t.pageviews, t.orders)
+
+
+def weekly_sessions_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return models.weekly_sessions_forecast(_t(spark, path).sessions)
+
+
+def channel_attribution_model(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return models.channel_attribution_model(t.sessions, t.orders)
+
+
+# relational building blocks
+
+def scan_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return relational.scan(_t(spark, path).sessions)
+
+
+def scan_pageviews(spark: SparkSession, path: str) -> DataFrame:
+    return relational.scan(_t(spark, path).pageviews)
+
+
+def scan_orders(spark: SparkSession, path: str) -> DataFrame:
+    return relational.scan(_t(spark, path).orders)
+
+
+def scan_products(spark: SparkSession, path: str) -> DataFrame:
+    return relational.scan(_t(spark, path).products)
+
+
+def scan_order_items(spark: SparkSession, path: str) -> DataFrame:
+    return relational.scan(_t(spark, path).order_items)
+
+
+def scan_order_item_refunds(spark: SparkSession, path: str) -> DataFrame:
+    return relational.scan(_t(spark, path).refunds)
+
+
+def staged_result(spark: SparkSession, path: str) -> DataFrame:
+    return relational.staged_first_pageviews(spark, _t(spark, path).pageviews)
+
+
+def project_alias(spark: SparkSession, path: str) -> DataFrame:
+    return relational.project_alias(_t(spark, path).sessions)
+
+
+def filter_segment(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_segment(_t(spark, path).sessions)
+
+
+def filter_time_window(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_time_window(_t(spark, path).sessions)
+
+
+def filter_id_range(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_id_range(_t(spark, path).pageviews)
+
+
+def filter_in_list(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_in_list(_t(spark, path).pageviews)
+
+
+def filter_null(spark: SparkSession, path: str) -> DataFrame:
+    return relational.filter_null(_t(spark, path).sessions)
+
+
+def case_when(spark: SparkSession, path: str) -> DataFrame:
+    return relational.case_when(_t(spark, path).pageviews)
+
+
+def derived_table(spark: SparkSession, path: str) -> DataFrame:
+    return relational.derived_table(_t(spark, path).pageviews)
+
+
+def join_left(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return relational.join_left(t.sessions, t.orders)
+
+
+def join_inner_filtered(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return relational.join_inner_filtered(t.sessions, t.pageviews)
+
+
+def join_left_null_rejected(spark: SparkSession, path: str) -> DataFrame:
+    return relational.join_left_null_rejected(_t(spark, path).pageviews)
+
+
+def distinct_rows(spark: SparkSession, path: str) -> DataFrame:
+    return relational.distinct_rows(_t(spark, path).sessions)
+
+
+def group_count(spark: SparkSession, path: str) -> DataFrame:
+    return relational.group_count(_t(spark, path).pageviews)
+
+
+def count_distinct(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return relational.count_distinct(t.sessions, t.orders)
+
+
+def conditional_count_distinct(spark: SparkSession, path: str) -> DataFrame:
+    return relational.conditional_count_distinct(_t(spark, path).sessions)
+
+
+def min_max(spark: SparkSession, path: str) -> DataFrame:
+    return relational.min_max(_t(spark, path).pageviews)
+
+
+def having(spark: SparkSession, path: str) -> DataFrame:
+    return relational.having(_t(spark, path).pageviews)
+
+
+def order_by(spark: SparkSession, path: str) -> DataFrame:
+    return relational.order_by(_t(spark, path).sessions)
+
+
+def calendar_parts(spark: SparkSession, path: str) -> DataFrame:
+    return relational.calendar_parts(_t(spark, path).sessions)
+
+
+def ratio_percent(spark: SparkSession, path: str) -> DataFrame:
+    return relational.ratio_percent(_t(spark, path).sessions)

@@ -16,9 +16,11 @@ per session.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from clickscope.functions.ratios import rate_half_up
 from clickscope.functions.scopes import PAID_SEARCH, before, segment
 from clickscope.operators.facts import OID, PVID, SID, URL, distinct_by_key, orders_per_session, session_views
 
+# The pandas functions below run on executors; shipping them by value means
+# executors need only pandas and numpy, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CONTROL = "/home"
 VARIANT = "/lander-1"
 ARMS: tuple[str, str] = (CONTROL, VARIANT)
