@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickscope.functions.ratios import rate_half_up
 from clickscope.functions.scopes import PAID_SEARCH, before, segment
@@ -214,7 +215,7 @@ FROM per GROUP BY 1
 """
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _two_sided_normal_tail(z: pd.Series) -> pd.Series:
     """P(|N(0,1)| >= |z|) = erfc(|z| / sqrt 2); small helper on a one-row column."""
     return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)) if v is not None and not math.isnan(v) else None)
