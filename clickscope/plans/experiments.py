@@ -293,10 +293,19 @@ def incremental_orders(sessions: DataFrame, pageviews: DataFrame, orders: DataFr
         F.max(F.when(F.col("landing_page") == VARIANT, units)).alias("v"),
     )
     later = sessions_since_test(sessions, pageviews)
+    return lift_report(rates.crossJoin(later))
+
+
+def lift_report(rates: DataFrame) -> DataFrame:
+    """From ``c`` and ``v`` (arm rates in units of 1e-4) and ``sessions``: rates, lift and extra orders.
+
+    ``incremental_orders`` is ``lift x sessions`` rounded half away from zero;
+    any NULL input gives NULL.
+    """
     lift = F.col("v") - F.col("c")
     prod = lift * F.col("sessions")
     incr = F.signum(prod).cast("bigint") * F.call_function("div", F.abs(prod) * 2 + 10000, F.lit(20000))
-    return rates.crossJoin(later).select(
+    return rates.select(
         (F.col("c") / 10000.0).alias("control_rate"),
         (F.col("v") / 10000.0).alias("variant_rate"),
         (lift / 10000.0).alias("lift"),
