@@ -21,6 +21,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from clickscope.sources.tables import KEYS, ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, read_table
 
@@ -164,10 +165,11 @@ def apply_batches(
 
 def merged_table(spark: SparkSession, state_root: str, name: str) -> DataFrame:
     """The keyed table after every committed batch: per key, the row of its latest batch."""
-    schema = SCHEMAS[name]
     key = KEYS[name]
     committed = sorted(committed_batches(spark, state_root, name))
-    stored = spark.read.schema(schema.add("batch_day", "date")).parquet(_batches_path(state_root, name))
+    # A new schema: StructType.add changes its receiver, and the table schemas are shared.
+    schema = StructType([*SCHEMAS[name].fields, StructField("batch_day", DateType())])
+    stored = spark.read.schema(schema).parquet(_batches_path(state_root, name))
     stored = stored.where(F.col("batch_day").isin(committed))
     cols = [f.name for f in SCHEMAS[name].fields]
     latest = stored.groupBy(key).agg(F.max_by(F.struct(*[c for c in cols if c != key]), "batch_day").alias("_row"))

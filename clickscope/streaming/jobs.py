@@ -258,9 +258,12 @@ def watermarked_hourly_views_stream(pageviews: DataFrame, lateness: str = "2 hou
     Windows older than the watermark leave the state, so the state stays
     bounded by ``lateness`` of hours per url, whatever the stream's length.
     """
+    # Event time must be a zoned timestamp; the zone-less time is read in the session zone
+    # and the hour is turned back into a zone-less time in the same zone.
     return (
-        pageviews.withWatermark("created_at", lateness)
-        .groupBy(F.window("created_at", "1 hour").alias("w"), F.col(URL))
+        pageviews.withColumn("event_at", F.col("created_at").cast("timestamp"))
+        .withWatermark("event_at", lateness)
+        .groupBy(F.window("event_at", "1 hour").alias("w"), F.col(URL))
         .agg(F.count(F.lit(1)).alias("views"))
         .select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"), URL, "views")
     )
