@@ -52,7 +52,12 @@ def propensity_frame(sessions: DataFrame, pageviews: DataFrame, orders: DataFram
 
 
 def conversion_propensity_model(
-    sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, l2: float = 0.005, max_iter: int = 1000
+    sessions: DataFrame,
+    pageviews: DataFrame,
+    orders: DataFrame,
+    l2: float = 0.005,
+    max_iter: int = 1000,
+    rows_per_part: int = 200_000,
 ) -> DataFrame:
     """Fit ``P(order | source, campaign, device, landing page, repeat)`` and score every session.
 
@@ -61,7 +66,17 @@ def conversion_propensity_model(
     excluded), which Spark ML writes as ``regParam / 2`` with unstandardised
     features.
     """
-    frame = propensity_frame(sessions, pageviews, orders).cache()
+    frame = propensity_frame(sessions, pageviews, orders)
+    # Every feature is categorical, so sessions with equal features and label add
+    # identical loss terms.  Fitting the distinct combinations, each weighted by its
+    # session count, has the same weighted-mean objective and the same optimum, and
+    # each optimiser pass reads those few rows instead of every session.
+    combos = frame.groupBy(*CATEGORICAL, "is_repeat_session", "label").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    )
+    # The optimiser runs hundreds of small passes; one partition per
+    # ``rows_per_part`` combinations keeps each pass a single short stage.
+    combos = combos.coalesce(max(1, -(-combos.count() // rows_per_part))).cache()
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc") for c in CATEGORICAL
     ]
@@ -70,6 +85,7 @@ def conversion_propensity_model(
     lr = LogisticRegression(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         regParam=2 * l2,
         elasticNetParam=0.0,
         standardization=False,
@@ -77,7 +93,9 @@ def conversion_propensity_model(
         maxIter=max_iter,
         tol=1e-12,
     )
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(frame)
+    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(combos)
+    combos.unpersist()
+    # Scoring is a narrow map over the sessions: no shuffle, no join back.
     scored = model.transform(frame)
     return scored.select(SID, "label", vector_to_array("probability")[1].alias("probability"))
 
