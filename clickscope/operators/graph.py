@@ -7,15 +7,14 @@ aggregation, so the work stays distributed however many nodes there are.
 
 Each new vector is persisted and checked with one small action that returns
 the largest change (and, for PageRank, the mass on nodes without out-edges).
-Every ``save_every`` iterations the vector is written as a table under the
-cluster's checkpoint folder and read back, which cuts the lineage: plans stay
+Every ``save_every`` iterations the vector is checkpointed to the cluster's
+checkpoint folder, which cuts the lineage: plans stay
 small, and a lost executor recomputes at most that many steps.  Iteration
 stops when the largest change of any entry falls below ``tol``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -25,25 +24,24 @@ from clickscope.plans.outputs import ensure_checkpoint_dir
 
 
 class _Steps:
-    """Step tables of one iterative run, written under the checkpoint folder."""
+    """Lineage cuts of one iterative run, as checkpoints in the cluster's checkpoint folder.
+
+    ``DataFrame.checkpoint()`` keeps the plan's output partitioning, so a
+    table partitioned on a join key before it is saved is not shuffled again
+    when later iterations join on that key.
+    """
 
     def __init__(self, df: DataFrame, save_every: int):
-        spark = df.sparkSession
-        ensure_checkpoint_dir(spark)
-        self.spark = spark
-        self.base = f"{spark.sparkContext.getCheckpointDir().rstrip('/')}/iterations-{uuid.uuid4().hex[:12]}"
+        ensure_checkpoint_dir(df.sparkSession)
         self.save_every = save_every
-        self.n = 0
 
-    def save(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next step table and return it read back."""
-        self.n += 1
-        path = f"{self.base}/step-{self.n:06d}"
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+    @staticmethod
+    def save(df: DataFrame) -> DataFrame:
+        """Materialise ``df`` in the checkpoint folder and return it with a fresh lineage."""
+        return df.checkpoint()
 
     def keep(self, df: DataFrame, iteration: int) -> DataFrame:
-        """Persist ``df``, or write it out on every ``save_every``-th iteration."""
+        """Persist ``df``, or checkpoint it on every ``save_every``-th iteration."""
         if iteration % self.save_every == 0:
             return self.save(df)
         return df.persist()
@@ -77,8 +75,10 @@ def absorption_probability(
     is the convergence test.  Returns ``(*keys, node, x)``.
     """
     steps = _Steps(edges, save_every)
-    p = steps.save(_normalised(edges.where(F.col("src") != target), keys))
-    nodes = steps.save(_nodes(edges, keys))
+    # Both static tables are laid out on the key each iteration joins them on,
+    # so only the (small) vector moves between tasks.
+    p = steps.save(_normalised(edges.where(F.col("src") != target), keys).repartition(*keys, "dst"))
+    nodes = steps.save(_nodes(edges, keys).repartition(*keys, "node"))
     h = nodes.select(*keys, "node", F.when(F.col("node") == target, 1.0).otherwise(0.0).alias("x"))
     total = h.agg(F.sum("x")).first()[0]
     for i in range(1, max_iter + 1):
