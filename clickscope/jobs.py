@@ -246,6 +246,10 @@ def orphan_orders_audit(spark: SparkSession, path: str) -> DataFrame:
     return exports.orphan_orders_audit_table(t.sessions, t.orders, run_folder(spark, "orphan_orders"))
 
 
+def hourly_weekday_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return traffic.hourly_weekday_sessions(_t(spark, path).sessions)
+
+
 def session_order_facts(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return exports.session_order_facts_table(t.sessions, t.orders, run_folder(spark, "session_order_facts"))

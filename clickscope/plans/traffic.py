@@ -532,3 +532,60 @@ SELECT s.website_session_id, s.created_at, s.utm_source, s.utm_campaign, s.utm_c
 FROM s LEFT JOIN o ON o.website_session_id = s.website_session_id
 GROUP BY ALL
 """
+
+
+def hourly_weekday_sessions(sessions: DataFrame, after_ts: str = "2012-09-15", before_ts: str = "2012-11-15") -> DataFrame:
+    """Average sessions per weekday and hour of day in a window, for planning support staffing.
+
+    ``weekday`` is 1 for Sunday through 7 for Saturday.  ``days`` is how many
+    calendar days of that weekday the strict window touches, and the average
+    divides by all of them, so a day without sessions in an hour counts as 0.
+    Every (weekday, hour) cell of a weekday the window touches is returned.
+
+    Sessions are counted per cell with a partial aggregation, so at most 168
+    rows leave each task.  The calendar is generated from the two bounds, not
+    from the data.
+    """
+    s = distinct_by_key(sessions, SID, ["created_at"], in_window("created_at", after_ts, before_ts))
+    counts = s.groupBy(
+        F.dayofweek("created_at").alias("weekday"), F.hour("created_at").alias("hour_of_day")
+    ).agg(F.count(F.lit(1)).alias("sessions"))
+    first_day = F.to_date(F.lit(after_ts).cast("timestamp_ntz"))
+    last_day = F.to_date(F.lit(before_ts).cast("timestamp_ntz") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = (
+        sessions.sparkSession.range(1)
+        .select(F.explode(F.sequence(first_day, last_day)).alias("day"))
+        .groupBy(F.dayofweek("day").alias("weekday"))
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+    grid = days.select("weekday", "days", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+    return (
+        grid.join(counts, ["weekday", "hour_of_day"], "left")
+        .select(
+            "weekday",
+            "hour_of_day",
+            "days",
+            F.coalesce("sessions", F.lit(0).cast("bigint")).alias("sessions"),
+            (F.coalesce("sessions", F.lit(0).cast("bigint")) / F.col("days")).alias("avg_sessions"),
+        )
+        .orderBy("weekday", "hour_of_day")
+    )
+
+
+HOURLY_WEEKDAY_SESSIONS_SQL = """
+WITH s AS (
+  SELECT DISTINCT website_session_id, created_at FROM website_sessions
+  WHERE created_at > TIMESTAMP '2012-09-15 00:00:00' AND created_at < TIMESTAMP '2012-11-15 00:00:00'
+), cnt AS (
+  SELECT dayofweek(created_at) + 1 AS weekday, hour(created_at) AS hour_of_day, COUNT(*) AS sessions
+  FROM s GROUP BY ALL
+), cal AS (
+  SELECT dayofweek(d) + 1 AS weekday, COUNT(*) AS days
+  FROM (SELECT unnest(generate_series(DATE '2012-09-15', DATE '2012-11-14', INTERVAL 1 DAY)) AS d)
+  GROUP BY ALL
+), hrs AS (SELECT unnest(range(24)) AS hour_of_day)
+SELECT cal.weekday, hrs.hour_of_day, cal.days, COALESCE(cnt.sessions, 0) AS sessions,
+       COALESCE(cnt.sessions, 0) / cal.days AS avg_sessions
+FROM cal CROSS JOIN hrs
+LEFT JOIN cnt ON cnt.weekday = cal.weekday AND cnt.hour_of_day = hrs.hour_of_day
+"""

@@ -191,3 +191,32 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = rows_of(experiments.landing_test_report(t.sessions, t.pageviews, t.orders))
     b = rows_of(experiments.landing_test_report(t.sessions.repartition(3), t.pageviews.repartition(13), t.orders.repartition(1)))
     assert a == b
+
+
+def test_hourly_weekday_sessions_counts_quiet_hours_as_zero(spark):
+    sessions = frame(
+        spark,
+        S,
+        [
+            sess(1, "2012-09-15 00:00:00"),  # on the lower bound: outside the strict window
+            sess(2, "2012-09-16 10:15:00"),
+            sess(2, "2012-09-16 10:15:00"),  # delivered twice
+            sess(3, "2012-09-16 10:45:00"),
+            sess(4, "2012-09-17 23:59:59"),
+            sess(5, "2012-09-18 00:00:00"),  # on the upper bound
+        ],
+    )
+    rows = traffic.hourly_weekday_sessions(sessions, "2012-09-15", "2012-09-18").collect()
+    cells = {(r.weekday, r.hour_of_day): (r.days, r.sessions, r.avg_sessions) for r in rows}
+    assert len(rows) == 3 * 24 and {w for w, _ in cells} == {7, 1, 2}  # Saturday, Sunday, Monday
+    assert cells[(1, 10)] == (1, 2, 2.0)
+    assert cells[(2, 23)] == (1, 1, 1.0)
+    assert cells[(7, 0)] == (1, 0, 0.0)
+    assert sum(r.sessions for r in rows) == 3
+
+
+def test_hourly_weekday_sessions_averages_over_every_day_of_the_weekday(spark):
+    # Two Sundays in the window, sessions on only one of them.
+    sessions = frame(spark, S, [sess(1, "2012-09-16 09:00:00"), sess(2, "2012-09-16 09:30:00")])
+    rows = traffic.hourly_weekday_sessions(sessions, "2012-09-15", "2012-09-24").where("weekday = 1 AND hour_of_day = 9").collect()
+    assert [(r.days, r.sessions, r.avg_sessions) for r in rows] == [(2, 2, 1.0)]
