@@ -19,6 +19,7 @@ from clickscope.functions.calendar import month_of, year_of, year_week
 from clickscope.functions.ratios import money_rate_half_up, rate_half_up
 from clickscope.functions.scopes import PAID_SEARCH, before, in_window, segment
 from clickscope.operators.facts import SID, distinct_by_key, session_orders
+from clickscope.operators.sequences import next_in_group
 
 ATTRIBUTES = ["created_at", "utm_source", "utm_campaign", "utm_content", "device_type", "http_referer"]
 
@@ -589,3 +590,52 @@ SELECT cal.weekday, hrs.hour_of_day, cal.days, COALESCE(cnt.sessions, 0) AS sess
 FROM cal CROSS JOIN hrs
 LEFT JOIN cnt ON cnt.weekday = cal.weekday AND cnt.hour_of_day = hrs.hour_of_day
 """
+
+
+def days_to_repeat_session(sessions: DataFrame, before_ts: str = "2012-11-27", days_per_bucket: int = 30) -> DataFrame:
+    """How long visitors take to come back: calendar days from a visitor's first session to their second.
+
+    A visitor's sessions before the cutoff are ordered by time, then session
+    id.  Only visitors with at least two sessions count.  One row:
+    ``repeat_visitors`` and the average, minimum and maximum day gap.
+
+    Sessions are paired with the visitor's next session by the skew-split
+    window of ``operators.sequences``, so a visitor with very many sessions
+    spreads over tasks.  The second session is the successor of the visitor's
+    earliest pair, found by a partial aggregation, without any join on the
+    visitor key.
+    """
+    s = distinct_by_key(sessions, SID, ["user_id", "created_at"], before("created_at", before_ts) & F.col("user_id").isNotNull())
+    s = s.select("user_id", "created_at", SID, F.struct("created_at", SID).alias("visit"))
+    day = F.floor(F.timestamp_diff("DAY", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("created_at")) / days_per_bucket)
+    pairs = next_in_group(s, "user_id", ["created_at", SID], "visit", day)
+    first_two = pairs.groupBy("user_id").agg(
+        F.min("from_value").alias("first"), F.min_by("to_value", "from_value").alias("second")
+    )
+    gap = F.datediff(F.to_date(F.col("second.created_at")), F.to_date(F.col("first.created_at")))
+    return first_two.select(gap.alias("d")).agg(
+        F.count(F.lit(1)).alias("repeat_visitors"),
+        F.avg("d").alias("avg_days_first_to_second"),
+        F.min("d").alias("min_days_first_to_second"),
+        F.max("d").alias("max_days_first_to_second"),
+    )
+
+
+DAYS_TO_REPEAT_SESSION_SQL = """
+WITH s AS (
+  SELECT DISTINCT website_session_id, user_id, created_at FROM website_sessions
+  WHERE created_at < TIMESTAMP '2012-11-27 00:00:00' AND user_id IS NOT NULL
+), r AS (
+  SELECT user_id, created_at,
+         row_number() OVER (PARTITION BY user_id ORDER BY created_at, website_session_id) AS n
+  FROM s
+), v AS (
+  SELECT user_id,
+         date_diff('day', CAST(MIN(created_at) FILTER (WHERE n = 1) AS DATE),
+                          CAST(MIN(created_at) FILTER (WHERE n = 2) AS DATE)) AS d
+  FROM r WHERE n <= 2 GROUP BY user_id HAVING COUNT(*) = 2
+)
+SELECT COUNT(*) AS repeat_visitors, AVG(d) AS avg_days_first_to_second,
+       MIN(d) AS min_days_first_to_second, MAX(d) AS max_days_first_to_second
+FROM v
+"""

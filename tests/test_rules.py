@@ -220,3 +220,26 @@ def test_hourly_weekday_sessions_averages_over_every_day_of_the_weekday(spark):
     sessions = frame(spark, S, [sess(1, "2012-09-16 09:00:00"), sess(2, "2012-09-16 09:30:00")])
     rows = traffic.hourly_weekday_sessions(sessions, "2012-09-15", "2012-09-24").where("weekday = 1 AND hour_of_day = 9").collect()
     assert [(r.days, r.sessions, r.avg_sessions) for r in rows] == [(2, 2, 1.0)]
+
+
+def test_days_to_repeat_session_takes_each_visitors_first_two_sessions(spark):
+    rows = [
+        sess(1, "2012-05-01 23:00:00", user=7),
+        sess(2, "2012-05-03 01:00:00", user=7),  # second: 2 calendar days after the first
+        sess(3, "2012-09-30 12:00:00", user=7),  # many buckets later
+        sess(4, "2012-06-01 08:00:00", user=8),
+        sess(6, "2012-06-01 08:00:00", user=8),  # same time: the lower id comes first
+        sess(5, "2012-06-09 08:00:00", user=8),
+        sess(5, "2012-06-09 08:00:00", user=8),  # delivered twice
+        sess(9, "2012-07-01 10:00:00", user=9),  # a single visit: not counted
+        sess(10, "2012-12-01 10:00:00", user=9),  # after the cutoff
+    ]
+    # Brute force: sort each visitor's distinct sessions and take the first two.
+    visits = {}
+    for r in {(r[0], r[1], r[2]) for r in rows if r[1] < ts("2012-11-27")}:
+        visits.setdefault(r[2], []).append((r[1], r[0]))
+    gaps = [(v[1][0].date() - v[0][0].date()).days for v in (sorted(x) for x in visits.values()) if len(v) > 1]
+    out = traffic.days_to_repeat_session(frame(spark, S, rows), before_ts="2012-11-27", days_per_bucket=7).collect()[0]
+    assert out.repeat_visitors == len(gaps) == 2
+    assert (out.min_days_first_to_second, out.max_days_first_to_second) == (min(gaps), max(gaps)) == (0, 2)
+    assert out.avg_days_first_to_second == sum(gaps) / len(gaps)
