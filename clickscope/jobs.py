@@ -254,6 +254,10 @@ def days_to_repeat_session(spark: SparkSession, path: str) -> DataFrame:
     return traffic.days_to_repeat_session(_t(spark, path).sessions)
 
 
+def repeat_visit_channels(spark: SparkSession, path: str) -> DataFrame:
+    return traffic.repeat_visit_channels(_t(spark, path).sessions)
+
+
 def session_order_facts(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return exports.session_order_facts_table(t.sessions, t.orders, run_folder(spark, "session_order_facts"))

@@ -20,6 +20,7 @@ from clickscope.functions.ratios import money_rate_half_up, rate_half_up
 from clickscope.functions.scopes import PAID_SEARCH, before, in_window, segment
 from clickscope.operators.facts import SID, distinct_by_key, session_orders
 from clickscope.operators.sequences import next_in_group
+from clickscope.streaming.jobs import channel
 
 ATTRIBUTES = ["created_at", "utm_source", "utm_campaign", "utm_content", "device_type", "http_referer"]
 
@@ -639,3 +640,37 @@ SELECT COUNT(*) AS repeat_visitors, AVG(d) AS avg_days_first_to_second,
        MIN(d) AS min_days_first_to_second, MAX(d) AS max_days_first_to_second
 FROM v
 """
+
+
+def repeat_visit_channels(sessions: DataFrame, before_ts: str = "2012-11-27") -> DataFrame:
+    """Sessions per channel before a cutoff, split into first visits and repeat visits.
+
+    Shows which channels bring visitors back: a channel whose sessions are
+    mostly repeats is one visitors use to return, not to discover the shop.
+    The channel is ``paid_<source>``, ``organic`` or ``direct`` (see
+    ``streaming.jobs.channel``); ``is_repeat_session`` is the shop's own flag.
+    """
+    s = distinct_by_key(sessions, SID, ["utm_source", "http_referer", "is_repeat_session"], before("created_at", before_ts))
+    return (
+        s.groupBy(channel().alias("channel"))
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(F.col("is_repeat_session") == 0).alias("new_sessions"),
+            F.count_if(F.col("is_repeat_session") == 1).alias("repeat_sessions"),
+        )
+        .orderBy(F.desc("sessions"), "channel")
+    )
+
+
+REPEAT_VISIT_CHANNELS_SQL = """
+WITH s AS (
+  SELECT DISTINCT website_session_id, utm_source, http_referer, is_repeat_session FROM website_sessions
+  WHERE created_at < TIMESTAMP '2012-11-27 00:00:00'
+)
+SELECT CASE WHEN utm_source IS NOT NULL THEN 'paid_' || utm_source
+            WHEN http_referer IS NOT NULL THEN 'organic' ELSE 'direct' END AS channel,
+       COUNT(*) AS sessions,
+       COUNT(*) FILTER (WHERE is_repeat_session = 0) AS new_sessions,
+       COUNT(*) FILTER (WHERE is_repeat_session = 1) AS repeat_sessions
+FROM s GROUP BY ALL
+"""

@@ -243,3 +243,21 @@ def test_days_to_repeat_session_takes_each_visitors_first_two_sessions(spark):
     assert out.repeat_visitors == len(gaps) == 2
     assert (out.min_days_first_to_second, out.max_days_first_to_second) == (min(gaps), max(gaps)) == (0, 2)
     assert out.avg_days_first_to_second == sum(gaps) / len(gaps)
+
+
+def test_repeat_visit_channels_splits_each_channel_by_the_repeat_flag(spark):
+    sessions = frame(
+        spark,
+        S,
+        [
+            sess(1, repeat=0),
+            sess(2, repeat=1),
+            sess(2, repeat=1),  # delivered twice
+            sess(3, src=None, camp=None, repeat=1),  # referrer, no tracking: organic
+            sess(4, src=None, camp=None, ref=None, repeat=0),  # neither: direct
+            (5, ts("2012-04-01 10:00:00"), 5, None, "bsearch", "brand", None, "mobile", None),  # flag missing
+            sess(6, "2012-12-01 10:00:00"),  # after the cutoff
+        ],
+    )
+    rows = {r.channel: (r.sessions, r.new_sessions, r.repeat_sessions) for r in traffic.repeat_visit_channels(sessions).collect()}
+    assert rows == {"paid_gsearch": (2, 1, 1), "organic": (1, 0, 1), "direct": (1, 1, 0), "paid_bsearch": (1, 0, 0)}
