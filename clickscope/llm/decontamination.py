@@ -10,9 +10,12 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import ahocorasick
+import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +102,14 @@ class ItemFinder:
         return found
 
 
+def _item_batches(benchmark: DataFrame, item_id: str, item_text: str, batch_chars: int) -> Iterator[list[tuple]]:
+    """The items in batches of about ``batch_chars`` characters, at least one batch."""
+    items = benchmark.select(benchmark[item_id].alias("item_id"), benchmark[item_text].cast("string").alias("text")).where("length(trim(text)) > 0")
+    batches = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / batch_chars))
+    for batch in range(batches):
+        yield [tuple(x) for x in items.where(F.pmod(F.xxhash64("text"), F.lit(batches)) == batch).collect()]
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", batch_chars: int = 20_000_000) -> DataFrame:
     """Documents that hold test items, up to ``error_rate`` edits for each character of the item.
 
@@ -109,17 +120,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     characters, each of which is one pass over the documents.
     """
     docs = keyed_text(docs, doc_id, text)
-    items = benchmark.select(benchmark[item_id].alias("item_id"), benchmark[item_text].cast("string").alias("text")).where("length(trim(text)) > 0")
-    batches = max(1, math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / batch_chars))
+    item_type = T.StructField("item_id", benchmark.schema[item_id].dataType)
     columns = [T.StructField("edits", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]
-    schema = T.StructType([docs.schema["doc_id"], items.schema["item_id"], *columns])
+    schema = T.StructType([docs.schema["doc_id"], item_type, *columns])
 
-    def one_pass(batch: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(batches)) == batch).collect()
-        finder = docs.sparkSession.sparkContext.broadcast([tuple(x) for x in chosen])
+    def one_pass(items: list[tuple]) -> DataFrame:
+        sent = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            find = ItemFinder(finder.value, error_rate).find
+            find = ItemFinder(sent.value, error_rate).find
             for record in records:
                 hits = [(i, *hit) for i, value in enumerate(record.column("text")) for hit in find(normalised(value.as_py() or ""))]
                 if hits:
@@ -128,7 +137,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
 
         return docs.mapInArrow(search, schema)
 
-    found = one_pass(0)
-    for batch in range(1, batches):
-        found = found.unionByName(one_pass(batch))
-    return found
+    return reduce(DataFrame.unionByName, map(one_pass, _item_batches(benchmark, item_id, item_text, batch_chars)))
+
+
+def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.08, text: str = "text", item_id: str = "item_id", item_text: str = "text", batch_chars: int = 20_000_000) -> DataFrame:
+    """The rows of ``docs`` that hold none of the test items, by the same rules."""
+    for items in _item_batches(benchmark, item_id, item_text, batch_chars):
+        docs = docs.where(_holds_none(docs.sparkSession.sparkContext.broadcast(items), error_rate)(docs[text].cast("string")))
+    return docs
+
+
+def _holds_none(items: Broadcast, error_rate: float):
+    @F.pandas_udf("boolean")
+    def clean(values: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        find = ItemFinder(items.value, error_rate).find
+        for texts in values:
+            yield pd.Series([not find(normalised(x or "")) for x in texts], dtype=bool)
+
+    return clean

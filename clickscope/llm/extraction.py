@@ -126,7 +126,10 @@ def parse_page(html: str) -> Page:
                     close(i)
                 elif stack[i][0] in BLOCK:
                     break
-        drop = dropped or _is_boilerplate(tag, attributes)
+        marked = _is_boilerplate(tag, attributes) and not (article and tag == "header")  # an article's own header has its title
+        if not marked and tag not in BLOCK:
+            continue
+        drop = dropped or marked
         if drop != dropped:
             end_block()
         shape.append(f"<{tag}>")

@@ -169,3 +169,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """One row of each near-duplicate group, the one with the smallest id, with all columns of ``docs``."""
+
+    @F.udf("bigint", useArrow=True)
+    def printed(value: str | None) -> int:
+        return fingerprint((value or "").encode(), shingle_words)
+
+    groups = near_duplicate_groups(docs, doc_id, text, shingle_words, max_distance)
+    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("fingerprint").alias("__first"))
+    marked = docs.withColumn("__print", printed(docs[text].cast("string")))
+    kept = marked.join(firsts, (marked["__print"] == F.col("__first")) & marked[doc_id].eqNullSafe(F.col("component_id")), "left_semi")
+    return kept.dropDuplicates([doc_id, "__print"]).drop("__print")
