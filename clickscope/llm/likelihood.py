@@ -47,28 +47,30 @@ class PieceLattice:
         usable = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
         self.pieces = {self.model.id_to_piece(i): 10 ** scores[i] for i in usable}
         self.longest = max(map(len, self.pieces))
+        for piece in list(self.pieces):  # beginnings of pieces get probability 0, so that a search can stop early
+            for end in range(1, len(piece)):
+                self.pieces.setdefault(piece[:end], 0.0)
 
     def log10(self, word: str) -> float:
         """Log10 of the summed probability of all splits of ``word``."""
         text = _SPACE + word
-        ways, scale = [1.0], 0.0  # probabilities of reaching the last places, times 10 ** scale
-        pieces, longest = self.pieces, self.longest
-        for end in range(1, len(text) + 1):
-            total = 0.0
-            for length, way in enumerate(reversed(ways), 1):
-                if (p := pieces.get(text[end - length : end])) is not None:
-                    total += way * p
-            char = text[end - 1]
-            if char not in pieces:
-                total += ways[-1] * 10 ** max(-250.0, sum(self.bytes[x] for x in char.encode("utf-8", "surrogatepass")))
-            ways.append(total)
-            if len(ways) > longest:
-                del ways[0]
-            if total < 1e-100:  # keep the numbers in range for words of any length
-                top = max(ways)
-                ways = [x / top for x in ways]
+        pieces, size, scale = self.pieces, len(text), 0.0
+        ways = [1.0] + [0.0] * size  # probability of reaching each place, over 10 ** scale
+        for start in range(size):
+            if start % 16 == 15:  # keep the numbers in range for words of any length
+                ahead = slice(start, start + self.longest + 1)
+                top = max(ways[ahead])
+                ways[ahead] = [x / top for x in ways[ahead]]
                 scale += math.log10(top)
-        return math.log10(ways[-1]) + scale if ways[-1] > 0 else scale - 300.0
+            if not (way := ways[start]):
+                continue
+            for end in range(start + 1, size + 1):
+                if (p := pieces.get(text[start:end])) is None:
+                    break
+                ways[end] += way * p
+            if not pieces.get(text[start]):
+                ways[start + 1] += way * 10 ** sum(self.bytes[x] for x in text[start].encode("utf-8", "surrogatepass"))
+        return math.log10(ways[size]) + scale
 
 
 _lattices: dict[tuple, PieceLattice] = {}
