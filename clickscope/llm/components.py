@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest of each component.  The links stay distributed: each round writes the contracted
     links to the checkpoint folder, and only their count and checksum reach the driver.
     """
-    links, before = links.where("a <> b"), None
+    links, before = saved(links.where("a <> b")), None
     while True:
         links = saved(_contract(links))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
