@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -30,7 +31,12 @@ PLAN_TOKENS = 1 << 20
 
 # Texts of plain Latin letters, ASCII signs and white space split alike in `re` and in the tokenizer.
 _UNUSUAL = re.compile("[^\t-\r\x20-~\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-įı-ɏ]|<\\|")
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:_|[^\w\s])+")
+_LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u024f\u2c65\u2c66"
+_PIECES = re.compile(rf"[{_LETTERS}]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^\s0-9{_LETTERS}]+")
+
+# Byte-level vocabularies write a byte as its Latin-1 character if that is visible, and the others from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_CHARS = dict(zip(sorted(set(range(256)) - set(_VISIBLE)), map(chr, range(0x100, 0x200))))
 
 
 class WordTokenizer:
@@ -40,7 +46,7 @@ class WordTokenizer:
     outside plain Latin go through the tokenizer whole.
     """
 
-    def __init__(self, path: str, remembered: int = 1_000_000) -> None:
+    def __init__(self, path: str, remembered: int = 1_500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -65,7 +71,8 @@ class WordTokenizer:
                 self.words.clear()
             model = self.tokenizer.model
             for word in set(pieces).difference(self.words):
-                self.words[word] = np.array([x.id for x in model.tokenize(word)], "<u4").tobytes() if word.isascii() else self._packed(word)
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARS)
+                self.words[word] = array("I", [x.id for x in model.tokenize(spelled)]).tobytes()
             return b"".join(map(self.words.__getitem__, pieces))
 
 
