@@ -40,7 +40,7 @@ def closest_end(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     for i, char in enumerate(pattern):
         places[char] |= 1 << i
     up, down, score = full, 0, size
-    best, end = budget + 1, 0
+    best, end = min(size, budget + 1), 0
     for i, char in enumerate(text, 1):
         same = places.get(char, 0)
         across = (((same & up) + up) ^ up) | same | down
