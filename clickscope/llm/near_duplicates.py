@@ -180,6 +180,6 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     groups = near_duplicate_groups(docs, doc_id, text, shingle_words, max_distance)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("fingerprint").alias("__first"))
-    marked = docs.withColumn("__print", printed(docs[text].cast("string")))
+    marked = docs.withColumn("__print", printed.asNondeterministic()(docs[text].cast("string")))
     kept = marked.join(firsts, (marked["__print"] == F.col("__first")) & marked[doc_id].eqNullSafe(F.col("component_id")), "left_semi")
     return kept.dropDuplicates([doc_id, "__print"]).drop("__print")

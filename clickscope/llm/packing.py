@@ -46,7 +46,7 @@ class WordTokenizer:
     outside plain Latin go through the tokenizer whole.
     """
 
-    def __init__(self, path: str, remembered: int = 1_500_000) -> None:
+    def __init__(self, path: str, remembered: int = 500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 

@@ -228,6 +228,6 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     joined = docs.join(changes, F.xxhash64(docs[text].cast("string")) == F.col("__node"), "left")
     joined = joined.where(F.col("__first").isNull() | F.col(doc_id).eqNullSafe(F.col("__first")))
-    left = joined.withColumn("__left", F.when(F.col("__spans").isNull(), F.col(text)).otherwise(rest(F.col(text), F.col("__spans"))))
+    left = joined.withColumn("__left", F.when(F.col("__spans").isNull(), F.col(text)).otherwise(rest.asNondeterministic()(F.col(text), F.col("__spans"))))
     left = left.where("__spans is null or __left <> ''")
     return left.select(*(F.col("__left").alias(x) if x == text else F.col(x) for x in docs.columns))
