@@ -35,6 +35,26 @@ def mysql_week(ts: str | Column) -> Column:
     return F.floor((F.dayofyear(d) + 7 - F.dayofweek(d)) / 7).cast("bigint")
 
 
+def day_number(ts: str | Column) -> Column:
+    """Days from 1970-01-01 to the timestamp's date."""
+    return F.datediff(F.to_date(_col(ts)), F.lit("1970-01-01").cast("date")).cast("bigint")
+
+
+def wall_micros(ts: str | Column) -> Column:
+    """Microseconds on the wall clock since 1970-01-01 00:00, from the date and time fields.
+
+    Differences of zone-less times then don't depend on the session's time zone.
+    """
+    t = _col(ts)
+    seconds = day_number(t) * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def wall_seconds(start: str | Column, end: str | Column) -> Column:
+    """Whole seconds between two zone-less times."""
+    return F.call_function("div", wall_micros(end) - wall_micros(start), F.lit(1_000_000))
+
+
 def year_of(ts: str | Column) -> Column:
     return F.year(_col(ts)).cast("bigint")
 

@@ -234,6 +234,11 @@ def cross_sell_pairs(spark: SparkSession, path: str) -> DataFrame:
     return commerce.cross_sell_pairs(_t(spark, path).order_items)
 
 
+def product_launch_cross_sell(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return commerce.product_launch_cross_sell(t.products, t.order_items)
+
+
 def refund_latency_by_product(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return commerce.refund_latency_by_product(t.order_items, t.refunds)

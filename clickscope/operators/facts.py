@@ -82,6 +82,7 @@ def session_views(
     where: Column | None = None,
     scope: Column | None = None,
     count_views: bool = True,
+    find_single: bool = False,
 ) -> DataFrame:
     """Per session: first view, its page and time, view count and last view time.
 
@@ -93,6 +94,9 @@ def session_views(
     dropped.  The first view is the lowest view id, even where a late-logged
     view happened earlier.  ``count_views=False`` skips the distinct count,
     which saves one exchange when only the landing page is wanted.
+    ``find_single`` adds ``single_view``, true for sessions with exactly one
+    distinct view: their lowest and highest view ids are equal, so that needs
+    no distinct count.
     """
     pv = pageviews.select(SID, PVID, "created_at", URL)
     if where is not None:
@@ -105,6 +109,8 @@ def session_views(
     ]
     if count_views:
         aggs.append(F.count_distinct(PVID).alias("pageview_count"))
+    if find_single:
+        aggs.append((F.min(PVID) == F.max(PVID)).alias("single_view"))
     aggs.append(F.max("created_at").alias("last_view_at"))
     out = pv.groupBy(SID).agg(*aggs)
     if scope is not None:

@@ -81,6 +81,8 @@ def absorption_probability(
     nodes = steps.save(_nodes(edges, keys).repartition(*keys, "node"))
     h = nodes.select(*keys, "node", F.when(F.col("node") == target, 1.0).otherwise(0.0).alias("x"))
     total = h.agg(F.sum("x")).first()[0]
+    if total is None:  # no edges, so no nodes
+        return h
     for i in range(1, max_iter + 1):
         moved = p.join(h.withColumnRenamed("node", "dst"), [*keys, "dst"]).groupBy(*keys, F.col("src").alias("node")).agg(
             F.sum(F.col("p") * F.col("x")).alias("x_new")
@@ -93,9 +95,9 @@ def absorption_probability(
         h.unpersist()
         h = step
         if new_total - total < tol:
-            break
+            return h
         total = new_total
-    return h
+    raise RuntimeError(f"absorption probabilities still change after {max_iter} iterations")
 
 
 def page_rank(
@@ -124,7 +126,9 @@ def page_rank(
         all_nodes = all_nodes.unionByName(nodes.select("node")).distinct()
     all_nodes = steps.save(all_nodes)
     n = all_nodes.count()
-    r = all_nodes.select("node", F.lit(1.0 / n).alias("x"))
+    r = all_nodes.select("node", F.lit(1.0 / max(1, n)).alias("x"))
+    if not n:
+        return r
     dm = r.join(p.select(F.col("src").alias("node")).distinct(), "node", "left_anti").agg(F.coalesce(F.sum("x"), F.lit(0.0))).first()[0]
     for i in range(1, max_iter + 1):
         shares = r.join(p.withColumnRenamed("src", "node"), "node", "left")
@@ -149,5 +153,5 @@ def page_rank(
         r = step.select("node", "x")
         dm = stats[1]
         if stats[0] is None or stats[0] < tol:
-            break
-    return r
+            return r
+    raise RuntimeError(f"page ranks still change after {max_iter} iterations")

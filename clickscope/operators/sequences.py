@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickscope.functions.calendar import wall_micros
+
 
 def next_in_group(
     df: DataFrame,
@@ -67,7 +69,7 @@ def gap_runs(
     that cross slice edges are then chained from that summary alone.
     Returns ``group, rows, runs, longest_run``.
     """
-    t = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(time_col))
+    t = wall_micros(time_col)
     rows = df.select(group, tie, t.alias("_t")).withColumn("_b", F.floor(F.col("_t") / (bucket_seconds * 1_000_000)))
     gap = gap_seconds * 1_000_000
     w = Window.partitionBy(group, "_b").orderBy("_t", tie)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickscope.functions.calendar import wall_seconds
 from clickscope.operators.facts import PVID, SID, URL, distinct_by_key
 
 # log2 of the HyperLogLog register count.
@@ -31,7 +32,8 @@ def approx_daily_visitors(sessions: DataFrame) -> DataFrame:
 
 def approx_distinct_sessions_per_url(pageviews: DataFrame) -> DataFrame:
     """Per url as stored: approximate distinct sessions that viewed it, and its exact distinct views."""
-    return pageviews.groupBy(URL).agg(_approx_distinct(SID).alias("sessions"), F.count_distinct(PVID).alias("views"))
+    views = pageviews.select(PVID, URL, SID).distinct()  # repeated deliveries are identical
+    return views.groupBy(URL).agg(_approx_distinct(SID).alias("sessions"), F.count(PVID).alias("views"))
 
 
 def approx_session_duration_quantiles(sessions: DataFrame, pageviews: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -40,7 +42,7 @@ def approx_session_duration_quantiles(sessions: DataFrame, pageviews: DataFrame,
     ``accuracy`` bounds the rank error to ``1/accuracy`` of the group size.
     """
     spans = pageviews.groupBy(SID).agg(
-        F.timestamp_diff("SECOND", F.min("created_at"), F.max("created_at")).cast("double").alias("seconds")
+        wall_seconds(F.min("created_at"), F.max("created_at")).cast("double").alias("seconds")
     )
     devices = distinct_by_key(sessions, SID, ["device_type"])
     q = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)

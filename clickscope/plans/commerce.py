@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.functions.calendar import month_of, year_of
+from clickscope.functions.calendar import month_of, wall_seconds, year_of
 from clickscope.functions.ratios import rate_half_up
 from clickscope.operators.facts import OID, SID
 
@@ -146,12 +146,61 @@ GROUP BY 1, 2
 """
 
 
+def product_launch_cross_sell(products: DataFrame, order_items: DataFrame) -> DataFrame:
+    """How often each primary product sells with an add-on, before and from the launch day of every later product.
+
+    An order's day is that of its earliest line.  Orders are first counted per day and primary
+    product, so only those small counts meet the launch dates.
+    """
+    lines = order_items.groupBy(OID).agg(
+        F.to_date(F.min("created_at")).alias("sold_on"),
+        F.collect_set(F.when(F.col("is_primary_item") == 1, F.col("product_id"))).alias("primaries"),
+        F.coalesce(F.bool_or(F.col("is_primary_item") == 0), F.lit(False)).alias("cross_sold"),
+    )
+    daily = lines.select("sold_on", "cross_sold", F.explode("primaries").alias("primary_product_id"))
+    daily = daily.groupBy("primary_product_id", "sold_on").agg(F.count(F.lit(1)).alias("orders"), F.count_if("cross_sold").alias("cross_sold"))
+    launches = products.groupBy(F.col("product_id").alias("new_product_id")).agg(F.to_date(F.min("created_at")).alias("launch_date"))
+    launches = launches.crossJoin(launches.agg(F.min("launch_date").alias("opened"))).where("launch_date > opened").drop("opened")
+    before = F.col("sold_on") < F.col("launch_date")
+
+    def total(counted: str, when: Column) -> Column:
+        return F.coalesce(F.sum(F.when(when, F.col(counted))), F.lit(0))
+
+    sums = daily.crossJoin(launches).groupBy("new_product_id", "primary_product_id", "launch_date").agg(
+        *(total(c, w).alias(f"{c}_{n}") for n, w in (("before", before), ("after", ~before)) for c in ("orders", "cross_sold"))
+    )
+    rates = {n: rate_half_up(f"cross_sold_{n}", f"orders_{n}", 4, 100).alias(f"rate_{n}_pct") for n in ("before", "after")}
+    return sums.select("new_product_id", "primary_product_id", "launch_date", "orders_before", "cross_sold_before", rates["before"], "orders_after", "cross_sold_after", rates["after"])
+
+
+PRODUCT_LAUNCH_CROSS_SELL_SQL = """
+WITH sold AS (
+  SELECT order_id, CAST(MIN(created_at) AS DATE) AS sold_on, BOOL_OR(is_primary_item = 0) AS cross_sold FROM order_items GROUP BY 1
+), counted AS (
+  SELECT DISTINCT order_id, product_id AS primary_product_id, sold_on, COALESCE(cross_sold, FALSE) AS cross_sold
+  FROM order_items JOIN sold USING (order_id) WHERE is_primary_item = 1
+), launched AS (
+  SELECT product_id AS new_product_id, CAST(MIN(created_at) AS DATE) AS launch_date FROM products GROUP BY 1
+  HAVING CAST(MIN(created_at) AS DATE) > (SELECT MIN(CAST(created_at AS DATE)) FROM products)
+), t AS (
+  SELECT new_product_id, primary_product_id, launch_date,
+         COUNT(*) FILTER (WHERE sold_on < launch_date) AS ob, COUNT(*) FILTER (WHERE sold_on < launch_date AND cross_sold) AS cb,
+         COUNT(*) FILTER (WHERE sold_on >= launch_date) AS oa, COUNT(*) FILTER (WHERE sold_on >= launch_date AND cross_sold) AS ca
+  FROM counted CROSS JOIN launched GROUP BY 1, 2, 3
+)
+SELECT new_product_id, primary_product_id, launch_date,
+       ob AS orders_before, cb AS cross_sold_before, CAST((2000000 * cb + ob) // NULLIF(2 * ob, 0) AS DOUBLE) / 10000 AS rate_before_pct,
+       oa AS orders_after, ca AS cross_sold_after, CAST((2000000 * ca + oa) // NULLIF(2 * oa, 0) AS DOUBLE) / 10000 AS rate_after_pct
+FROM t
+"""
+
+
 def refund_latency_by_product(order_items: DataFrame, refunds: DataFrame) -> DataFrame:
     """Per product with refunds: refund count, amount, and mean days from sale to refund."""
     r = _refunds_per_line(refunds).withColumnRenamed("created_at", "refunded_at")
     lines = order_items.select("order_item_id", "product_id", F.col("created_at").alias("sold_at"))
     j = r.join(lines, "order_item_id", "inner")
-    secs = F.timestamp_diff("SECOND", F.col("sold_at"), F.col("refunded_at"))
+    secs = wall_seconds("sold_at", "refunded_at")
     return j.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("refunds"),
         _money_sum("refund_amount_usd").alias("refund_usd"),

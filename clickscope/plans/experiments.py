@@ -94,19 +94,19 @@ def landing_sessions(
     arms: Sequence[str] = ARMS,
     before_ts: str = "2012-07-28",
     include_launch: bool = True,
-    with_views: bool = False,
+    find_single: bool = False,
 ) -> DataFrame:
     """Cohort sessions landing on one of the ``arms`` (the last arm is the variant), with ``landing_page``.
 
-    ``with_views`` adds ``pageview_count``: distinct views over the whole log.
+    ``find_single`` adds ``single_view``: whether the whole log has just one view of the session.
     """
     scope = _scope(pageviews, arms[-1], before_ts, include_launch)
-    if with_views:
-        v = session_views(pageviews, scope=scope)
+    if find_single:
+        v = session_views(pageviews, scope=scope, count_views=False, find_single=True)
     else:
         v = session_views(pageviews, where=scope, count_views=False)
     seg_ids = distinct_by_key(sessions, SID, (), segment(seg))
-    cols = [SID, "landing_page"] + (["pageview_count"] if with_views else [])
+    cols = [SID, "landing_page"] + (["single_view"] if find_single else [])
     return v.where(F.col("landing_page").isin(list(arms))).join(seg_ids, SID, "left_semi").select(*cols)
 
 
@@ -120,7 +120,8 @@ SESSION_LANDING_PAGE_SQL = _COHORT_CTE + "SELECT website_session_id, landing_pag
 
 def bounced_sessions(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
     """Landing-test sessions that logged exactly one distinct view, at any time."""
-    return landing_sessions(sessions, pageviews, with_views=True).where(F.col("pageview_count") == 1)
+    single = landing_sessions(sessions, pageviews, find_single=True).where("single_view")
+    return single.select(SID, "landing_page", F.lit(1).cast("bigint").alias("pageview_count"))
 
 
 BOUNCED_SESSIONS_SQL = _COHORT_CTE + """
@@ -131,9 +132,9 @@ FROM landed l JOIN views v USING (website_session_id) WHERE v.n = 1
 
 def landing_test_bounce(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
     """Sessions, bounced sessions and bounce rate % per landing-test arm."""
-    ls = landing_sessions(sessions, pageviews, with_views=True)
+    ls = landing_sessions(sessions, pageviews, find_single=True)
     g = ls.groupBy("landing_page").agg(
-        F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("pageview_count") == 1).alias("bounced_sessions")
+        F.count(F.lit(1)).alias("sessions"), F.count_if("single_view").alias("bounced_sessions")
     )
     return g.withColumn("bounce_rate_pct", rate_half_up("bounced_sessions", "sessions", 4, 100)).orderBy("landing_page")
 
@@ -159,8 +160,8 @@ FROM landed l LEFT JOIN orders o USING (website_session_id)
 """
 
 
-def _arm_orders(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, with_views: bool) -> DataFrame:
-    ls = landing_sessions(sessions, pageviews, with_views=with_views)
+def _arm_orders(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, find_single: bool) -> DataFrame:
+    ls = landing_sessions(sessions, pageviews, find_single=find_single)
     per = orders_per_session(orders).select(SID, "orders")
     return ls.join(per, SID, "left").withColumn("orders", F.coalesce("orders", F.lit(0)).cast("bigint"))
 
@@ -187,7 +188,7 @@ def landing_test_report(
     """The whole landing test per arm: launch id, sessions, bounces, orders, bounce rate % and conversion."""
     g = _arm_orders(sessions, pageviews, orders, True).groupBy("landing_page").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.count_if(F.col("pageview_count") == 1).alias("bounced"),
+        F.count_if("single_view").alias("bounced"),
         F.sum("orders").cast("bigint").alias("orders"),
     )
     return g.select(

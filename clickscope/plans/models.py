@@ -25,7 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickscope.functions.calendar import week_start
+from clickscope.functions.calendar import day_number, week_start
 from clickscope.operators.facts import SID, distinct_by_key, orders_per_session, session_views
 from clickscope.operators.graph import absorption_probability
 from clickscope.operators.sequences import next_in_group
@@ -56,7 +56,7 @@ def conversion_propensity_model(
     pageviews: DataFrame,
     orders: DataFrame,
     l2: float = 0.005,
-    max_iter: int = 1000,
+    max_iter: int = 20_000,
     rows_per_part: int = 200_000,
 ) -> DataFrame:
     """Fit ``P(order | source, campaign, device, landing page, repeat)`` and score every session.
@@ -64,9 +64,11 @@ def conversion_propensity_model(
     Each categorical value, NULL included, gets its own indicator.  The
     objective is mean log-loss + ``l2`` x (sum of squared weights, intercept
     excluded), which Spark ML writes as ``regParam / 2`` with unstandardised
-    features.
+    features.  An optimum that isn't reached within ``max_iter`` steps is an error.
     """
     frame = propensity_frame(sessions, pageviews, orders)
+    # Spark ML names a column after each value and refuses an empty name.
+    frame = frame.withColumns({c: F.concat(F.lit("="), F.col(c)) for c in CATEGORICAL})
     # Every feature is categorical, so sessions with equal features and label add
     # identical loss terms.  Fitting the distinct combinations, each weighted by its
     # session count, has the same weighted-mean objective and the same optimum, and
@@ -95,6 +97,8 @@ def conversion_propensity_model(
     )
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(combos)
     combos.unpersist()
+    if model.stages[-1].summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the propensity model has not converged after {max_iter} iterations")
     # Scoring is a narrow map over the sessions: no shuffle, no join back.
     scored = model.transform(frame)
     return scored.select(SID, "label", vector_to_array("probability")[1].alias("probability"))
@@ -106,12 +110,16 @@ FORECAST_SCHEMA = "channel string, week_start date, weeks_ahead int, forecast_se
 
 
 def weekly_channel_history(sessions: DataFrame) -> DataFrame:
-    """Distinct paid sessions per Sunday-start week and channel (``source / campaign`` as stored)."""
+    """Distinct paid sessions per Sunday-start week and channel (``source / campaign``, case and outer blanks aside).
+
+    ``last_week`` is the last week in which any channel, paid or not, has a session.
+    """
     paid = distinct_by_key(sessions, SID, ["created_at", "utm_source", "utm_campaign"], F.col("utm_source").isNotNull())
-    label = F.concat_ws(" / ", F.col("utm_source"), F.coalesce(F.col("utm_campaign"), F.lit("(none)")))
-    return paid.groupBy(label.alias("channel"), week_start("created_at").alias("week_start")).agg(
+    label = F.concat_ws(" / ", F.lower(F.trim("utm_source")), F.coalesce(F.lower(F.trim("utm_campaign")), F.lit("(none)")))
+    weekly = paid.groupBy(label.alias("channel"), week_start("created_at").alias("week_start")).agg(
         F.count(F.lit(1)).cast("double").alias("sessions")
     )
+    return weekly.crossJoin(sessions.agg(week_start(F.max("created_at")).alias("last_week")))
 
 
 def _holt(y: np.ndarray, alpha: float, beta: float) -> tuple[float, float, float]:
@@ -130,7 +138,7 @@ def _forecast_channel(horizon: int):
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week_start")
-        weeks = pd.date_range(pdf["week_start"].min(), pdf["week_start"].max(), freq="7D")
+        weeks = pd.date_range(pdf["week_start"].min(), pdf["last_week"].iloc[0], freq="7D")
         y = pdf.set_index(pd.to_datetime(pdf["week_start"]))["sessions"].reindex(weeks, fill_value=0.0).to_numpy()
         best = min(((a, b) for a in grid for b in grid), key=lambda ab: _holt(y, *ab)[2])
         level, trend, _ = _holt(y, *best)
@@ -148,9 +156,9 @@ def _forecast_channel(horizon: int):
 
 
 def weekly_sessions_forecast(sessions: DataFrame, horizon: int = 4) -> DataFrame:
-    """Next ``horizon`` weeks of paid sessions per channel from Holt's linear-trend smoothing.
+    """Paid sessions per channel in the ``horizon`` weeks after the data's last week, from Holt's linear-trend smoothing.
 
-    Missing weeks inside a channel's history count as zero; smoothing
+    Weeks without sessions, from a channel's first week to the data's last, count as zero; smoothing
     constants are chosen per channel by one-step-ahead squared error.
     """
     history = weekly_channel_history(sessions)
@@ -177,7 +185,7 @@ def journey_edges(sessions: DataFrame, orders: DataFrame, days_per_bucket: int =
         "user_id", "created_at", SID,
         F.struct(channel().alias("ch"), F.coalesce("converted", F.lit(False)).alias("conv")).alias("step"),
     )
-    day = F.floor(F.timestamp_diff("DAY", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("created_at")) / days_per_bucket)
+    day = F.floor(day_number("created_at") / days_per_bucket)
     pairs = next_in_group(s, "user_id", ["created_at", SID], "step", day)
     last = s.groupBy("user_id").agg(F.max_by("step", F.struct("created_at", SID)).alias("from_value"))
     first = s.groupBy("user_id").agg(F.min_by("step", F.struct("created_at", SID)).alias("to_value"))

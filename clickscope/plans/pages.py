@@ -117,8 +117,8 @@ def landing_bounce_rate(pageviews: DataFrame, pages: Sequence[str] = ("/home",),
     The landing page comes from views before the cutoff; a bounce counts every
     view of the session, later ones included.
     """
-    v = session_views(pageviews, scope=before("created_at", before_ts)).where(F.col("landing_page").isin(list(pages)))
-    g = v.agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("pageview_count") == 1).alias("bounced_sessions"))
+    v = session_views(pageviews, scope=before("created_at", before_ts), count_views=False, find_single=True).where(F.col("landing_page").isin(list(pages)))
+    g = v.agg(F.count(F.lit(1)).alias("sessions"), F.count_if("single_view").alias("bounced_sessions"))
     return g.withColumn("bounce_rate_pct", rate_half_up("bounced_sessions", "sessions", 4, 100))
 
 

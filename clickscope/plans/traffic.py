@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.calendar import month_of, year_of, year_week
 from clickscope.functions.ratios import money_rate_half_up, rate_half_up
 from clickscope.functions.scopes import PAID_SEARCH, before, in_window, segment
 from clickscope.operators.facts import SID, distinct_by_key, session_orders
-from clickscope.operators.sequences import next_in_group
 from clickscope.streaming.jobs import channel
 
 ATTRIBUTES = ["created_at", "utm_source", "utm_campaign", "utm_content", "device_type", "http_referer"]
@@ -593,28 +592,23 @@ LEFT JOIN cnt ON cnt.weekday = cal.weekday AND cnt.hour_of_day = hrs.hour_of_day
 """
 
 
-def days_to_repeat_session(sessions: DataFrame, before_ts: str = "2012-11-27", days_per_bucket: int = 30) -> DataFrame:
+def days_to_repeat_session(sessions: DataFrame, before_ts: str = "2012-11-27") -> DataFrame:
     """How long visitors take to come back: calendar days from a visitor's first session to their second.
 
     A visitor's sessions before the cutoff are ordered by time, then session
     id.  Only visitors with at least two sessions count.  One row:
     ``repeat_visitors`` and the average, minimum and maximum day gap.
 
-    Sessions are paired with the visitor's next session by the skew-split
-    window of ``operators.sequences``, so a visitor with very many sessions
-    spreads over tasks.  The second session is the successor of the visitor's
-    earliest pair, found by a partial aggregation, without any join on the
-    visitor key.
+    Only a visitor's first two sessions matter.  Spark applies that limit
+    before the shuffle too, so a visitor with very many sessions sends two
+    rows from each task.
     """
     s = distinct_by_key(sessions, SID, ["user_id", "created_at"], before("created_at", before_ts) & F.col("user_id").isNotNull())
-    s = s.select("user_id", "created_at", SID, F.struct("created_at", SID).alias("visit"))
-    day = F.floor(F.timestamp_diff("DAY", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("created_at")) / days_per_bucket)
-    pairs = next_in_group(s, "user_id", ["created_at", SID], "visit", day)
-    first_two = pairs.groupBy("user_id").agg(
-        F.min("from_value").alias("first"), F.min_by("to_value", "from_value").alias("second")
+    visit = F.row_number().over(Window.partitionBy("user_id").orderBy("created_at", SID))
+    first_two = s.withColumn("visit", visit).where("visit <= 2").groupBy("user_id").agg(
+        F.datediff(F.to_date(F.max("created_at")), F.to_date(F.min("created_at"))).alias("d"), F.max("visit").alias("visits")
     )
-    gap = F.datediff(F.to_date(F.col("second.created_at")), F.to_date(F.col("first.created_at")))
-    return first_two.select(gap.alias("d")).agg(
+    return first_two.where("visits = 2").agg(
         F.count(F.lit(1)).alias("repeat_visitors"),
         F.avg("d").alias("avg_days_first_to_second"),
         F.min("d").alias("min_days_first_to_second"),

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from clickscope.functions.calendar import mysql_week, year_week
+from clickscope.functions.calendar import day_number, mysql_week, wall_seconds, year_week
 from clickscope.functions.ratios import money_rate_half_up, rate_half_up
-from clickscope.plans import experiments, funnels, pages, relational, traffic
+from clickscope.operators.graph import absorption_probability, page_rank
+from clickscope.plans import experiments, funnels, models, pages, relational, traffic
 
-from .conftest import frame, ts
+from .conftest import frame, rows_of, ts
 
 S, P, O = "website_sessions", "website_pageviews", "web_orders"
 
@@ -226,7 +229,7 @@ def test_days_to_repeat_session_takes_each_visitors_first_two_sessions(spark):
     rows = [
         sess(1, "2012-05-01 23:00:00", user=7),
         sess(2, "2012-05-03 01:00:00", user=7),  # second: 2 calendar days after the first
-        sess(3, "2012-09-30 12:00:00", user=7),  # many buckets later
+        sess(3, "2012-09-30 12:00:00", user=7),  # a later one: not counted
         sess(4, "2012-06-01 08:00:00", user=8),
         sess(6, "2012-06-01 08:00:00", user=8),  # same time: the lower id comes first
         sess(5, "2012-06-09 08:00:00", user=8),
@@ -239,7 +242,7 @@ def test_days_to_repeat_session_takes_each_visitors_first_two_sessions(spark):
     for r in {(r[0], r[1], r[2]) for r in rows if r[1] < ts("2012-11-27")}:
         visits.setdefault(r[2], []).append((r[1], r[0]))
     gaps = [(v[1][0].date() - v[0][0].date()).days for v in (sorted(x) for x in visits.values()) if len(v) > 1]
-    out = traffic.days_to_repeat_session(frame(spark, S, rows), before_ts="2012-11-27", days_per_bucket=7).collect()[0]
+    out = traffic.days_to_repeat_session(frame(spark, S, rows), before_ts="2012-11-27").collect()[0]
     assert out.repeat_visitors == len(gaps) == 2
     assert (out.min_days_first_to_second, out.max_days_first_to_second) == (min(gaps), max(gaps)) == (0, 2)
     assert out.avg_days_first_to_second == sum(gaps) / len(gaps)
@@ -261,3 +264,60 @@ def test_repeat_visit_channels_splits_each_channel_by_the_repeat_flag(spark):
     )
     rows = {r.channel: (r.sessions, r.new_sessions, r.repeat_sessions) for r in traffic.repeat_visit_channels(sessions).collect()}
     assert rows == {"paid_gsearch": (2, 1, 1), "organic": (1, 0, 1), "direct": (1, 1, 0), "paid_bsearch": (1, 0, 0)}
+
+
+def test_sessions_by_breadth_and_display_names(spark):
+    views = [(i, ts("2012-05-01"), sid, url) for i, (sid, url) in enumerate([(1, "/home"), (1, "/cart"), (1, "/cart"), (2, "/home"), (3, "/home")])]
+    assert rows_of(relational.derived_table(frame(spark, "website_pageviews", views))) == [(1, 2), (2, 1)]
+    visits = [(i, ts("2012-05-01"), i, again, None, None, None, device, None) for i, again, device in [(1, 0, "mobile"), (2, 1, "mobile"), (2, 1, "mobile"), (3, 0, None)]]
+    named = relational.project_alias(frame(spark, "website_sessions", visits))
+    assert named.columns == ["Device", "Visitor Kind", "Number of Sessions"]
+    assert rows_of(named) == sorted([("mobile", "new", 1), ("mobile", "returning", 1), (None, "new", 1)], key=repr)
+
+
+def test_id_range_bounds_can_be_left_out(spark):
+    views = frame(spark, "website_pageviews", [(i, ts("2012-05-01"), i, url) for i, url in enumerate(["/home", "/lander-1", "/cart", "/billing-2", "/home"])])
+    ids = lambda **bounds: [r[0] for r in rows_of(relational.filter_id_range(views, **bounds))]
+    assert ids() == [1, 2, 3] and ids(include_low=False) == [2, 3] and ids(include_low=False, include_high=False) == [2]
+
+
+def test_markov_solvers_on_empty_and_unfinished_input(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 0.5), ("b", "c", 0.5)], "src string, dst string, weight double")
+    assert absorption_probability(edges.limit(0), "c").count() == 0 and page_rank(edges.limit(0)).count() == 0
+    with pytest.raises(RuntimeError):
+        absorption_probability(edges, "c", max_iter=2)
+    with pytest.raises(RuntimeError):
+        page_rank(edges, max_iter=1)
+
+
+def test_time_differences_ignore_the_session_zone(spark):
+    times = spark.createDataFrame([(ts("2012-03-11T01:59:00"), ts("2012-03-11T03:01:00"))], "a timestamp_ntz, b timestamp_ntz")
+    try:
+        for zone in ("UTC", "America/New_York"):  # an hour that New York skips
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert times.select(wall_seconds("a", "b"), day_number("b")).first()[:] == (3720, 15410)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_forecast_continues_a_trend_after_the_last_week_of_the_data(spark):
+    visits, sid = [], 0
+    for week in range(12):
+        for source, count in [("gsearch", 10 + 2 * week), ("bsearch", 5 if week < 4 else 0), (None, 1)]:
+            for _ in range(count):
+                sid += 1
+                stored = " GSearch" if source == "gsearch" and sid % 5 == 0 else source
+                visits.append((sid, ts("2012-04-01") + dt.timedelta(weeks=week), sid, 0, stored, "brand" if source else None, None, "mobile", None))
+    found = {(r.channel, r.weeks_ahead): r for r in models.weekly_sessions_forecast(frame(spark, "website_sessions", visits), 2).collect()}
+    assert set(found) == {(c, h) for c in ("gsearch / brand", "bsearch / brand") for h in (1, 2)}
+    assert round(found["gsearch / brand", 2].forecast_sessions, 6) == 36 and found["gsearch / brand", 1].week_start == dt.date(2012, 6, 24)
+    assert found["bsearch / brand", 1].forecast_sessions < 1 and found["bsearch / brand", 1].week_start == dt.date(2012, 6, 24)
+
+
+def test_propensity_accepts_an_empty_campaign(spark):
+    visits = [(i, ts("2012-05-01"), i, i % 2, "gsearch", "" if i % 3 else "brand", None, "mobile", None) for i in range(12)]
+    views = [(i, ts("2012-05-01"), i, "/home") for i in range(12)]
+    orders = [(i, ts("2012-05-01"), i, i, 1, 1, 5, 2) for i in range(0, 12, 4)]
+    tables = (frame(spark, t, [tuple(Decimal(x) if t == "web_orders" and k > 5 else x for k, x in enumerate(r)) for r in rows]) for t, rows in (("website_sessions", visits), ("website_pageviews", views), ("web_orders", orders)))
+    found = models.conversion_propensity_model(*tables).collect()
+    assert len(found) == 12 and abs(sum(r.probability for r in found) - 3) < 1e-4
