@@ -41,7 +41,7 @@ class LanguageModel:
     def __init__(self, languages: list[str], words: dict[str, int], word_scores: np.ndarray, grams: dict[str, int], gram_scores: np.ndarray, prior: np.ndarray) -> None:
         self.languages, self.words, self.word_scores = languages, words, word_scores
         self.grams, self.gram_scores, self.prior = grams, gram_scores, prior
-        self.unseen: dict[str, np.ndarray] = {}
+        self.unseen: dict[str, list[int]] = {}
 
     @classmethod
     def fit(cls, counts: Iterable[tuple[str, str, int]], smoothing: float = 0.5) -> LanguageModel:
@@ -74,16 +74,16 @@ class LanguageModel:
         prior = word_counts.sum(axis=0)
         return cls(languages, words, word_scores, grams, gram_scores, np.log(prior / prior.sum()) if words else prior)
 
-    def back_off(self, word: str) -> np.ndarray:
-        """Scores of an unseen word from the longest known n-gram at each place; unknown characters tell nothing."""
-        marked, i, total = f" {word} ", 0, np.zeros(len(self.languages))
+    def back_off(self, word: str) -> list[int]:
+        """The longest known n-gram at each place of an unseen word, left to right; unknown characters tell nothing."""
+        marked, i, found = f" {word} ", 0, []
         while i < len(marked):
             for n in range(min(LONGEST_GRAM, len(marked) - i), 0, -1):
                 if (row := self.grams.get(marked[i : i + n])) is not None:
-                    total = total + self.gram_scores[row]
+                    found.append(row)
                     break
             i += n
-        return total
+        return found
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` and 0 for a text without a letter."""
@@ -98,10 +98,15 @@ class LanguageModel:
         if len(known) < len(found):
             if len(self.unseen) > 300_000:
                 self.unseen.clear()
-            for word in found.keys() - self.words.keys():
-                if (scores := self.unseen.get(word)) is None:
-                    scores = self.unseen[word] = self.back_off(word)
-                total += found[word] * scores
+            grams, times = [], []
+            for word, n in found.items():
+                if word not in self.words:
+                    if (rows := self.unseen.get(word)) is None:
+                        rows = self.unseen[word] = self.back_off(word)
+                    grams += rows
+                    times += [n] * len(rows)
+            if grams:
+                total += np.array(times) @ self.gram_scores[grams]
         best = int(np.argmax(total))
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
