@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,41 +141,46 @@ def _piece_counts(words: DataFrame, path: str) -> dict[int, int]:
     return dict(map(tuple, words.where("n > 0").select("word").mapInArrow(count, "piece bigint, n bigint").groupBy("piece").agg(F.sum("n")).collect()))
 
 
+def _packed(ids: pa.ChunkedArray) -> bytes:
+    """Document ids of any type as bytes: a column of them costs Spark more than all else in a row."""
+    sink = pa.BufferOutputStream()
+    table = pa.table({"ids": ids.combine_chunks()})
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def _postings(docs: DataFrame) -> DataFrame:
     """For each block of documents, every distinct word with the places and counts of the documents that hold it.
 
-    A row without a word lists the block's documents and their tokens.
+    One more row lists the block's document ids and their tokens.  It has a space and the block's
+    number for a word, which no text holds, so that these rows spread over the tasks of a join.
     """
-    id_type = docs.schema["doc_id"].dataType
-    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("word", T.BinaryType()), T.StructField("at", T.BinaryType()), T.StructField("times", T.BinaryType()), T.StructField("ids", T.ArrayType(id_type)), T.StructField("held", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         index: dict[bytes, int] = {}
         word_at, doc_at, times, ids, held, size = [], [], [], [], [], 0
-        kind = None
+        names = ["block", "word", "at", "times"]
 
         def rows() -> Iterator[pa.RecordBatch]:
             word, doc, n = np.array(word_at, np.int32), np.repeat(np.arange(len(doc_at), dtype=np.int32), doc_at), np.array(times, np.int32)
             order = np.argsort(word, kind="stable")
             cuts = (np.searchsorted(word[order], np.arange(len(index) + 1)) * 4).astype(np.int32)
             data = [pa.Array.from_buffers(pa.binary(), len(index), [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(x[order]))]) for x in (doc, n)]
-            blocks = pa.array(np.full(len(index), block))
-            nothing = [pa.nulls(len(index), pa.list_(pa.field("element", kind))), pa.nulls(len(index), pa.binary())]
+            whole = pa.RecordBatch.from_arrays([pa.array(np.full(len(index), block)), pa.array(list(index), pa.binary()), *data], names=names)
             for start in range(0, len(index), 50_000):
-                whole = pa.RecordBatch.from_arrays([blocks, pa.array(list(index), pa.binary()), *data, *nothing], names=schema.names) if not start else whole
                 yield whole.slice(start, 50_000)
-            counts = np.array(held, np.int64).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([block]), *[pa.array([None], pa.binary())] * 3, pa.array([ids], pa.list_(pa.field("element", kind))), pa.array([counts])], names=schema.names)
+            listed = [[block], [b" %d" % block], [_packed(pa.chunked_array(ids))], [np.array(held, np.int64).tobytes()]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, listed)), names=names)
 
         for batch in batches:
-            kind = batch.schema.field("doc_id").type
-            for key, text in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text"))):
+            for i, text in enumerate(utf8(batch.column("text"))):
                 seen = Counter(text.lower().split())
                 word_at.extend([index.setdefault(x, len(index)) for x in seen])
                 times.extend(seen.values())
                 doc_at.append(len(seen))
-                ids.append(key)
+                ids.append(batch.column("doc_id").slice(i, 1))
                 held.append(seen.total() + 1)
                 size += len(text)
                 if size > BLOCK_BYTES:
@@ -184,7 +190,7 @@ def _postings(docs: DataFrame) -> DataFrame:
         if ids:
             yield from rows()
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").mapInArrow(run, "block bigint, word binary, at binary, times binary")
 
 
 def score_documents(docs: DataFrame, training: Column, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,19 +221,20 @@ def score_documents(docs: DataFrame, training: Column, vocabulary: str, doc_id:
             yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(score)], names=["word", "n", "score"])
 
     scored = words.mapInArrow(score_words, "word binary, n bigint, score double")
-    found = _postings(rows).join(scored, "word", "left").select("block", "at", "times", "ids", "held", "n", "score")
+    found = _postings(rows).join(scored, "word", "left").select("block", "at", "times", "n", "score")
     end_base = math.log10((corpus.ends + 0.5) / total)
     end_score = math.log10((1 - corpus.unseen) * corpus.ends / corpus.tokens) if corpus.ends else math.log10(0.5)
     schema = T.StructType([rows.schema["doc_id"], *(T.StructField(x, T.LongType()) for x in ("n_tokens", "n_known", "train_tokens")), T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
 
     def gather(block: pa.Table) -> pa.Table:
-        listed = np.flatnonzero(np.array(block["ids"].is_valid()))[0]
-        ids = block["ids"].slice(listed, 1).combine_chunks().flatten()
-        tokens = np.frombuffer(block["held"][listed].as_py(), np.int64)
-        at, times = (np.frombuffer(b"".join(x or b"" for x in block[c].to_pylist()), np.int32) for c in ("at", "times"))
-        each = np.array([len(x or b"") // 4 for x in block["at"].to_pylist()])
-        n = np.nan_to_num(np.array(block["n"].to_pandas(), np.float64))
-        score = np.nan_to_num(np.array(block["score"].to_pandas(), np.float64))
+        real = block["n"].is_valid()
+        listed = block.filter(pc.invert(real))
+        ids = pa.ipc.open_stream(listed["at"][0].as_py()).read_all()["ids"]
+        tokens = np.frombuffer(listed["times"][0].as_py(), np.int64)
+        words = block.filter(real)
+        at, times = (np.frombuffer(b"".join(words[c].to_pylist()), np.int32) for c in ("at", "times"))
+        each = np.array(pc.binary_length(words["at"])) // 4
+        n, score = np.array(words["n"], np.float64), np.array(words["score"])
         base = np.log10((n + 0.5) / total)
         sums = [np.bincount(at, times * np.repeat(x, each), minlength=len(tokens)) for x in (n > 0, base, score)]
         known = sums[0].astype(np.int64) + (corpus.ends > 0)
