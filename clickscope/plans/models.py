@@ -1,7 +1,7 @@
 """Models fitted on the clickstream: conversion propensity, weekly forecasts, channel attribution.
 
 * ``conversion_propensity_model`` fits an L2-regularised logistic regression
-  with Spark ML, whose optimiser aggregates gradients across the cluster.
+  by Newton steps, whose gradients and curvature are summed across the cluster.
 * ``weekly_sessions_forecast`` fits Holt's linear-trend smoothing per
   channel.  A channel's history is one row per week, so each group handed to
   pandas is bounded by the calendar, not by traffic.
@@ -13,14 +13,10 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +25,7 @@ from clickscope.functions.calendar import day_number, week_start
 from clickscope.operators.facts import SID, distinct_by_key, orders_per_session, session_views
 from clickscope.operators.graph import absorption_probability
 from clickscope.operators.sequences import next_in_group
+from clickscope.plans.outputs import ensure_checkpoint_dir
 from clickscope.streaming.jobs import channel
 
 # The pandas functions below run on executors; shipping them by value means
@@ -51,57 +48,111 @@ def propensity_frame(sessions: DataFrame, pageviews: DataFrame, orders: DataFram
     )
 
 
+def _alike(combos: DataFrame, column: str) -> DataFrame:
+    """For each value of ``column``: the group it belongs to (``group``) and the group's size (``members``).
+
+    Values are in one group if they have the same weights in every combination of the other columns.
+    Two sums of 64-bit hashes stand for those weights, so a value with very many combinations needs no list.
+    """
+    rest = [c for c in combos.columns if c != column]
+    prints = [F.sum(F.xxhash64(F.lit(seed), *rest).cast("decimal(38,0)")).alias(f"print_{seed}") for seed in (1, 2)]
+    values = combos.groupBy(column).agg(*prints)
+    groups = values.groupBy("print_1", "print_2").agg(F.min(column).alias("group"), F.count(F.lit(1)).alias("members"))
+    return values.join(groups, ["print_1", "print_2"]).select(column, "group", "members")
+
+
+def _newton(combos: DataFrame, columns: dict[str, dict[str, tuple[int, float]]], l2: float, tol: float, max_steps: int) -> np.ndarray:
+    """Weights (the repeat flag's and the intercept last) that minimise mean log-loss + ``l2`` x squared weights.
+
+    ``columns`` has the place and the indicator's size for each value of each column.  A pass over
+    ``combos`` returns the loss, its gradient and its curvature as sums by place, so the driver
+    solves a system with one unknown for each value and holds no rows.
+    """
+    size = sum(map(len, columns.values())) + 2
+    ridge = np.full(size, 2 * l2)
+    ridge[-1] = 0.0
+    total = combos.agg(F.sum("weight")).first()[0]
+
+    def measure(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                features = [np.array([known[v] for v in batch[c]]).T for c, known in columns.items()]
+                places = np.stack([*(x[0] for x in features), np.full(len(batch), size - 2), np.full(len(batch), size - 1)]).astype(np.int64)
+                values = np.stack([*(x[1] for x in features), batch["is_repeat_session"], np.ones(len(batch))])
+                weight, label = batch["weight"].to_numpy() / total, batch["label"].to_numpy()
+                margin = (at[places] * values).sum(axis=0)
+                chance = 1 / (1 + np.exp(-margin))
+                loss = weight @ (np.logaddexp(0, margin) - label * margin)
+                slope = values * (weight * (chance - label))
+                bend = values[:, None] * values[None] * (weight * chance * (1 - chance))
+                cell = np.concatenate([[-1], places.ravel(), (size + places[:, None] * size + places[None]).ravel()])
+                cell, inverse = np.unique(cell, return_inverse=True)
+                yield pd.DataFrame({"cell": cell, "value": np.bincount(inverse, np.concatenate([[loss], slope.ravel(), bend.ravel()]))})
+
+        found = combos.mapInPandas(sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
+        flat = np.zeros(1 + size + size * size)
+        flat[found["cell"].to_numpy() + 1] = found["value"]
+        curvature = flat[size + 1 :].reshape(size, size) + np.diag(ridge)
+        return flat[0] + ridge @ at**2 / 2, flat[1 : size + 1] + ridge * at, curvature
+
+    at = np.zeros(size)
+    loss, slope, curvature = measure(at)
+    step = np.linalg.solve(curvature, slope)
+    for _ in range(max_steps):
+        if np.abs(slope).max() < tol:
+            return at
+        new_loss, new_slope, new_curvature = measure(at - step)
+        if new_loss > loss + 1e-12:  # too far: the loss is convex, so a shorter step lowers it
+            step = step / 2
+            continue
+        at, loss, slope, curvature = at - step, new_loss, new_slope, new_curvature
+        step = np.linalg.solve(curvature, slope)
+    raise RuntimeError(f"the propensity model has not converged after {max_steps} steps")
+
+
 def conversion_propensity_model(
     sessions: DataFrame,
     pageviews: DataFrame,
     orders: DataFrame,
     l2: float = 0.005,
-    max_iter: int = 20_000,
-    rows_per_part: int = 200_000,
+    tol: float = 1e-11,
+    max_steps: int = 200,
 ) -> DataFrame:
     """Fit ``P(order | source, campaign, device, landing page, repeat)`` and score every session.
 
-    Each categorical value, NULL included, gets its own indicator.  The
-    objective is mean log-loss + ``l2`` x (sum of squared weights, intercept
-    excluded), which Spark ML writes as ``regParam / 2`` with unstandardised
-    features.  An optimum that isn't reached within ``max_iter`` steps is an error.
+    Each categorical value, NULL and the empty string included, gets its own indicator.  The
+    objective is mean log-loss + ``l2`` x (sum of squared weights, intercept excluded).  The fit ends
+    when no entry of the gradient exceeds ``tol``; not getting there within ``max_steps`` is an error.
+    If all sessions have one label, that label is certain.
+
+    Sessions with equal features and label add identical loss terms, so the fit reads the distinct
+    combinations, weighted by their sessions.  Values that have equal weights in every combination
+    of the other columns, such as landing pages with a click id that one visit used, have equal
+    weights at the optimum, too.  A group of ``k`` of them is therefore fitted as one indicator of
+    size ``1 / sqrt(k)``, which leaves the optimum as it is and the model small.
     """
+    ensure_checkpoint_dir(sessions.sparkSession)
     frame = propensity_frame(sessions, pageviews, orders)
-    # Spark ML names a column after each value and refuses an empty name.
-    frame = frame.withColumns({c: F.concat(F.lit("="), F.col(c)) for c in CATEGORICAL})
-    # Every feature is categorical, so sessions with equal features and label add
-    # identical loss terms.  Fitting the distinct combinations, each weighted by its
-    # session count, has the same weighted-mean objective and the same optimum, and
-    # each optimiser pass reads those few rows instead of every session.
-    combos = frame.groupBy(*CATEGORICAL, "is_repeat_session", "label").agg(
-        F.count(F.lit(1)).cast("double").alias("weight")
-    )
-    # The optimiser runs hundreds of small passes; one partition per
-    # ``rows_per_part`` combinations keeps each pass a single short stage.
-    combos = combos.coalesce(max(1, -(-combos.count() // rows_per_part))).cache()
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc") for c in CATEGORICAL
-    ]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], dropLast=False)
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + ["is_repeat_session"], outputCol="features")
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="weight",
-        regParam=2 * l2,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=1e-12,
-    )
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(combos)
-    combos.unpersist()
-    if model.stages[-1].summary.totalIterations >= max_iter:
-        raise RuntimeError(f"the propensity model has not converged after {max_iter} iterations")
-    # Scoring is a narrow map over the sessions: no shuffle, no join back.
-    scored = model.transform(frame)
-    return scored.select(SID, "label", vector_to_array("probability")[1].alias("probability"))
+    frame = frame.withColumns({c: F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in CATEGORICAL})
+    combos = frame.groupBy(*CATEGORICAL, "is_repeat_session", "label").agg(F.count(F.lit(1)).cast("double").alias("weight")).checkpoint()
+    labels = [r[0] for r in combos.select("label").distinct().collect()]
+    if len(labels) < 2:
+        return frame.select(SID, "label", F.col("label").cast("double").alias("probability"))
+    groups, columns, place = {}, {}, 0
+    for c in reversed(CATEGORICAL):  # landing pages first: they have the most values
+        groups[c] = _alike(combos, c).checkpoint()
+        rest = [x for x in combos.columns if x not in (c, "weight")]
+        combos = combos.join(groups[c], c).groupBy(*rest, F.col("group").alias(c)).agg(F.sum("weight").alias("weight")).checkpoint()
+        members = groups[c].select("group", "members").distinct().collect()
+        columns[c] = {group: (place + i, n**-0.5) for i, (group, n) in enumerate(members)}
+        place += len(members)
+    weights = _newton(combos, columns, l2, tol, max_steps)
+    margin = F.lit(float(weights[-1])) + F.lit(float(weights[-2])) * F.col("is_repeat_session")
+    for c, known in columns.items():
+        fitted = sessions.sparkSession.createDataFrame([(g, float(weights[i] * x)) for g, (i, x) in known.items()], f"group string, {c}_weight double")
+        frame = frame.join(groups[c].join(fitted, "group").select(c, f"{c}_weight"), c)
+        margin = margin + F.col(f"{c}_weight")
+    return frame.select(SID, "label", (1 / (1 + F.exp(-margin))).alias("probability"))
 
 
 # ------------------------------------------------------------------ forecast
