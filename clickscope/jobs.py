@@ -133,7 +133,7 @@ def session_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def weekly_landing_trend(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
-    return pages.weekly_landing_trend(pages.session_summary(t.sessions, t.pageviews))
+    return pages.weekly_landing_trend(pages.session_summary(t.sessions, t.pageviews, count_views=False))
 
 
 def page_exit_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -1,16 +1,17 @@
-"""Iterative Markov-chain computations on edge tables: absorption probabilities and PageRank.
+"""Markov-chain computations on edge tables: absorption probabilities and PageRank.
 
 Edges are rows ``(*keys, src, dst, weight)``; ``keys`` let one job solve many
-independent graphs at once (for example one per removed channel).  Each
-iteration is one join of the transition table with the current vector and one
-aggregation, so the work stays distributed however many nodes there are.
-
-Each new vector is persisted and checked with one small action that returns
-the largest change (and, for PageRank, the mass on nodes without out-edges).
-Every ``save_every`` iterations the vector is checkpointed to the cluster's
-checkpoint folder, which cuts the lineage: plans stay
-small, and a lost executor recomputes at most that many steps.  Iteration
-stops when the largest change of any entry falls below ``tol``.
+independent graphs at once (for example one per removed channel).  Both
+results solve an equation of the form ``x = base + damping * P x`` with
+entries that are nowhere negative.  Each step is one join of the transition
+table with the current vector and one aggregation, so the work stays
+distributed however many nodes there are.
+
+Several steps run as one Spark job, whose result is checkpointed to the
+cluster's checkpoint folder: plans stay small, and a lost executor recomputes
+at most those steps.  From ``base`` on, no entry ever falls, so the rise of
+the vector's total bounds every entry's change; iteration stops when a whole
+job raises the total by less than ``tol``.
 """
 
 from __future__ import annotations
@@ -23,30 +24,6 @@ from pyspark.sql import functions as F
 from clickscope.plans.outputs import ensure_checkpoint_dir
 
 
-class _Steps:
-    """Lineage cuts of one iterative run, as checkpoints in the cluster's checkpoint folder.
-
-    ``DataFrame.checkpoint()`` keeps the plan's output partitioning, so a
-    table partitioned on a join key before it is saved is not shuffled again
-    when later iterations join on that key.
-    """
-
-    def __init__(self, df: DataFrame, save_every: int):
-        ensure_checkpoint_dir(df.sparkSession)
-        self.save_every = save_every
-
-    @staticmethod
-    def save(df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the checkpoint folder and return it with a fresh lineage."""
-        return df.checkpoint()
-
-    def keep(self, df: DataFrame, iteration: int) -> DataFrame:
-        """Persist ``df``, or checkpoint it on every ``save_every``-th iteration."""
-        if iteration % self.save_every == 0:
-            return self.save(df)
-        return df.persist()
-
-
 def _normalised(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     e = edges.groupBy(*keys, "src", "dst").agg(F.sum("weight").cast("double").alias("w"))
     out = e.groupBy(*keys, "src").agg(F.sum("w").alias("out_w"))
@@ -57,47 +34,52 @@ def _nodes(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return edges.select(*keys, F.col("src").alias("node")).unionByName(edges.select(*keys, F.col("dst").alias("node"))).distinct()
 
 
+def _least_solution(
+    links: DataFrame, base: DataFrame, keys: Sequence[str], damping: float, tol: float, steps_per_job: int, max_iter: int
+) -> DataFrame:
+    """Least ``x`` with ``x(giver) = base(giver) + damping * sum(p * x(taker))``, as ``(*keys, node, x)``.
+
+    ``links`` has ``(*keys, giver, taker, p)`` and ``base`` has ``(*keys, node, base)`` for every node.
+    """
+    # The links are laid out on the key each step joins them on, so only the (small)
+    # vector moves between tasks.
+    links = links.repartition(*keys, "taker").checkpoint()
+    x = given = base.select(*keys, "node", F.col("base").alias("x")).checkpoint()
+    total = x.agg(F.sum("x")).first()[0]
+    if total is None:  # no nodes
+        return x
+    for done in range(0, max_iter, steps_per_job):
+        for _ in range(min(steps_per_job, max_iter - done)):
+            taken = links.join(x.withColumnRenamed("node", "taker"), [*keys, "taker"])
+            moved = taken.select(*keys, F.col("giver").alias("node"), (F.lit(damping) * F.col("p") * F.col("x")).alias("x"))
+            x = given.unionByName(moved).groupBy(*keys, "node").agg(F.sum("x").alias("x"))
+        x = x.checkpoint()
+        new_total = x.agg(F.sum("x")).first()[0]
+        if new_total - total < tol:
+            return x
+        total = new_total
+    raise RuntimeError(f"the chain's values still change after {max_iter} iterations")
+
+
 def absorption_probability(
     edges: DataFrame,
     target: str,
     keys: Sequence[str] = (),
     tol: float = 1e-12,
-    save_every: int = 8,
+    steps_per_job: int = 4,
     max_iter: int = 100_000,
 ) -> DataFrame:
     """Chance of reaching ``target`` before any other absorbing node, from every node.
 
     Nodes without out-edges absorb; ``target`` absorbs with value 1 whatever
-    its edges.  Starting from 1 at the target and 0 elsewhere, the iteration
-    ``h(u) <- sum_v P(u->v) h(v)`` rises monotonically to the least solution,
-    which is the absorption probability.  Because no entry ever falls, the
-    rise of the total bounds every entry's change, so one sum per iteration
-    is the convergence test.  Returns ``(*keys, node, x)``.
+    its edges.  A node's chance is the mean of its successors' chances, and
+    the least solution of that is the absorption probability.  Returns
+    ``(*keys, node, x)``, without rows if there are no edges.
     """
-    steps = _Steps(edges, save_every)
-    # Both static tables are laid out on the key each iteration joins them on,
-    # so only the (small) vector moves between tasks.
-    p = steps.save(_normalised(edges.where(F.col("src") != target), keys).repartition(*keys, "dst"))
-    nodes = steps.save(_nodes(edges, keys).repartition(*keys, "node"))
-    h = nodes.select(*keys, "node", F.when(F.col("node") == target, 1.0).otherwise(0.0).alias("x"))
-    total = h.agg(F.sum("x")).first()[0]
-    if total is None:  # no edges, so no nodes
-        return h
-    for i in range(1, max_iter + 1):
-        moved = p.join(h.withColumnRenamed("node", "dst"), [*keys, "dst"]).groupBy(*keys, F.col("src").alias("node")).agg(
-            F.sum(F.col("p") * F.col("x")).alias("x_new")
-        )
-        step = nodes.join(moved, [*keys, "node"], "left").select(
-            *keys, "node", F.when(F.col("node") == target, 1.0).otherwise(F.coalesce("x_new", F.lit(0.0))).alias("x")
-        )
-        step = steps.keep(step, i)
-        new_total = step.agg(F.sum("x")).first()[0]
-        h.unpersist()
-        h = step
-        if new_total - total < tol:
-            return h
-        total = new_total
-    raise RuntimeError(f"absorption probabilities still change after {max_iter} iterations")
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = _normalised(edges.where(F.col("src") != target), keys).withColumnsRenamed({"src": "giver", "dst": "taker"})
+    base = _nodes(edges, keys).withColumn("base", F.when(F.col("node") == target, 1.0).otherwise(0.0))
+    return _least_solution(links, base, keys, 1.0, tol, steps_per_job, max_iter)
 
 
 def page_rank(
@@ -105,7 +87,7 @@ def page_rank(
     nodes: DataFrame | None = None,
     damping: float = 0.85,
     tol: float = 1e-12,
-    save_every: int = 8,
+    steps_per_job: int = 4,
     max_iter: int = 100_000,
 ) -> DataFrame:
     """Stationary distribution of: follow an out-edge (by weight) with chance ``damping``, else jump uniformly.
@@ -114,44 +96,17 @@ def page_rank(
     nodes that have no edges at all.  Returns ``(node, x)`` with ``x``
     summing to 1.
 
-    One pass over ``vector x edges`` yields both each node's inflow and its
-    previous value (the out-edge shares of a node sum to its value), so each
-    iteration reads the vector once.  The mass on nodes without out-edges
-    and the largest change come back from the same small action.
+    Jumps reach all nodes alike, so the ranks are in proportion to the
+    solution with one fixed inflow for every node, whatever share of the jumps
+    comes from nodes without out-edges.  Scaling that solution to a total of 1
+    gives the ranks.
     """
-    steps = _Steps(edges, save_every)
-    p = steps.save(_normalised(edges, []))
-    all_nodes = _nodes(edges, [])
+    ensure_checkpoint_dir(edges.sparkSession)
+    every = _nodes(edges, [])
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node")).distinct()
-    all_nodes = steps.save(all_nodes)
-    n = all_nodes.count()
-    r = all_nodes.select("node", F.lit(1.0 / max(1, n)).alias("x"))
-    if not n:
-        return r
-    dm = r.join(p.select(F.col("src").alias("node")).distinct(), "node", "left_anti").agg(F.coalesce(F.sum("x"), F.lit(0.0))).first()[0]
-    for i in range(1, max_iter + 1):
-        shares = r.join(p.withColumnRenamed("src", "node"), "node", "left")
-        part = F.col("x") * F.coalesce("p", F.lit(1.0))
-        parts = shares.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("dst").alias("node"), part.alias("inflow"), F.lit(0.0).alias("x_old"), F.lit(False).alias("dangling")),
-                    F.struct(F.col("node"), F.lit(0.0).alias("inflow"), part.alias("x_old"), F.col("p").isNull().alias("dangling")),
-                )
-            ).alias("c")
-        ).select("c.*").where(F.col("node").isNotNull())
-        base = (1.0 - damping) / n + damping * dm / n
-        step = parts.groupBy("node").agg(
-            (F.lit(base) + F.lit(damping) * F.sum("inflow")).alias("x"),
-            F.sum("x_old").alias("x_old"),
-            F.max("dangling").alias("dangling"),
-        )
-        step = steps.keep(step, i)
-        stats = step.agg(F.max(F.abs(F.col("x") - F.col("x_old"))), F.coalesce(F.sum(F.when(F.col("dangling"), F.col("x"))), F.lit(0.0))).first()
-        r.unpersist()
-        r = step.select("node", "x")
-        dm = stats[1]
-        if stats[0] is None or stats[0] < tol:
-            return r
-    raise RuntimeError(f"page ranks still change after {max_iter} iterations")
+        every = every.unionByName(nodes.select("node")).distinct()
+    every = every.checkpoint()
+    links = _normalised(edges, []).withColumnsRenamed({"dst": "giver", "src": "taker"})
+    base = every.withColumn("base", F.lit(1.0 / max(1, every.count())))
+    x = _least_solution(links, base, [], damping, tol, steps_per_job, max_iter)
+    return x.crossJoin(x.agg(F.sum("x").alias("total"))).select("node", (F.col("x") / F.col("total")).alias("x"))

@@ -166,12 +166,17 @@ def session_summary(
     seg: Mapping[str, str] = PAID_SEARCH,
     after_ts: str = "2012-06-01",
     before_ts: str = "2012-08-31",
+    count_views: bool = True,
 ) -> DataFrame:
-    """Per segment session with a view in the window: first in-window view, its url and time, in-window views."""
-    v = session_views(pageviews, where=in_window("created_at", after_ts, before_ts))
+    """Per segment session with a view in the window: first in-window view, its url and time, in-window views.
+
+    With ``count_views=False``, ``single_view`` tells whether there is just one such view, which takes no
+    distinct count, and stands in place of ``pageview_count``.
+    """
+    v = session_views(pageviews, where=in_window("created_at", after_ts, before_ts), count_views=count_views, find_single=not count_views)
     seg_ids = distinct_by_key(sessions, SID, (), segment(seg))
     return v.join(seg_ids, SID, "left_semi").select(
-        SID, "min_pageview_id", "pageview_count", "landing_page", F.col("landing_at").alias("session_created_at")
+        SID, "min_pageview_id", "pageview_count" if count_views else "single_view", "landing_page", F.col("landing_at").alias("session_created_at")
     )
 
 
@@ -198,14 +203,15 @@ SESSION_SUMMARY_SQL = _SUMMARY_CTE + "SELECT * FROM summary\n"
 def weekly_landing_trend(summary: DataFrame, control: str = "/home", variant: str = "/lander-1") -> DataFrame:
     """Weekly bounce rate % over all landings, with volumes landing on the control and variant pages.
 
-    ``summary`` is the output of ``session_summary``; bounces count in-window views only.
+    ``summary`` is the output of ``session_summary``, of either form; bounces count in-window views only.
     """
+    bounced = F.col("single_view") if "single_view" in summary.columns else F.col("pageview_count") == 1
     return (
         summary.groupBy(year_week("session_created_at").alias("year_week"))
         .agg(
             F.min(F.to_date("session_created_at")).alias("week_start_date"),
             F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("pageview_count") == 1).alias("b"),
+            F.count_if(bounced).alias("b"),
             F.count_if(F.col("landing_page") == control).alias("home_sessions"),
             F.count_if(F.col("landing_page") == variant).alias("lander_sessions"),
         )

@@ -8,8 +8,8 @@ started again on the same checkpoint it resumes where it stopped.
 
 No job drops rows for lateness unless it says so: the deduplicating jobs
 remember every key they have seen.  That state grows with the number of
-distinct keys, so large deployments should use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+distinct keys, so it is kept on disk by the RocksDB state store, unless the
+session names another (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -60,15 +60,27 @@ class StreamRun:
     checkpoint: str
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(result: DataFrame, mode: str, run: StreamRun) -> None:
-    q = (
+    conf = result.sparkSession.conf
+    chosen = conf.get(STATE_STORE_CONF, None)
+    writer = (
         result.writeStream.outputMode(mode)
         .foreachBatch(KeyedChangelogSink(run.output))
         .option("checkpointLocation", run.checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    if chosen:
+        writer.start().awaitTermination()
+        return
+    conf.set(STATE_STORE_CONF, ROCKSDB)
+    try:
+        writer.start().awaitTermination()
+    finally:
+        conf.unset(STATE_STORE_CONF)
 
 
 def hour_of(ts: str) -> Column:
@@ -255,17 +267,23 @@ HOURLY_VIEWS_SCHEMA = T.StructType(
 def watermarked_hourly_views_stream(pageviews: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Views per hour and url; a view arriving after the watermark (max seen time - ``lateness``) passed its hour is dropped.
 
-    Windows older than the watermark leave the state, so the state stays
-    bounded by ``lateness`` of hours per url, whatever the stream's length.
+    Repeated deliveries of a view count once.  Views and windows older than
+    the watermark leave the state, so the state stays bounded by the views of
+    ``lateness``, whatever the stream's length.
     """
-    # Event time must be a zoned timestamp; the zone-less time is read in the session zone
-    # and the hour is turned back into a zone-less time in the same zone.
+    # Event time must be a zoned timestamp.  The zone-less time is read as UTC, and the hour is
+    # turned back by adding its seconds to the epoch, so the session zone has no part in it.
+    at = F.col("created_at")
+    seconds = F.extract(F.lit("SECOND"), at)
+    event_at = F.make_timestamp(F.year(at), F.month(at), F.dayofmonth(at), F.hour(at), F.minute(at), seconds, F.lit("UTC"))
+    epoch = F.make_timestamp_ntz(*map(F.lit, (1970, 1, 1, 0, 0, 0)))
     return (
-        pageviews.withColumn("event_at", F.col("created_at").cast("timestamp"))
+        pageviews.withColumn("event_at", event_at)
         .withWatermark("event_at", lateness)
+        .dropDuplicates([PVID, "event_at"])
         .groupBy(F.window("event_at", "1 hour").alias("w"), F.col(URL))
         .agg(F.count(F.lit(1)).alias("views"))
-        .select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"), URL, "views")
+        .select((epoch + F.make_dt_interval(secs=F.unix_seconds("w.start"))).alias("hour_start"), URL, "views")
     )
 
 

@@ -127,14 +127,23 @@ def test_watermarked_views_drop_only_late_rows(spark, scratch):
     pq.write_table(table.slice(0, 20), f"{feed}/part-001.parquet")  # rows far older than the watermark
     again = rows_of(live.streaming_watermarked_hourly_views(spark, f"{scratch}/feed", run))
     assert again == on_time
-    assert sum(r[2] for r in on_time) == table.num_rows
-
-
-def test_propensity_model_is_at_the_regularised_optimum(spark):
-    path = f"{data_dir()}/sf0.001"
-    t = Clickstream.load(spark, path)
-    scored = models.conversion_propensity_model(t.sessions, t.pageviews, t.orders)
-    frame = models.propensity_frame(t.sessions, t.pageviews, t.orders).join(scored.select("website_session_id", "probability"), "website_session_id")
+    assert sum(r[2] for r in on_time) == len(set(table["website_pageview_id"].to_pylist()))  # repeated deliveries count once
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        elsewhere = live.StreamRun(output=f"{scratch}/out-2", checkpoint=f"{scratch}/ckpt-2")
+        assert rows_of(live.streaming_watermarked_hourly_views(spark, f"{scratch}/feed", elsewhere)) == on_time
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_propensity_model_is_at_the_regularised_optimum(spark, size):
+    t = Clickstream.load(spark, f"{data_dir()}/{size}")
+    # an empty campaign name is a value of its own
+    sessions = t.sessions.withColumn("utm_campaign", F.when(F.col("website_session_id") % 7 == 0, "").otherwise(F.col("utm_campaign")))
+    scored = models.conversion_propensity_model(sessions, t.pageviews, t.orders)
+    frame = models.propensity_frame(sessions, t.pageviews, t.orders).join(scored.select("website_session_id", "probability"), "website_session_id")
     pdf = frame.toPandas()
     cols = []
     for c in models.CATEGORICAL:
@@ -152,7 +161,7 @@ def test_propensity_model_is_at_the_regularised_optimum(spark):
     logit = np.log(p / (1 - p))
     w, *_ = np.linalg.lstsq(x - x.mean(axis=0), logit - logit.mean(), rcond=None)
     grad = x.T @ (p - y) / len(y) + 2 * 0.005 * w
-    assert np.abs(grad).max() < 1e-5
+    assert np.abs(grad).max() < 1e-8
     assert set(np.unique(y)) <= {0.0, 1.0}
 
 

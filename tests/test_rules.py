@@ -321,3 +321,17 @@ def test_propensity_accepts_an_empty_campaign(spark):
     tables = (frame(spark, t, [tuple(Decimal(x) if t == "web_orders" and k > 5 else x for k, x in enumerate(r)) for r in rows]) for t, rows in (("website_sessions", visits), ("website_pageviews", views), ("web_orders", orders)))
     found = models.conversion_propensity_model(*tables).collect()
     assert len(found) == 12 and abs(sum(r.probability for r in found) - 3) < 1e-4
+
+
+def test_attribution_of_a_hand_made_journey_set(spark):
+    # gsearch converts whoever reaches it; half of the visits from bsearch go on to gsearch.
+    sessions = frame(spark, S, [
+        sess(1, user=1),
+        sess(2, user=2, src="bsearch"), sess(3, "2012-04-02 10:00:00", user=2),
+        sess(4, user=3, src="bsearch"),
+    ])
+    found = models.channel_attribution_model(sessions, frame(spark, O, [order(10, 1), order(11, 3)])).collect()
+    # Of 2/3 conversions, none are left without gsearch and 1/3 without bsearch.
+    assert [r.channel for r in found] == ["paid_gsearch", "paid_bsearch"]
+    assert [r.removal_effect for r in found] == pytest.approx([1, 1 / 2])
+    assert [r.attributed_orders for r in found] == pytest.approx([4 / 3, 2 / 3])
