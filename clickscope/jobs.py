@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickscope.plans import approx, commerce, experiments, exports, funnels, journeys, loading, models, pages, relational, traffic
-from clickscope.plans.outputs import run_folder
+from clickscope.plans.outputs import job_folder, latest_version, publish
 from clickscope.sources.tables import Clickstream
 from clickscope.streaming import jobs as live
 
@@ -246,9 +246,22 @@ def refund_latency_by_product(spark: SparkSession, path: str) -> DataFrame:
 
 # written tables
 
+def written_table(spark: SparkSession, path: str, job: str, name: str = "") -> DataFrame:
+    """Read back what the last complete run of ``job`` on this dataset published.
+
+    ``job`` is ``session_order_facts``, ``session_page_facts`` or ``monthly_board_report``; or it is
+    ``orphan_orders_audit`` with the name ``orders``, or ``load_clickstream`` with a name such as
+    ``clean/web_orders``.
+    """
+    found = latest_version(spark, job_folder(spark, job, path))
+    if found is None:
+        raise LookupError(f"{job} has published nothing for {path}")
+    return spark.read.parquet(f"{found}/{name}".rstrip("/"))
+
+
 def orphan_orders_audit(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
-    return exports.orphan_orders_audit_table(t.sessions, t.orders, run_folder(spark, "orphan_orders"))
+    return publish(spark, job_folder(spark, "orphan_orders_audit", path), lambda out: exports.orphan_orders_audit_table(t.sessions, t.orders, out))
 
 
 def hourly_weekday_sessions(spark: SparkSession, path: str) -> DataFrame:
@@ -265,58 +278,58 @@ def repeat_visit_channels(spark: SparkSession, path: str) -> DataFrame:
 
 def session_order_facts(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
-    return exports.session_order_facts_table(t.sessions, t.orders, run_folder(spark, "session_order_facts"))
+    return publish(spark, job_folder(spark, "session_order_facts", path), lambda out: exports.session_order_facts_table(t.sessions, t.orders, out))
 
 
 def session_page_facts(spark: SparkSession, path: str) -> DataFrame:
-    return exports.session_page_facts_table(_t(spark, path).pageviews, run_folder(spark, "session_page_facts"))
+    return publish(spark, job_folder(spark, "session_page_facts", path), lambda out: exports.session_page_facts_table(_t(spark, path).pageviews, out))
 
 
 def monthly_board_report(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
-    return exports.monthly_board_report_table(t.sessions, t.orders, run_folder(spark, "monthly_board_report"))
+    return publish(spark, job_folder(spark, "monthly_board_report", path), lambda out: exports.monthly_board_report_table(t.sessions, t.orders, out))
 
 
 def daily_metrics_export(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
-    return exports.daily_metrics_export(t.sessions, t.orders, t.refunds, run_folder(spark, "daily_metrics"))
+    return exports.daily_metrics_export(t.sessions, t.orders, t.refunds, job_folder(spark, "daily_metrics_export", path))
 
 
 # loading
 
 def load_clickstream(spark: SparkSession, path: str) -> DataFrame:
-    return loading.load_clickstream(spark, path, run_folder(spark, "load_clickstream"))
+    return publish(spark, job_folder(spark, "load_clickstream", path), lambda out: loading.load_clickstream(spark, path, out))
 
 
 def incremental_clickstream_load(spark: SparkSession, path: str) -> DataFrame:
-    return loading.incremental_clickstream_load(spark, path, run_folder(spark, "incremental_clickstream_load"))
+    return loading.incremental_clickstream_load(spark, path, job_folder(spark, "incremental_clickstream_load", path))
 
 
 # streams
 
-def _stream_run(spark: SparkSession, job: str) -> live.StreamRun:
-    base = run_folder(spark, job)
+def _stream_run(spark: SparkSession, job: str, path: str) -> live.StreamRun:
+    base = job_folder(spark, job, path)
     return live.StreamRun(output=f"{base}/result", checkpoint=f"{base}/checkpoint")
 
 
 def streaming_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return live.streaming_daily_revenue(spark, path, _stream_run(spark, "streaming_daily_revenue"))
+    return live.streaming_daily_revenue(spark, path, _stream_run(spark, "streaming_daily_revenue", path))
 
 
 def streaming_hourly_channel_sessions(spark: SparkSession, path: str) -> DataFrame:
-    return live.streaming_hourly_channel_sessions(spark, path, _stream_run(spark, "streaming_hourly_channel_sessions"))
+    return live.streaming_hourly_channel_sessions(spark, path, _stream_run(spark, "streaming_hourly_channel_sessions", path))
 
 
 def streaming_session_activity(spark: SparkSession, path: str) -> DataFrame:
-    return live.streaming_session_activity(spark, path, _stream_run(spark, "streaming_session_activity"))
+    return live.streaming_session_activity(spark, path, _stream_run(spark, "streaming_session_activity", path))
 
 
 def streaming_funnel_progress(spark: SparkSession, path: str) -> DataFrame:
-    return live.streaming_funnel_progress(spark, path, _stream_run(spark, "streaming_funnel_progress"))
+    return live.streaming_funnel_progress(spark, path, _stream_run(spark, "streaming_funnel_progress", path))
 
 
 def streaming_watermarked_hourly_views(spark: SparkSession, path: str) -> DataFrame:
-    return live.streaming_watermarked_hourly_views(spark, path, _stream_run(spark, "streaming_watermarked_hourly_views"))
+    return live.streaming_watermarked_hourly_views(spark, path, _stream_run(spark, "streaming_watermarked_hourly_views", path))
 
 
 # journeys

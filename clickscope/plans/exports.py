@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from clickscope.operators.facts import SID
 from clickscope.operators.facts import session_orders as _session_orders
 from clickscope.plans import commerce, pages, traffic
-from clickscope.plans.outputs import ensure_checkpoint_dir, write_table
+from clickscope.plans.outputs import ensure_checkpoint_dir, read_if_present, write_table
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -77,12 +77,9 @@ FROM d FULL JOIN r ON d.day = r.day
 
 def written_days(spark, path: str) -> set:
     """Dates whose folder is already committed under ``path`` (empty when nothing is there yet)."""
-    try:
-        existing = spark.read.schema(DAILY_SCHEMA).parquet(path)
-    except Exception as exc:  # a missing folder is the first run
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
+    existing = read_if_present(spark, path, DAILY_SCHEMA)
+    if existing is None:
+        return set()
     return {r["day"] for r in existing.select("day").distinct().collect()}
 
 

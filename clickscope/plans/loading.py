@@ -11,11 +11,13 @@ its own partition, replaced whole when rewritten, and a commit log records
 which batches are in.  The merged table is, per key, the row of the latest
 batch, which is exactly what applying upserts in date order leaves behind.
 Applying a batch again rewrites identical content, and a stopped run resumes
-after the last committed batch.
+after the last committed batch.  The log also keeps a digest of each batch, so
+a date that gains rows later is applied again.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from functools import reduce
 
@@ -23,51 +25,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from clickscope.plans.outputs import read_if_present, write_table
 from clickscope.sources.tables import KEYS, ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, read_table
 
 ALL_TABLES: list[str] = list(SCHEMAS)
 INCREMENTAL_TABLES: list[str] = [SESSIONS, PAGEVIEWS, ORDERS]
 
 
-def classify_rows(df: DataFrame, key: str) -> DataFrame:
-    """Distinct row versions with their ``_copies`` count and a quarantine ``reason`` (NULL when clean).
+def load_table(spark: SparkSession, src_root: str, out_root: str, name: str) -> DataFrame:
+    """Load one raw table; write its clean and its quarantined rows; return its one-row report.
 
     A row is quarantined when its key or ``created_at`` is NULL, or when its
-    key also carries a different version of the row.  Copies collapse in the
-    map-side partial aggregation, so a heavily repeated row costs no shuffle.
+    key also carries a different version of the row.  Only the keys with
+    several versions are joined back, and they are few in a sound feed, so
+    the clean rows are neither shuffled twice nor stored in between.
+    Copies collapse before the shuffle, so a heavily repeated row costs none.
     """
-    cols = df.columns
-    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    keyed = rows.where(F.col(key).isNotNull())
-    versions = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    reason = (
-        F.when(F.col("created_at").isNull(), F.lit("null created_at"))
-        .when(F.col("_versions") > 1, F.lit("conflicting versions of the key"))
-    )
-    good_keys = keyed.join(versions, key, "left").select(*cols, "_copies", reason.alias("reason"))
-    null_keys = rows.where(F.col(key).isNull()).select(*cols, "_copies", F.lit("null key").alias("reason"))
-    return good_keys.unionByName(null_keys)
-
-
-def load_table(spark: SparkSession, src_root: str, out_root: str, name: str) -> DataFrame:
-    """Load one raw table; write its classified, clean and quarantined rows; return its one-row report."""
     raw = read_table(spark, src_root, name)
-    key = KEYS[name]
-    classified_path = f"{out_root}/classified/{name}"
-    classify_rows(raw, key).write.mode("overwrite").parquet(classified_path)
-    classified = spark.read.parquet(classified_path)
-    clean = classified.where(F.col("reason").isNull()).select(*raw.columns)
-    clean.write.mode("overwrite").parquet(f"{out_root}/clean/{name}")
-    bad = classified.where(F.col("reason").isNotNull())
-    bad.write.mode("overwrite").parquet(f"{out_root}/quarantine/{name}")
-    ok = F.col("reason").isNull()
-    return classified.agg(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows_read"),
-        F.count_if(ok).alias("rows_kept"),
-        F.coalesce(F.sum(F.when(ok, F.col("_copies") - 1)), F.lit(0)).cast("bigint").alias("repeated_rows"),
-        F.coalesce(F.sum(F.when(~ok, F.col("_copies"))), F.lit(0)).cast("bigint").alias("quarantined_rows"),
+    key, cols = KEYS[name], raw.columns
+    versions = raw.where(F.col(key).isNotNull()).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+    conflicts = write_table(versions.where("_versions > 1").select(key), f"{out_root}/conflicting_keys/{name}")
+
+    sound = F.col(key).isNotNull() & F.col("created_at").isNotNull()
+    clean = write_table(raw.where(sound).distinct().join(conflicts, key, "left_anti").select(*cols), f"{out_root}/clean/{name}")
+    why = F.when(F.col(key).isNull(), "null key").when(F.col("created_at").isNull(), "null created_at")
+    unsound = raw.where(~sound).withColumn("reason", why)
+    conflicting = raw.where(sound).join(conflicts, key, "left_semi").withColumn("reason", F.lit("conflicting versions of the key"))
+    bad = unsound.unionByName(conflicting).groupBy(*cols, "reason").agg(F.count(F.lit(1)).alias("_copies"))
+    bad = write_table(bad, f"{out_root}/quarantine/{name}")
+
+    counts = (
+        raw.agg(F.count(F.lit(1)).alias("rows_read"))
+        .crossJoin(clean.agg(F.count(F.lit(1)).alias("rows_kept")))
+        .crossJoin(bad.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("quarantined_rows")))
     )
+    repeated = F.col("rows_read") - F.col("rows_kept") - F.col("quarantined_rows")
+    return counts.select(F.lit(name).alias("table_name"), "rows_read", "rows_kept", repeated.alias("repeated_rows"), "quarantined_rows")
 
 
 def load_clickstream(spark: SparkSession, src_root: str, out_root: str, tables: Sequence[str] = ALL_TABLES) -> DataFrame:
@@ -109,15 +102,25 @@ def _commits_path(state_root: str, name: str) -> str:
     return f"{state_root}/{name}/commits"
 
 
-def committed_batches(spark: SparkSession, state_root: str, name: str) -> set:
-    """Batch dates recorded as committed for one table."""
-    try:
-        log = spark.read.schema("batch_day date").parquet(_commits_path(state_root, name))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {r["batch_day"] for r in log.distinct().collect()}
+COMMIT_SCHEMA = "batch_day date, row_count bigint, digest bigint, committed_at bigint"
+
+
+def committed_batches(spark: SparkSession, state_root: str, name: str) -> dict:
+    """What each committed date held when it was last applied, as (rows, digest)."""
+    log = read_if_present(spark, _commits_path(state_root, name), COMMIT_SCHEMA)
+    if log is None:
+        return {}
+    last = log.groupBy("batch_day").agg(F.max_by(F.struct("row_count", "digest"), "committed_at").alias("held"))
+    return {r["batch_day"]: tuple(r["held"]) for r in last.collect()}
+
+
+def input_batches(staged: DataFrame) -> dict:
+    """The dates of the input, each with its (rows, digest): one entry per calendar date, so the list is small."""
+    cols = staged.columns
+    # The hash skips NULLs, so their places are hashed as well.
+    row = F.xxhash64(*cols, *[F.col(c).isNull() for c in cols])
+    days = staged.where(F.col("batch_day").isNotNull()).groupBy("batch_day").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("digest"))
+    return {r["batch_day"]: (r["n"], r["digest"]) for r in days.collect()}
 
 
 def apply_batches(
@@ -131,33 +134,33 @@ def apply_batches(
 ) -> list:
     """Upsert daily batches of ``raw`` into the keyed table of ``name``; returns the dates applied.
 
-    ``days=None`` applies every batch not yet committed, oldest first; an
-    explicit list re-applies those dates even if committed.  ``max_batches``
-    stops after that many batches, to run a long backfill in slices.  Each job
-    writes its batches' partitions, then appends them to the commit log, so a
-    batch is either fully in or not recorded.
+    ``days=None`` applies every date that is not committed or whose rows have
+    changed since, as when some arrive late, oldest first; an explicit list
+    re-applies those dates in any case.  ``raw`` must hold all rows of a date
+    that it applies.  ``max_batches`` stops after that many batches, to run a
+    long backfill in slices.  Each job writes its batches' partitions, then
+    appends them to the commit log, so a batch is either fully in or not
+    recorded.  A large date is written by several tasks.
     """
     key = KEYS[name]
     staged = raw.withColumn("batch_day", F.to_date("created_at"))
+    found = input_batches(staged)
     if days is None:
         done = committed_batches(spark, state_root, name)
-        # One entry per calendar date: the list of batches is small.
-        all_days = sorted(r["batch_day"] for r in staged.select("batch_day").distinct().collect() if r["batch_day"] is not None)
-        days = [d for d in all_days if d not in done]
-    days = sorted(days)
-    if max_batches is not None:
-        days = days[:max_batches]
+        days = [d for d, held in found.items() if done.get(d) != held]
+    days = sorted(days)[:max_batches]
     for i in range(0, len(days), batches_per_job):
         chunk = days[i : i + batches_per_job]
         batch = staged.where(F.col("batch_day").isin(chunk)).dropDuplicates([key, "batch_day"])
         (
-            batch.repartition(F.col("batch_day"))
+            batch.hint("rebalance", "batch_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_day")
             .parquet(_batches_path(state_root, name))
         )
-        spark.createDataFrame([(d,) for d in chunk], "batch_day date").write.mode("append").parquet(
+        now = time.time_ns()
+        spark.createDataFrame([(d, *found.get(d, (0, None)), now) for d in chunk], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             _commits_path(state_root, name)
         )
     return days

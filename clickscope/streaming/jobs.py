@@ -36,8 +36,11 @@ STEP_URLS: list[tuple[int, str]] = [
     (6, "/thank-you-for-your-order"),
 ]
 
+#: New files that one micro-batch reads at most; a long backlog is worked off in several.
+FILES_PER_BATCH = 1000
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Read one table as a file stream with its declared schema.
 
     A table stored as a single file is matched with an exact glob, since the
@@ -46,10 +49,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     path = table_path(root, name)
     if "://" not in path and os.path.isfile(path):
         path = path[:-1] + f"[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
 @dataclass
@@ -122,7 +122,7 @@ def daily_revenue_stream(orders: DataFrame) -> DataFrame:
     )
 
 
-def streaming_daily_revenue(spark: SparkSession, root: str, run: StreamRun, max_files_per_trigger: int | None = None) -> DataFrame:
+def streaming_daily_revenue(spark: SparkSession, root: str, run: StreamRun, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Run the daily revenue stream to the end of the available input; return the current table."""
     _run(daily_revenue_stream(stream_table(spark, root, ORDERS, max_files_per_trigger)), "update", run)
     return current_rows(spark, run.output, DAILY_REVENUE_SCHEMA, ["day"])
@@ -153,7 +153,7 @@ def hourly_channel_sessions_stream(sessions: DataFrame) -> DataFrame:
 
 
 def streaming_hourly_channel_sessions(
-    spark: SparkSession, root: str, run: StreamRun, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, run: StreamRun, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     _run(hourly_channel_sessions_stream(stream_table(spark, root, SESSIONS, max_files_per_trigger)), "update", run)
     return current_rows(spark, run.output, HOURLY_CHANNEL_SCHEMA, ["hour_start", "channel"])
@@ -193,7 +193,7 @@ def session_activity_stream(pageviews: DataFrame) -> DataFrame:
 
 
 def streaming_session_activity(
-    spark: SparkSession, root: str, run: StreamRun, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, run: StreamRun, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     _run(session_activity_stream(stream_table(spark, root, PAGEVIEWS, max_files_per_trigger)), "update", run)
     return current_rows(spark, run.output, SESSION_ACTIVITY_SCHEMA, [SID])
@@ -235,7 +235,7 @@ def funnel_progress_stream(pageviews: DataFrame) -> DataFrame:
 
 
 def streaming_funnel_progress(
-    spark: SparkSession, root: str, run: StreamRun, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, run: StreamRun, max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     _run(funnel_progress_stream(stream_table(spark, root, PAGEVIEWS, max_files_per_trigger)), "update", run)
     return current_rows(spark, run.output, FUNNEL_PROGRESS_SCHEMA, [SID])
@@ -288,7 +288,7 @@ def watermarked_hourly_views_stream(pageviews: DataFrame, lateness: str = "2 hou
 
 
 def streaming_watermarked_hourly_views(
-    spark: SparkSession, root: str, run: StreamRun, lateness: str = "2 hours", max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, run: StreamRun, lateness: str = "2 hours", max_files_per_trigger: int = FILES_PER_BATCH
 ) -> DataFrame:
     stream = stream_table(spark, root, PAGEVIEWS, max_files_per_trigger)
     _run(watermarked_hourly_views_stream(stream, lateness), "update", run)

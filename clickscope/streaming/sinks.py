@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickscope.plans.outputs import read_if_present
+
 
 class KeyedChangelogSink:
     """``foreachBatch`` target that records each batch's updated rows under its batch id."""
@@ -30,12 +32,9 @@ class KeyedChangelogSink:
 def current_rows(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The latest row per key across every batch written to ``path``."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        log = spark.read.schema(full).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    log = read_if_present(spark, path, full)
+    if log is None:
+        return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values]).select(*[f.name for f in schema.fields])

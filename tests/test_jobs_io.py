@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 import os
 import shutil
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickscope import jobs
 from clickscope.plans import exports, loading, models
+from clickscope.plans.outputs import job_folder
 from clickscope.sources.tables import Clickstream, SchemaMismatch, read_table
 from clickscope.streaming import jobs as live
 
@@ -51,6 +54,76 @@ def test_incremental_load_resumes_and_ignores_replays(spark, scratch):
     assert merged == rows_of(raw.distinct())
 
 
+def test_incremental_load_applies_rows_that_arrive_late(spark, scratch):
+    raw = read_table(spark, f"{data_dir()}/sf0.001", "web_orders").distinct()
+    late = F.col("order_id") % 50 == 0
+    days = {r[0] for r in raw.where(late).select(F.to_date("created_at")).distinct().collect()}
+    loading.apply_batches(spark, raw.where(~late), "web_orders", scratch)
+    assert set(loading.apply_batches(spark, raw, "web_orders", scratch)) == days
+    assert rows_of(loading.merged_table(spark, scratch, "web_orders")) == rows_of(raw)
+    assert loading.apply_batches(spark, raw, "web_orders", scratch) == []
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    raw = read_table(spark, f"{data_dir()}/sf0.01", "website_pageviews").withColumn("created_at", F.lit("2012-05-01").cast("timestamp_ntz"))
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "50k")
+    try:
+        loading.apply_batches(spark, raw, "website_pageviews", scratch)
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    files = os.listdir(f"{scratch}/website_pageviews/batches/batch_day=2012-05-01")
+    assert len([f for f in files if f.endswith(".parquet")]) > 1
+
+
+@pytest.fixture
+def outputs(spark, scratch):
+    spark.conf.set("spark.clickscope.output.dir", scratch)
+    yield scratch
+    spark.conf.unset("spark.clickscope.output.dir")
+
+
+def test_later_runs_find_what_earlier_ones_wrote(spark, outputs):
+    path = f"{data_dir()}/sf0.001"
+    with pytest.raises(LookupError):
+        jobs.written_table(spark, path, "session_order_facts")
+    first = jobs.session_order_facts(spark, path)
+    jobs.session_order_facts(spark, path + "/")
+    assert len(os.listdir(f"{outputs}/session_order_facts")) == 1
+    assert rows_of(first) == rows_of(jobs.written_table(spark, path, "session_order_facts"))
+    report = {r.table_name: r.rows_kept for r in jobs.load_clickstream(spark, path).collect()}
+    assert jobs.written_table(spark, path, "load_clickstream", "clean/web_orders").count() == report["web_orders"]
+
+
+def _files(folder: str) -> dict[str, float]:
+    """Every data file under a folder with its time of change."""
+    return {str(f): f.stat().st_mtime for f in Path(folder).rglob("*.parquet") if f.is_file()}
+
+
+@pytest.mark.parametrize("job", ["daily_metrics_export", "incremental_clickstream_load", "streaming_daily_revenue", "streaming_funnel_progress"])
+def test_a_second_run_has_nothing_left_to_write(spark, outputs, job):
+    path = f"{data_dir()}/sf0.001"
+    first = rows_of(getattr(jobs, job)(spark, path))
+    written = _files(f"{outputs}/{job}")
+    assert written
+    assert rows_of(getattr(jobs, job)(spark, path)) == first
+    assert _files(f"{outputs}/{job}") == written
+
+
+def test_an_export_that_stopped_writes_only_missing_days(spark, outputs):
+    path = f"{data_dir()}/sf0.001"
+    t = Clickstream.load(spark, path)
+    folder = job_folder(spark, "daily_metrics_export", path)
+    early = F.col("created_at") < "2012-08-01"
+    exports.daily_metrics_export(t.sessions.where(early), t.orders, t.refunds.where(early), folder)
+    written = _files(folder)
+    days = rows_of(jobs.daily_metrics_export(spark, path).select("day"))
+    assert written.items() < _files(folder).items()
+    assert days == rows_of(exports.daily_metrics(t.sessions, t.orders, t.refunds).select("day"))
+
+
 def test_load_quarantines_and_keeps_one_row_per_key(spark, scratch):
     path = f"{data_dir()}/odd"
     report = {r.table_name: r for r in loading.load_clickstream(spark, path, scratch).collect()}
@@ -166,8 +239,6 @@ def test_propensity_model_is_at_the_regularised_optimum(spark, size):
 
 
 def test_significance_matches_the_formula(spark):
-    from clickscope import jobs
-
     path = f"{data_dir()}/sf0.01"
     r = jobs.landing_test_significance(spark, path).collect()[0]
     p_c, p_v = r.x_c / r.n_c, r.x_v / r.n_v
@@ -180,8 +251,6 @@ def test_significance_matches_the_formula(spark):
 
 
 def test_forecast_and_attribution_cover_every_channel(spark):
-    from clickscope import jobs
-
     path = f"{data_dir()}/sf0.001"
     f = jobs.weekly_sessions_forecast(spark, path).toPandas()
     assert (f["forecast_sessions"] >= 0).all() and set(f["weeks_ahead"]) == {1, 2, 3, 4}
