@@ -4,17 +4,19 @@ Each min-hash function sorts a text's word shingles in a Cartesian tree: a node
 every subsequence that contains it and stays between its next smaller neighbours, so one compact
 window stands for all subsequences that share this min-hash.  Joining the intervals of several
 functions gives cells of passages that share all their min-hashes.  Texts that share a cell are
-compared word for word with the one of them that keeps the passage.
+compared word for word with the one of them that keeps the passage; those that only share a part of
+it with that text are compared among themselves again.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -23,7 +25,7 @@ from clickscope.llm.common import keyed_text, saved, utf8
 
 SHINGLE = 5
 #: Functions whose min-hashes make one cell, and how many such groups there are.
-JOINED, GROUPS = 2, 2
+JOINED, GROUPS = 2, 6
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -40,12 +42,12 @@ def word_codes(text: bytes) -> np.ndarray:
 
 
 def shingle_codes(words: np.ndarray) -> np.ndarray:
-    """A 64-bit code of each run of ``SHINGLE`` words."""
+    """A 64-bit code, never zero, of each run of ``SHINGLE`` words."""
     count = max(0, len(words) - SHINGLE + 1)
     codes = np.zeros(count, np.uint64)
     for i in range(SHINGLE):
         codes = _mixed(codes ^ words[i : i + count].astype(np.uint64), 1)
-    return codes
+    return np.maximum(codes, 1)
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int, fill: int) -> np.ndarray:
@@ -56,6 +58,11 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int, fill: int) -> np.nd
     return pick(ahead[:count], pick.accumulate(blocks, axis=1).ravel()[width - 1 : width - 1 + count])
 
 
+def _hashes(shingles: np.ndarray, seed: int) -> np.ndarray:
+    """One min-hash function's value of each shingle; zeros stay zero."""
+    return np.where(shingles > 0, _mixed(shingles, seed) | np.uint64(1), np.uint64(0))
+
+
 def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Where runs of ``width``-long subsequences with one minimum start, and that minimum.
 
@@ -83,33 +90,59 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return first[real][order], hashes[at][real][order]
 
 
-def passage_cells(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and key of each cell: neighbouring passages of ``width`` shingles that share the min-hashes of a group."""
-    starts, keys = [], []
+def passage_cells(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cells of neighbouring passages of ``width`` shingles that share the min-hashes of a group.
+
+    Returns where the first passage of each cell starts, the place after the start of its last one, and
+    its key.  Zeros in ``shingles`` separate texts, and no cell reaches over one.
+    """
+    borders = np.append(np.flatnonzero(shingles == 0), len(shingles))
+    starts, stops, keys = [], [], []
     for group in range(GROUPS):
-        windows = [compact_windows(np.where(shingles > 0, _mixed(shingles, 2 + group * JOINED + i) | np.uint64(1), 0), width) for i in range(JOINED)]
+        windows = [compact_windows(_hashes(shingles, 2 + group * JOINED + i), width) for i in range(JOINED)]
         edges = np.unique(np.concatenate([first for first, _ in windows]))
+        if not len(edges):
+            continue
         key = np.full(len(edges), group, np.uint64)
         for first, minimum in windows:
-            if len(edges):
-                key = _mixed(key ^ minimum[np.searchsorted(first, edges, "right") - 1], 1)
+            key = _mixed(key ^ minimum[np.searchsorted(first, edges, "right") - 1], 1)
+        text = np.searchsorted(borders, edges)
         new = np.ones(len(key), bool)
-        new[1:] = key[1:] != key[:-1]
+        new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
         starts.append(edges[new])
+        stops.append(np.minimum(np.append(edges[new][1:], len(shingles)), borders[text[new]] - width + 1))
         keys.append(key[new])
-    return np.concatenate(starts), np.concatenate(keys)
+    if not keys:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    return np.concatenate(starts), np.concatenate(stops), np.concatenate(keys)
 
 
-def shared_spans(words: np.ndarray, other: np.ndarray, width: int, similarity: float) -> list[tuple[int, int]]:
-    """Word ranges of ``words`` in which each passage of ``width`` shingles is nearly all in ``other``.
+def finer_cells(shingles: np.ndarray, width: int, cells: list[tuple[int, int, int]], settled: np.ndarray, functions: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages of ``cells`` (key, start, stop) that are not ``settled``, in cells that share the min-hashes of ``functions`` too."""
+    finer = np.zeros(len(settled), np.uint64)
+    for seed in functions:
+        finer = _mixed(finer ^ _sliding(np.minimum, _hashes(shingles, seed), width, 0), 1)
+    cell = np.repeat(np.arange(len(cells)), [stop - start for _, start, stop in cells])
+    at = np.concatenate([np.arange(start, stop) for _, start, stop in cells])
+    cell, at = cell[~settled[at]], at[~settled[at]]
+    key = _mixed(np.array([x[0] for x in cells], np.int64).view(np.uint64)[cell] ^ finer[at], 1)
+    new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (cell[1:] != cell[:-1]) | (np.diff(at) > 1)]) if len(at) else at
+    return at[new], at[np.append(new[1:], len(at)) - 1] + 1 if len(at) else at, key[new]
+
+
+def alike_passages(shingles: np.ndarray, others: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which shingles are among ``others``, and which passages of ``width`` shingles nearly all are.
 
     Two sets of one size have a Jaccard similarity of ``s`` if they share ``2 s / (1 + s)`` of their members.
     """
-    mine = shingle_codes(words)
-    if len(mine) < width:
-        return []
-    found = np.concatenate([[0], np.cumsum(np.isin(mine, shingle_codes(other)))])
-    starts = np.flatnonzero(found[width:] - found[:-width] >= width * 2 * similarity / (1 + similarity) - 1e-9)
+    shared = np.isin(shingles, others)
+    found = np.concatenate([[0], np.cumsum(shared)])
+    return shared, found[width:] - found[:-width] >= width * 2 * similarity / (1 + similarity) - 1e-9
+
+
+def spans_of(shared: np.ndarray, alike: np.ndarray, width: int) -> list[tuple[int, int]]:
+    """Word ranges that the passages marked in ``alike`` cover."""
+    starts = np.flatnonzero(alike)
     if not len(starts):
         return []
     cuts = np.flatnonzero(np.diff(starts) > width) + 1
@@ -124,17 +157,19 @@ def _cells(texts: DataFrame, width: int) -> DataFrame:
             for i, (node, text) in enumerate(zip(batch.column("node").to_pylist(), utf8(batch.column("text")))):
                 shingles = shingle_codes(word_codes(text))
                 if len(shingles) >= width:
-                    held += [np.maximum(shingles, 1), np.zeros(1, np.uint64)]
+                    held += [shingles, np.zeros(1, np.uint64)]
                     nodes.append(node)
                     size += len(shingles) + 1
                 if nodes and (size > 1_000_000 or i == last):
                     ends = np.cumsum([len(x) for x in held])[1::2]
-                    starts, keys = passage_cells(np.concatenate(held), width)
-                    owner = np.array(nodes)[np.searchsorted(ends, starts, "right")]
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(owner)], names=["cell", "node"])
+                    starts, stops, keys = passage_cells(np.concatenate(held), width)
+                    owner = np.searchsorted(ends, starts, "right")
+                    before = np.append(0, ends)[owner]
+                    columns = [keys.view(np.int64), np.array(nodes)[owner], (starts - before).astype(np.int32), (stops - before).astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["cell", "node", "start", "stop"])
                     held, nodes, size = [], [], 0
 
-    return texts.select("node", "text").mapInArrow(run, "cell bigint, node bigint")
+    return texts.select("node", "text").mapInArrow(run, "cell bigint, node bigint, start int, stop int")
 
 
 def _words(texts: DataFrame) -> DataFrame:
@@ -145,28 +180,55 @@ def _words(texts: DataFrame) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node bigint, words binary")
 
 
-def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFrame:
-    """Verified passages between texts: ``node``, ``keeper``, and the word range in ``node`` or, if ``kept``, in ``keeper``."""
-    width = least_words - SHINGLE + 1
-    cells = _cells(texts, width)
-    shared = cells.groupBy("cell").agg(F.min("node").alias("keeper"), F.max("node").alias("last")).where("keeper < last").drop("last")
-    pairs = saved(cells.join(shared, "cell").where("node > keeper").select("node", "keeper").distinct())
-    wanted = pairs.select("node").union(pairs.select("keeper")).distinct()
-    words = saved(_words(texts).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+def _compared(pairs: DataFrame, words: DataFrame, width: int, similarity: float, functions: range) -> DataFrame:
+    """Each pair compared word for word: its links, and in rows with a ``cell`` the passages that the keeper doesn't have."""
     both = pairs.join(words, "node").join(words.select(F.col("node").alias("keeper"), F.col("words").alias("kept_words")), "keeper")
+    schema = pa.schema([("node", pa.int64()), ("keeper", pa.int64()), ("kept", pa.bool_()), ("start", pa.int64()), ("end", pa.int64()), ("cell", pa.int64())])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for node, keeper, mine, theirs in zip(*(x.to_pylist() for x in batch.columns)):
-                mine, theirs = np.frombuffer(mine, np.uint16), np.frombuffer(theirs, np.uint16)
-                if found := shared_spans(mine, theirs, width, similarity):
-                    rows += [(node, keeper, False, *x) for x in found]
-                    rows += [(node, keeper, True, *x) for x in shared_spans(theirs, mine, width, similarity)]
-            if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["node", "keeper", "kept", "start", "end"])
+            for node, keeper, mine, theirs, cells in zip(*(x.to_pylist() for x in batch.columns)):
+                mine, theirs = (shingle_codes(np.frombuffer(x, np.uint16)) for x in (mine, theirs))
+                shared, alike = alike_passages(mine, theirs, width, similarity)
+                rows = [(node, keeper, False, *x, None) for x in spans_of(shared, alike, width)]
+                if rows:
+                    rows += [(node, keeper, True, *x, None) for x in spans_of(*alike_passages(theirs, mine, width, similarity), width)]
+                if cells:
+                    starts, stops, keys = finer_cells(mine, width, [(x["cell"], x["start"], x["stop"]) for x in cells], alike, functions)
+                    rows += [(node, None, None, *x) for x in zip(starts.tolist(), stops.tolist(), keys.view(np.int64).tolist())]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), schema.types)], schema=schema)
+
+    columns = both.select("node", "keeper", "words", "kept_words", "cells")
+    return columns.mapInArrow(verify, "node bigint, keeper bigint, kept boolean, start bigint, end bigint, cell bigint")
+
 
-    return both.select("node", "keeper", "words", "kept_words").mapInArrow(verify, "node bigint, keeper bigint, kept boolean, start bigint, end bigint")
+def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """Verified passages between texts: ``node``, ``keeper``, and the word range in ``node`` or, if ``kept``, in ``keeper``.
+
+    Passages that a cell's keeper doesn't have get a new keeper among themselves, until no cell holds two
+    texts.  From the second time on they must share more and more min-hashes, which equal passages always
+    do.  That splits cells of texts with only a short phrase in common, so few rounds are needed.
+    """
+    width = least_words - SHINGLE + 1
+    cells, words, links = _cells(texts, width), None, []
+    used = 2 + GROUPS * JOINED
+    while True:
+        cell = Window.partitionBy("cell")
+        held = cells.withColumns({"keeper": F.min("node").over(cell), "held": F.count("*").over(cell)}).where("node > keeper")
+        again = F.when(F.col("held") > 2, F.struct("cell", "start", "stop"))
+        pairs = held.groupBy("node", "keeper").agg(F.collect_list(again).alias("cells"))
+        if words is None:
+            pairs = saved(pairs)
+            wanted = pairs.select("node").union(pairs.select("keeper")).distinct()
+            words = saved(_words(texts).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+        functions = range(used, used + len(links))
+        used = functions.stop
+        compared = saved(_compared(pairs, words, width, similarity, functions))
+        links.append(compared.where("cell is null").drop("cell"))
+        cells = compared.where("cell is not null").select("cell", "node", "start", F.col("end").alias("stop"))
+        if cells.isEmpty():
+            return reduce(DataFrame.unionAll, links)
 
 
 def _members(texts: DataFrame) -> DataFrame:
@@ -184,8 +246,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     every document that holds such a passage, a row with ``doc_id``, ``start`` and ``end`` (words) and
     ``kept_in``, the id of a document that keeps the passage; it is the document's own id for the one
     that does.  Copies of a text refer to the copy with the smallest id, whose rows hold for all of
-    them.  Null, empty and short texts hold no passage.  A passage is missed if it shares no cell with
-    the keeper: hardly ever for exact repeats, and seldom near the similarity's limit.
+    them.  Null, empty and short texts hold no passage.  Exact repeats are always found.  An edited
+    passage is missed if it shares no cell with its like, which is seldom even near the similarity's limit.
     """
     texts = keyed_text(docs, doc_id, text).withColumn("node", F.xxhash64("text")).where("text is not null")
     members = _members(texts)

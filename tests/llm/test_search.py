@@ -10,7 +10,7 @@ from clickscope.llm.archives import decode_record, read_archives, read_record, s
 from clickscope.llm.decontamination import closest_end, find_benchmark_items, without_benchmark_items
 from clickscope.llm.extraction import extract_text, main_text
 from clickscope.llm.neighbours import nearest_neighbours, probe_order
-from clickscope.llm.passages import compact_windows, cut_words, repeated_passages, without_repeats
+from clickscope.llm.passages import compact_windows, cut_words, passage_cells, repeated_passages, shingle_codes, without_repeats, word_codes
 
 
 def text_of(draw, words):
@@ -45,6 +45,29 @@ def test_repeated_passages_are_found_and_cut_once(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeats_are_found_beside_texts_that_quote_a_part(spark):
+    draw = np.random.default_rng(14)
+    rows, whole = [], set()
+    for _ in range(6):
+        passage = text_of(draw, 60)
+        part = " ".join(passage.split()[10:50])
+        whole |= {len(rows), len(rows) + 1}
+        rows += [(len(rows) + i, f"{text_of(draw, 20)} {passage if i < 2 else part} {text_of(draw, 20)}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id for r in repeated_passages(docs).collect()} == whole
+
+
+def test_edited_passages_share_a_cell():
+    draw, apart = np.random.default_rng(15), 0
+    for _ in range(1000):
+        words = text_of(draw, 51).split()
+        edited = words.copy()
+        edited[draw.integers(51)] = "changed"
+        a, b = (set(passage_cells(shingle_codes(word_codes(" ".join(x).encode())), 47)[-1].tolist()) for x in (words, edited))
+        apart += not a & b
+    assert apart < 10
+
+
 def test_cut_words_keeps_the_rest():
     assert cut_words("a  b c\nd e", [(1, 3)]) == "a  d e" and cut_words("a b", [(0, 2)]) == "" and cut_words(" a ", []) == " a "
 
