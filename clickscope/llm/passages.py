@@ -141,12 +141,14 @@ def alike_passages(shingles: np.ndarray, others: np.ndarray, width: int, similar
 
 
 def spans_of(shared: np.ndarray, alike: np.ndarray, width: int) -> list[tuple[int, int]]:
-    """Word ranges that the passages marked in ``alike`` cover."""
-    starts = np.flatnonzero(alike)
+    """Word ranges of the passages marked in ``alike``, each from its first to its last shared shingle."""
+    starts, at = np.flatnonzero(alike), np.flatnonzero(shared)
     if not len(starts):
         return []
-    cuts = np.flatnonzero(np.diff(starts) > width) + 1
-    return [(int(x[0]), int(x[-1]) + width + SHINGLE - 1) for x in np.split(starts, cuts)]
+    first = at[np.searchsorted(at, starts)]
+    end = at[np.searchsorted(at, starts + width) - 1] + SHINGLE
+    new = np.flatnonzero(first[1:] > end[:-1]) + 1
+    return list(zip(first[np.append(0, new)].tolist(), end[np.append(new, len(end)) - 1].tolist()))
 
 
 def _cells(texts: DataFrame, width: int) -> DataFrame:
@@ -245,7 +247,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     similarity of at least ``similarity`` between their sets of five-word shingles.  Returns, for
     every document that holds such a passage, a row with ``doc_id``, ``start`` and ``end`` (words) and
     ``kept_in``, the id of a document that keeps the passage; it is the document's own id for the one
-    that does.  Copies of a text refer to the copy with the smallest id, whose rows hold for all of
+    that does.  A row's range begins and ends with words that both texts have, so that of a passage
+    whose edges were edited is a little shorter.  Copies of a text refer to the copy with the smallest id, whose rows hold for all of
     them.  Null, empty and short texts hold no passage.  Exact repeats are always found.  An edited
     passage is missed if it shares no cell with its like, which is seldom even near the similarity's limit.
     """

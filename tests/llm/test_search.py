@@ -68,6 +68,15 @@ def test_edited_passages_share_a_cell():
     assert apart < 10
 
 
+def test_only_the_shared_words_are_reported_and_cut(spark):
+    draw = np.random.default_rng(16)
+    shared, around = text_of(draw, 60), [text_of(draw, 30) for _ in range(4)]
+    docs = spark.createDataFrame([(i, f"{around[2 * i]} {shared} {around[2 * i + 1]}") for i in range(2)], "doc_id bigint, text string")
+    assert {(r.doc_id, r.start, r.end) for r in repeated_passages(docs).collect()} == {(0, 30, 90), (1, 30, 90)}
+    left = " ".join(r.text for r in without_repeats(docs).collect())
+    assert all(x in left for x in around) and left.count(shared) == 1
+
+
 def test_cut_words_keeps_the_rest():
     assert cut_words("a  b c\nd e", [(1, 3)]) == "a  d e" and cut_words("a b", [(0, 2)]) == "" and cut_words(" a ", []) == " a "
 
