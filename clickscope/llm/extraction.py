@@ -36,9 +36,11 @@ BLOCK = {
 CONTAINER = {"aside", "div", "dl", "fieldset", "footer", "form", "header", "menu", "nav", "ol", "section", "table", "ul"}
 #: An element of the first kind ends an open one of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that hold the page's text, whatever their class says.  An article in an article is a comment or teaser.
+PAGE = {"html", "body", "main", "article"}
 #: Never part of the main text.
 DROPPED = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "template", "object", "canvas", "audio", "video", "map"} | RAW
-#: Words of a class, id or role that mark such an element.
+#: Words of a class, id or role that mark such an element, unless it is or holds one of ``PAGE``.
 BOILERPLATE = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
     "cookies", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pager",
@@ -54,9 +56,7 @@ class Page:
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)  # hash, first block, block after the last
 
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in DROPPED:
-        return True
+def _has_boilerplate_word(attributes: str) -> bool:
     return bool(attributes) and any(not BOILERPLATE.isdisjoint(map(str.lower, _WORD.findall("".join(x)))) for x in _NAMES.findall(attributes))
 
 
@@ -67,28 +67,30 @@ def parse_page(html: str) -> Page:
     are candidates for the template, and of those only the ones that don't hold an article.
     """
     page = Page()
-    everything = page.blocks
     shape: list[str] = []  # tags and text, for the hashes
-    stack: list[tuple[str, int, int, bool, bool]] = []  # tag, first block, place in shape, article, boilerplate
+    stack: list[tuple[str, int, int, bool, tuple[int, ...]]] = []  # tag, first block, place in shape, article, marks
+    marks: list[bool] = []  # for each element marked as boilerplate, whether that holds
+    by_tag: list[bool] = []
     texts: list[str] = []
-    article = dropped = False
+    article, dropped = False, ()
+    found: list[tuple[str, bool, tuple[int, ...]]] = []
 
     def end_block() -> None:
         if texts:
             if value := " ".join(unescape("".join(texts)).split()):
-                everything.append((value, article, dropped))
+                found.append((value, article, dropped))
                 shape.append(value)
             texts.clear()
 
     def close(depth: int) -> None:
         nonlocal article, dropped
         while len(stack) > depth:
-            if stack[-1][0] in BLOCK or stack[-1][4] != (stack[-2][4] if len(stack) > 1 else False):
+            if stack[-1][0] in BLOCK or stack[-1][4] != (stack[-2][4] if len(stack) > 1 else ()):
                 end_block()
             tag, first, at, _, _ = stack.pop()
-            if tag in CONTAINER and len(everything) > first and not any(x[1] for x in everything[first:]):
-                page.subtrees.append((xxh64_intdigest("\0".join(shape[at:])) - (1 << 63), first, len(everything)))
-            article, dropped = (stack[-1][3], stack[-1][4]) if stack else (False, False)
+            if tag in CONTAINER and len(found) > first and not any(x[1] for x in found[first:]):
+                page.subtrees.append((xxh64_intdigest("\0".join(shape[at:])) - (1 << 63), first, len(found)))
+            article, dropped = (stack[-1][3], stack[-1][4]) if stack else (False, ())
 
     position = start = 0
     while (at := html.find("<", position)) >= 0:
@@ -126,19 +128,25 @@ def parse_page(html: str) -> Page:
                     close(i)
                 elif stack[i][0] in BLOCK:
                     break
-        marked = _is_boilerplate(tag, attributes) and not (article and tag == "header")  # an article's own header has its title
+        holds_page = tag in PAGE and not (tag == "article" and any(x[0] == "article" for x in stack))
+        if holds_page:
+            for i in dropped:
+                marks[i] = marks[i] and by_tag[i]
+        marked = not holds_page and (tag in DROPPED or _has_boilerplate_word(attributes)) and not (article and tag == "header")  # an article's own header has its title
         if not marked and tag not in BLOCK:
             continue
-        drop = dropped or marked
-        if drop != dropped:
+        if marked:
             end_block()
+            dropped = (*dropped, len(marks))
+            marks.append(True)
+            by_tag.append(tag in DROPPED)
         shape.append(f"<{tag}>")
         article = article or tag in ("article", "main")
-        dropped = drop
-        stack.append((tag, len(everything), len(shape), article, dropped))
+        stack.append((tag, len(found), len(shape), article, dropped))
     texts.append(html[start:])
     close(0)
     end_block()
+    page.blocks = [(text, inside, any(marks[i] for i in around)) for text, inside, around in found]
     return page
 
 

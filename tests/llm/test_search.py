@@ -162,6 +162,12 @@ def test_main_text_of_odd_markup():
     assert main_text("<div>around</div><article><header><h1>T</h1></header><p>x&nbsp; y</p><aside>no</aside></article>") == "T\nx y"
 
 
+def test_class_words_do_not_drop_the_page():
+    assert main_text("<html class='no-ads'><body class='single has-sidebar'><p>story</p><div class='sidebar'>no</div>") == "story"
+    assert main_text("<div class='has-sidebar'><div id='nav-open'><article class='post no-comments'><p>story</p></article></div></div>") == "story"
+    assert main_text("<main class='menu-closed'><p>story</p><article class='post'>more<article class='comment'>no</article></article></main>") == "story\nmore"
+
+
 def test_site_template_is_removed(spark):
     page = "<body><div>Welcome to<p>our site</p></div><p>Story {0}</p><p>Same line</p><div>Last seen {0}</div></body>"
     rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(6)] + [(7, "http://other.example/", page.format(7)), (8, None, None), (0, "http://h.example/0", page.format(0))]
