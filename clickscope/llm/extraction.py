@@ -53,7 +53,7 @@ class Page:
     """Text blocks in page order, and the subtrees that could be template."""
 
     blocks: list[tuple[str, bool, bool]] = field(default_factory=list)  # text, inside an article, boilerplate by its mark-up
-    subtrees: list[tuple[int, int, int]] = field(default_factory=list)  # hash, first block, block after the last
+    subtrees: list[tuple[int, int, int, int | None]] = field(default_factory=list)  # hash, first block, block after the last, hash of the article around it
 
 
 def _has_boilerplate_word(attributes: str) -> bool:
@@ -63,12 +63,12 @@ def _has_boilerplate_word(attributes: str) -> bool:
 def parse_page(html: str) -> Page:
     """Blocks and subtrees of a page.  Unclosed and crossed tags are tolerated.
 
-    What repeats within an article or main element is the author's own, so only containers outside
-    are candidates for the template, and of those only the ones that don't hold an article.
+    Candidates for the template are all containers that don't hold an article or main element.
     """
     page = Page()
     shape: list[str] = []  # tags and text, for the hashes
-    stack: list[tuple[str, int, int, bool, tuple[int, ...]]] = []  # tag, first block, place in shape, article, marks
+    stack: list[tuple[str, int, int, bool, tuple[int, ...], int]] = []  # tag, first block, place in shape, article, marks, articles begun before its content
+    articles = outermost = 0  # article and main elements so far, and the subtrees before the outermost open one
     marks: list[bool] = []  # for each element marked as boilerplate, whether that holds
     by_tag: list[bool] = []
     texts: list[str] = []
@@ -82,15 +82,21 @@ def parse_page(html: str) -> Page:
                 shape.append(value)
             texts.clear()
 
+    def content_hash(at: int) -> int:
+        return xxh64_intdigest("\0".join(shape[at:])) - (1 << 63)
+
     def close(depth: int) -> None:
         nonlocal article, dropped
         while len(stack) > depth:
             if stack[-1][0] in BLOCK or stack[-1][4] != (stack[-2][4] if len(stack) > 1 else ()):
                 end_block()
-            tag, first, at, _, _ = stack.pop()
-            if tag in CONTAINER and len(found) > first and not any(x[1] for x in found[first:]):
-                page.subtrees.append((xxh64_intdigest("\0".join(shape[at:])) - (1 << 63), first, len(found)))
+            tag, first, at, inside, _, before = stack.pop()
+            if tag in CONTAINER and len(found) > first and articles == before:
+                page.subtrees.append((content_hash(at), first, len(found), None))
             article, dropped = (stack[-1][3], stack[-1][4]) if stack else (False, ())
+            if inside and not article and len(page.subtrees) > outermost:
+                around = content_hash(at)
+                page.subtrees[outermost:] = [(*x[:3], around) for x in page.subtrees[outermost:]]
 
     position = start = 0
     while (at := html.find("<", position)) >= 0:
@@ -141,8 +147,11 @@ def parse_page(html: str) -> Page:
             marks.append(True)
             by_tag.append(tag in DROPPED)
         shape.append(f"<{tag}>")
-        article = article or tag in ("article", "main")
-        stack.append((tag, len(found), len(shape), article, dropped))
+        if tag in ("article", "main"):
+            articles += 1
+            if not article:
+                article, outermost = True, len(page.subtrees)
+        stack.append((tag, len(found), len(shape), article, dropped, articles))
     texts.append(html[start:])
     close(0)
     end_block()
@@ -156,7 +165,7 @@ def main_text(html: str, template: set[int] = frozenset()) -> str:
     Of what is left, marked boilerplate goes, and an article or main element with text stands for the page.
     """
     page = parse_page(html)
-    gone = {i for key, a, b in page.subtrees if key in template for i in range(a, b)}
+    gone = {i for key, a, b, _ in page.subtrees if key in template for i in range(a, b)}
     left = [(text, inside) for i, (text, inside, drop) in enumerate(page.blocks) if i not in gone and not drop]
     article = any(inside for _, inside in left)
     return "\n".join(text for text, inside in left if inside or not article)
@@ -166,6 +175,8 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     """Main text of every page: ``page_id``, ``url`` and ``text``.
 
     A subtree is template if at least ``shared_by`` pages of its host with different content hold it.
+    Within an article or main element, that element's content has to differ, so a story that is
+    printed on several pages stays.
     White space inside a block becomes one space, and blocks are joined by newlines.  Null, empty
     and malformed pages give what text they have, or an empty string.
     """
@@ -175,14 +186,15 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(i, key) for i, value in enumerate(batch.column("html").to_pylist()) for key in {x[0] for x in parse_page(value).subtrees}]
+            found = [(i, *x) for i, value in enumerate(batch.column("html").to_pylist()) for x in {(x[0], x[3]) for x in parse_page(value).subtrees}]
             if found:
-                at, keys = zip(*found)
+                at, keys, around = zip(*found)
                 same = batch.select(["host", "content"]).take(pa.array(at))
-                yield pa.RecordBatch.from_arrays([*same.columns, pa.array(keys, pa.int64())], names=["host", "content", "subtree"])
+                yield pa.RecordBatch.from_arrays([*same.columns, pa.array(keys, pa.int64()), pa.array(around, pa.int64())], names=["host", "content", "subtree", "around"])
 
-    held = rows.select("host", "content", "html").mapInArrow(subtrees, "host string, content bigint, subtree bigint").distinct()
-    template = held.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= shared_by)
+    held = rows.select("host", "content", "html").mapInArrow(subtrees, "host string, content bigint, subtree bigint, around bigint").distinct()
+    places = held.select("host", "subtree", F.coalesce("around", "content").alias("place")).distinct()
+    template = places.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= shared_by)
     gone = held.join(template, ["host", "subtree"]).groupBy("content").agg(F.collect_set("subtree").alias("template"))
     schema = T.StructType([rows.schema["page_id"], rows.schema["url"], T.StructField("text", T.StringType())])
 

@@ -135,6 +135,14 @@ def test_neighbours_against_brute_force(spark):
     assert found[found.query_id == 7].sort_values("rank").vec_id.tolist() == [100, 101, 102, 103, 104]
 
 
+def test_site_template_within_articles_is_removed(spark):
+    page = "<body><p>Page {0}</p><main><article><p>Story of the day number {1}</p><div>Join our<p>club</div><div>Part {1}</div></article></main></body>"
+    rows = [(i, f"http://h.example/{i}", page.format(i, i)) for i in range(6)] + [(i, f"http://again.example/{i}", page.format(i, 0)) for i in range(10, 16)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found[3] == "Story of the day number 3\nPart 3"
+    assert found[12] == "Story of the day number 0\nJoin our\nclub\nPart 0"
+
+
 def test_archives_round_trip(spark, scratch):
     same = "<p>" + "same " * 40
     rows = [(5, "http://a/5", same), (2, "http://a/2", same), (3, None, None), (4, "http://a/4", "é" * 30), (6, "http://a/6", "é" * 30), (7, "u\r\nX: y", "\r\n\r\nContent-Length: 9\r\n\r\n" * 9), (None, "n", "no id")]
