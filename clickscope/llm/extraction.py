@@ -21,6 +21,8 @@ from xxhash import xxh64_intdigest
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>?", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Words of running text; scripts without spaces count by character.
+_TEXT_WORD = re.compile(r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]|[^\s\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]+")
 
 #: Elements whose content is not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
@@ -162,13 +164,18 @@ def parse_page(html: str) -> Page:
 def main_text(html: str, template: set[int] = frozenset()) -> str:
     """The page's text, a line for each block, without the subtrees whose hashes are in ``template``.
 
-    Of what is left, marked boilerplate goes, and an article or main element with text stands for the page.
+    Of what is left, marked boilerplate goes.  Article and main elements stand for the page if they hold
+    most of the words that are left then; otherwise all of it stays.
     """
     page = parse_page(html)
     gone = {i for key, a, b, _ in page.subtrees if key in template for i in range(a, b)}
     left = [(text, inside) for i, (text, inside, drop) in enumerate(page.blocks) if i not in gone and not drop]
-    article = any(inside for _, inside in left)
-    return "\n".join(text for text, inside in left if inside or not article)
+    within = [text for text, inside in left if inside]
+    if 0 < len(within) < len(left):
+        words = [len(_TEXT_WORD.findall("\n".join(x))) for x in (within, [text for text, _ in left])]
+        if 2 * words[0] > words[1]:
+            return "\n".join(within)
+    return "\n".join(text for text, _ in left)
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", shared_by: int = 5) -> DataFrame:

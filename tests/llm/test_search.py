@@ -170,6 +170,12 @@ def test_main_text_of_odd_markup():
     assert main_text("<div>around</div><article><header><h1>T</h1></header><p>x&nbsp; y</p><aside>no</aside></article>") == "T\nx y"
 
 
+def test_teasers_do_not_stand_for_the_page():
+    story = "<div>A long story in a plain element</div><div>with a second part</div>"
+    assert main_text(f"{story}<article>Read this</article>") == "A long story in a plain element\nwith a second part\nRead this"
+    assert main_text("<div>around</div><article>A long story</article>") == "A long story"
+
+
 def test_class_words_do_not_drop_the_page():
     assert main_text("<html class='no-ads'><body class='single has-sidebar'><p>story</p><div class='sidebar'>no</div>") == "story"
     assert main_text("<div class='has-sidebar'><div id='nav-open'><article class='post no-comments'><p>story</p></article></div></div>") == "story"
