@@ -12,11 +12,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.llm.common import keyed_text, text_features, thinned, utf8
+from clickscope.llm.common import keyed_text, saved, text_features, thinned, utf8
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
@@ -35,6 +35,15 @@ def _grams(word: str) -> Iterator[str]:
             yield marked[i : i + n]
 
 
+def count_grams(counts: Iterable[tuple[str, str, int]]) -> Iterator[tuple[str, str, int]]:
+    """(language, n-gram, count) rows of (language, word, count) rows."""
+    found: Counter[tuple[str, str]] = Counter()
+    for language, word, n in counts:
+        for gram in _grams(word):
+            found[language, gram] += n
+    return ((*key, n) for key, n in found.items())
+
+
 class LanguageModel:
     """Per-language log frequencies of words and of character n-grams."""
 
@@ -44,8 +53,8 @@ class LanguageModel:
         self.unseen: dict[str, list[int]] = {}
 
     @classmethod
-    def fit(cls, counts: Iterable[tuple[str, str, int]], smoothing: float = 0.5) -> LanguageModel:
-        """From (language, word, count) rows."""
+    def fit(cls, counts: Iterable[tuple[str, str, int]], smoothing: float = 0.5, gram_rows: Iterable[tuple[str, str, int]] | None = None) -> LanguageModel:
+        """From (language, word, count) rows, and such rows of n-grams; without these, the words' own are counted."""
         counts = list(counts)
         languages = sorted({x[0] for x in counts})
         column = {x: i for i, x in enumerate(languages)}
@@ -60,11 +69,7 @@ class LanguageModel:
             return index, seen
 
         words, word_counts = table(counts)
-        per_gram: Counter[tuple[str, str]] = Counter()
-        for language, word, n in counts:
-            for gram in _grams(word):
-                per_gram[language, gram] += n
-        grams, gram_counts = table((language, gram, n) for (language, gram), n in per_gram.items())
+        grams, gram_counts = table(count_grams(counts) if gram_rows is None else gram_rows)
         sizes = np.array([len(x) for x in grams], int)
         gram_scores = np.zeros_like(gram_counts)
         for n in range(1, LONGEST_GRAM + 1):
@@ -115,7 +120,8 @@ def fit_language_model(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_i
     """Learn from ``docs``, rows without a language aside.
 
     At most about ``documents`` documents of each language are read, chosen by a hash of their
-    ids, and the ``words`` most frequent words are kept, so the model's size is bounded.
+    ids, and the ``words`` most frequent words of each language are kept, so the model's size is
+    bounded.  The n-grams are those of all words in the documents that are read.
     """
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"), docs[lang].cast("string").alias("lang"))
     rows = thinned(rows.where("lang is not null and text is not null"), "lang", "doc_id", documents)
@@ -128,8 +134,20 @@ def fit_language_model(docs: DataFrame, lang: str = "lang", doc_id: str = "doc_i
             found = [(language, word, n) for language, seen in per.items() for word, n in seen.items()]
             yield pa.RecordBatch.from_pylist([dict(zip(("lang", "word", "n"), x)) for x in found], schema=pa.schema([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())]))
 
-    counts = rows.select("lang", "text").mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    return LanguageModel.fit(tuple(x) for x in counts.orderBy(F.desc("n"), "word", "lang").limit(words).collect())
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(count_grams(zip(*(x.to_pylist() for x in batch.columns))))
+            if found:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found))), names=["lang", "gram", "n"])
+
+    def local(table: DataFrame) -> list[tuple[str, str, int]]:
+        return sorted(zip(*(x.to_pylist() for x in table.toArrow().columns)))
+
+    counts = saved(rows.select("lang", "text").mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    kept = counts.withColumn("place", place).where(F.col("place") <= words).drop("place")
+    per_gram = counts.mapInArrow(grams, "lang string, gram string, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return LanguageModel.fit(local(kept), gram_rows=local(per_gram))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
