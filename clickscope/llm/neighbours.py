@@ -176,6 +176,7 @@ def _top(cosine: np.ndarray, ids: np.ndarray, found: int) -> np.ndarray:
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, hashing: Hashing = Hashing(), vec_id: str = "vec_id", embedding: str = "embedding", shard_rows: int = 20_000) -> DataFrame:
     """The ``neighbours`` vectors with the largest cosine to each query, among those in the visited buckets.
 
+    A query whose buckets hold fewer is compared with all vectors, so it gets fewer rows only if there are no more.
     ``queries`` has the same columns as ``vectors``.  Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``, nearest first and ties to the smaller id; a query never finds its own id.  Rows
     without an id, and vectors that are null, zero or hold null or non-finite components, take no part.
@@ -191,14 +192,32 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     index = _hashed(distinct, hashing, shards, visits=False)
     parts = index.groupBy("size", "shard").agg(F.ceil(F.count("*") / (2 * shard_rows)).alias("parts"))
     index = index.join(parts, ["size", "shard"]).withColumn("part", F.pmod(F.xxhash64("vector"), F.col("parts"))).drop("parts")
-    sought = usable_vectors(queries, vec_id, embedding).withColumn("size", F.size("vector"))
-    sought = _hashed(sought, hashing, shards, visits=True).join(parts, ["size", "shard"])
+    wanted = usable_vectors(queries, vec_id, embedding).withColumn("size", F.size("vector"))
+    sought = _hashed(wanted, hashing, shards, visits=True).join(parts, ["size", "shard"])
     sought = sought.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts")
     keys = ["size", "shard", "part"]
     id_type = vectors.schema[vec_id].dataType
     schema = T.StructType([T.StructField("query_id", id_type), T.StructField("ids", T.ArrayType(id_type)), T.StructField("score", T.DoubleType())])
-    found = sought.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInArrow(lambda a, b: _best_in_shard(neighbours + 1, a, b), schema)
-    pairs = found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id")
-    pairs = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+
+    def best(sought: DataFrame, index: DataFrame) -> DataFrame:
+        found = sought.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInArrow(lambda a, b: _best_in_shard(neighbours + 1, a, b), schema)
+        return ranked(found.select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id"))
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return pairs.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+
+    near = saved(best(sought, index))
+    served = near.where(F.col("rank") == neighbours).select(F.col("query_id").alias("vec_id"))
+    short = saved(wanted.join(served, "vec_id", "left_anti"))
+    if not (count := short.count()):
+        return near
+    blocks = math.ceil(count / shard_rows)
+    parts = distinct.groupBy("size").agg(F.ceil(F.count("*") / shard_rows).alias("parts"))
+    everything = F.array(F.lit(0).cast("bigint"))  # one bucket that all vectors are in
+    index = distinct.join(parts, "size").withColumn("part", F.pmod(F.xxhash64("vector"), F.col("parts"))).drop("parts")
+    index = index.withColumns({"buckets": everything, "shard": F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))})
+    sought = short.join(parts, "size").withColumns({"buckets": everything, "shard": F.pmod(F.xxhash64("vec_id"), F.lit(blocks))})
+    sought = sought.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).drop("parts")
+    return ranked(near.drop("rank").unionByName(best(sought, index).drop("rank")))

@@ -143,6 +143,15 @@ def test_site_template_within_articles_is_removed(spark):
     assert found[12] == "Story of the day number 0\nJoin our\nclub\nPart 0"
 
 
+def test_all_candidates_of_a_small_table_are_found(spark):
+    points = np.random.default_rng(17).standard_normal((6, 64))
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points)], "vec_id bigint, embedding array<double>")
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    for rows in (20_000, 2):
+        found = nearest_neighbours(vectors, vectors, shard_rows=rows).orderBy("query_id", "rank").toPandas()
+        assert found.vec_id.tolist() == [int(j) for i in range(6) for j in np.argsort(-(unit @ unit[i])) if j != i]
+
+
 def test_archives_round_trip(spark, scratch):
     same = "<p>" + "same " * 40
     rows = [(5, "http://a/5", same), (2, "http://a/2", same), (3, None, None), (4, "http://a/4", "é" * 30), (6, "http://a/6", "é" * 30), (7, "u\r\nX: y", "\r\n\r\nContent-Length: 9\r\n\r\n" * 9), (None, "n", "no id")]
