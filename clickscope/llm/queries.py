@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.llm.alignment import align_tokens
 from clickscope.llm.archives import read_archives, write_archives
 from clickscope.llm.common import held_out
 from clickscope.llm.decontamination import find_benchmark_items
@@ -22,6 +23,8 @@ from clickscope.llm.neighbours import nearest_neighbours
 from clickscope.llm.packing import pack_documents
 from clickscope.llm.passages import repeated_passages
 from clickscope.llm.quality import fit_quality_model, score_quality
+from clickscope.llm.token_files import read_token_files, with_checksums, write_token_files
+from clickscope.llm.whitening import whiten_vectors
 from clickscope.plans.outputs import run_folder
 
 
@@ -93,3 +96,19 @@ def document_likelihoods(spark: SparkSession, dataset: str) -> DataFrame:
     docs = table(spark, dataset, "documents")
     scores = score_documents(docs, ~held_out("doc_id", 5, 1), tokenizer_file("piece_bpe_32k.model"))
     return scores.withColumn("held_out", held_out("doc_id", 5, 1))
+
+
+def stored_tokens(spark: SparkSession, dataset: str) -> DataFrame:
+    """All documents' token ids written to token files and read back: each one's place, length and checksum."""
+    folder = write_token_files(table(spark, dataset, "documents"), run_folder(spark, "tokens"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return with_checksums(read_token_files(spark, folder))
+
+
+def aligned_tokens(spark: SparkSession, dataset: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary line up in every document."""
+    return align_tokens(table(spark, dataset, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def whitened_vectors(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every embedding along the 32 leading principal components, scaled to variance 1."""
+    return whiten_vectors(table(spark, dataset, "embeddings"))
