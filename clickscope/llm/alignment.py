@@ -15,8 +15,9 @@ import hashlib
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,38 +29,61 @@ from pyspark.sql import types as T
 from clickscope.llm.common import keyed_text, saved
 
 #: Text bytes of a block of documents.
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 8_000_000
 #: Chunks that a process remembers from one block to the next.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 # A chunk begins at a space that ends a word and has another word after it.
 _CHUNK = re.compile(r"(?<=\S)(?= \s*\S)")
 
 
-def align(ends_a: list[int], ends_b: list[int]) -> list[tuple[slice, slice]]:
+def align(ends_a: Iterable[int], ends_b: Iterable[int]) -> list[tuple[slice, slice]]:
     """Groups of tokens between the ends that both sides share, as slices of both token lists.
 
     ``ends_a`` and ``ends_b`` are ascending; tokens after the last shared end are in no group.
     """
-    at_a = {end: i for i, end in enumerate(ends_a, 1)}
-    at_b = {end: i for i, end in enumerate(ends_b, 1)}
+    at_a, at_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
     groups, a, b = [], 0, 0
     for end in sorted(at_a.keys() & at_b.keys()):
-        groups.append((slice(a, at_a[end]), slice(b, at_b[end])))
-        a, b = at_a[end], at_b[end]
+        next_a, next_b = at_a[end], at_b[end]
+        groups.append((slice(a, next_a), slice(b, next_b)))
+        a, b = next_a, next_b
     return groups
 
 
-@dataclass
-class Chunk:
-    """What a stretch of text adds to its document; ``links`` counts the occurrences of each pair of ids."""
+class Group(NamedTuple):
+    """Tokens between two shared ends: ``links`` are its distinct pairs of ids, ``times`` how often each occurs."""
+
+    text: str
+    links: list[int]
+    times: list[int]
+    total: int
+
+
+class Chunk(NamedTuple):
+    """What a stretch of text adds to its document."""
 
     n_a: int
     n_b: int
-    n_groups: int
     n_links: int
-    groups: str
-    links: Counter
+    text: str
+    groups: list[Group]
+
+
+def linked_group(a: tuple[int, ...], b: tuple[int, ...]) -> Group:
+    """The group of these ids; a pair is ``a << 32 | b``.  Repeated ids are linked once, with their number."""
+    times_a, times_b = Counter(a), Counter(b)
+    links = [i << 32 | j for i in times_a for j in times_b]
+    times = [n * m for n in times_a.values() for m in times_b.values()]
+    return Group(f"{','.join(map(str, a))}|{','.join(map(str, b))}", links, times, len(a) * len(b))
+
+
+class _Groups(dict):
+    """Groups by their ids, made when first asked for."""
+
+    def __missing__(self, ids: tuple[tuple[int, ...], tuple[int, ...]]) -> Group:
+        self[ids] = found = linked_group(*ids)
+        return found
 
 
 class Aligner:
@@ -82,11 +106,12 @@ class Aligner:
         self.apart = not any(re.search("[^▁]▁", p) for p in pieces)  # no piece reaches into the next word
         self.chunks: dict[str, int] = {}
         self.known: list[Chunk | None] = []
+        self.groups = _Groups()
 
     def forget(self) -> None:
         """Start over if very many chunks are known; their numbers are void then."""
         if len(self.known) > REMEMBERED:
-            self.chunks, self.known = {}, []
+            self.chunks, self.known, self.groups = {}, [], _Groups()
 
     def numbers(self, texts: list[str]) -> list[list[int]]:
         """For each text, the numbers in ``known`` of the chunks of a space and the text."""
@@ -103,15 +128,9 @@ class Aligner:
         spelled_a, spelled_b = [self.bytes_a.get(i, b"") for i in a], [self.bytes_b[i] for i in b]
         if b"".join(spelled_a) != data or b"".join(spelled_b) != data:
             return None
-        groups = align(np.cumsum([*map(len, spelled_a)]).tolist(), np.cumsum([*map(len, spelled_b)]).tolist())
-        links: Counter = Counter()
-        for x, y in groups:
-            times_b = Counter(b[y])
-            for i, n in Counter(a[x]).items():  # ids that repeat in a long group are linked once, with their number
-                for j, m in times_b.items():
-                    links[i, j] += n * m
-        text = ";".join(f"{','.join(map(str, a[x]))}|{','.join(map(str, b[y]))}" for x, y in groups)
-        return Chunk(len(a), len(b), len(groups), links.total(), text, links)
+        a, b = tuple(a), tuple(b)
+        groups = [self.groups[a[x], b[y]] for x, y in align(accumulate(map(len, spelled_a)), accumulate(map(len, spelled_b)))]
+        return Chunk(len(a), len(b), sum([g.total for g in groups]), ";".join([g.text for g in groups]), groups)
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -144,8 +163,8 @@ class _Block:
                 rows.append((0, 0, 0, 0, ""))
                 numbers = []
             else:
-                digest = hashlib.sha256(";".join([x.groups for x in found]).encode()).hexdigest()
-                rows.append((sum([x.n_a for x in found]), sum([x.n_b for x in found]), sum([x.n_groups for x in found]), sum([x.n_links for x in found]), digest))
+                digest = hashlib.sha256(";".join([x.text for x in found]).encode()).hexdigest()
+                rows.append((sum([x.n_a for x in found]), sum([x.n_b for x in found]), sum([len(x.groups) for x in found]), sum([x.n_links for x in found]), digest))
             self.chunks.append(np.array(numbers, np.int32))
             self.size += len(text)
         return tuple(zip(*rows))
@@ -154,11 +173,11 @@ class _Block:
         """Each pair of ids with the places of the documents that link it, and how often each does."""
         used, at = np.unique(np.concatenate([np.zeros(0, np.int32), *self.chunks]), return_inverse=True)
         doc = np.repeat(np.arange(len(self.chunks)), list(map(len, self.chunks)))
-        pairs = [self.aligner.known[i].links for i in used.tolist()]
-        code = np.array([i << 32 | j for x in pairs for i, j in x], np.int64)
-        times = np.array([n for x in pairs for n in x.values()], np.int64)
+        groups = [self.aligner.known[i].groups for i in used.tolist()]
+        code = np.array([link for x in groups for g in x for link in g.links], np.int64)
+        times = np.array([n for x in groups for g in x for n in g.times], np.int64)
         distinct, code = np.unique(code, return_inverse=True)
-        each = np.array(list(map(len, pairs)), np.int64)
+        each = np.array([sum([len(g.links) for g in x]) for x in groups], np.int64)
         first, width = (np.cumsum(each) - each)[at], each[at]
         item = np.arange(width.sum()) + np.repeat(first - (np.cumsum(width) - width), width)
         held = code[item] * max(1, len(self.chunks)) + np.repeat(doc, width)
