@@ -4,9 +4,9 @@ Both tokenizers split one text.  Where tokens of both end at the same byte, the
 tokens between two such cuts form a group; every token of one side is linked with every token of the
 other side of its group.  How many documents link a pair of ids tells which ids stand for each other.
 
-Both vocabularies keep words apart, so a text is aligned chunk by chunk, and each process remembers
-the chunks that it has met.  Blocks of documents send each pair of ids once, with the documents that
-link it, to the corpus-wide counts; neither pairs nor texts are ever in one place.
+Both vocabularies keep words apart, so a block of documents aligns each distinct stretch of text
+once.  It sends each pair of ids once, with the documents that link it, to the corpus-wide counts;
+neither pairs nor texts are ever in one place.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, count
-from typing import NamedTuple
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -28,62 +28,50 @@ from pyspark.sql import types as T
 
 from clickscope.llm.common import keyed_text, saved
 
-#: Text bytes of a block of documents.
-BLOCK_BYTES = 8_000_000
-#: Chunks that a process remembers from one block to the next.
-REMEMBERED = 200_000
+#: Text characters of a block of documents.
+BLOCK_CHARACTERS = 16_000_000
 
 # A chunk begins at a space that ends a word and has another word after it.
 _CHUNK = re.compile(r"(?<=\S)(?= \s*\S)")
 
 
-def align(ends_a: Iterable[int], ends_b: Iterable[int]) -> list[tuple[slice, slice]]:
-    """Groups of tokens between the ends that both sides share, as slices of both token lists.
+def align(ends_a: Iterable[int], ends_b: Iterable[int]) -> tuple[list[int], list[int], list[int]]:
+    """The ends that both sides share, and how many tokens of each side lie before them.
 
-    ``ends_a`` and ``ends_b`` are ascending; tokens after the last shared end are in no group.
+    Between two neighbours in these lists lies one group of each side's tokens.
     """
     at_a, at_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
-    groups, a, b = [], 0, 0
-    for end in sorted(at_a.keys() & at_b.keys()):
-        next_a, next_b = at_a[end], at_b[end]
-        groups.append((slice(a, next_a), slice(b, next_b)))
-        a, b = next_a, next_b
-    return groups
+    shared = sorted(at_a.keys() & at_b.keys())
+    return shared, [at_a[x] for x in shared], [at_b[x] for x in shared]
 
 
-class Group(NamedTuple):
-    """Tokens between two shared ends: ``links`` are its distinct pairs of ids, ``times`` how often each occurs."""
+class Groups(dict):
+    """Numbers of groups, by both sides' packed ids; a new group's text and links are worked out once."""
 
-    text: str
-    links: list[int]
-    times: list[int]
-    total: int
+    def __init__(self) -> None:
+        self.texts: list[str] = []
+        self.links: list[list[int]] = []  # distinct pairs of ids, as a << 32 | b
+        self.times: list[list[int]] = []  # how often each occurs
+        self.totals: list[int] = []
 
+    def __missing__(self, packed: tuple[bytes, bytes]) -> int:
+        a, b = (np.frombuffer(x, np.int32).tolist() for x in packed)
+        times_a, times_b = Counter(a), Counter(b)
+        self.texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
+        self.links.append([i << 32 | j for i in times_a for j in times_b])
+        self.times.append([n * m for n in times_a.values() for m in times_b.values()])
+        self.totals.append(len(a) * len(b))
+        self[packed] = number = len(self.texts) - 1
+        return number
 
-class Chunk(NamedTuple):
-    """What a stretch of text adds to its document."""
 
-    n_a: int
-    n_b: int
-    n_links: int
-    text: str
-    groups: list[Group]
+def _within(first: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """The positions of all ranges that begin at ``first`` and have ``width`` places, one after the other."""
+    return np.arange(width.sum()) + np.repeat(first - (np.cumsum(width) - width), width)
 
 
-def linked_group(a: tuple[int, ...], b: tuple[int, ...]) -> Group:
-    """The group of these ids; a pair is ``a << 32 | b``.  Repeated ids are linked once, with their number."""
-    times_a, times_b = Counter(a), Counter(b)
-    links = [i << 32 | j for i in times_a for j in times_b]
-    times = [n * m for n in times_a.values() for m in times_b.values()]
-    return Group(f"{','.join(map(str, a))}|{','.join(map(str, b))}", links, times, len(a) * len(b))
-
-
-class _Groups(dict):
-    """Groups by their ids, made when first asked for."""
-
-    def __missing__(self, ids: tuple[tuple[int, ...], tuple[int, ...]]) -> Group:
-        self[ids] = found = linked_group(*ids)
-        return found
+def _sizes(lists: Iterable) -> np.ndarray:
+    return np.array(list(map(len, lists)), np.int64)
 
 
 class Aligner:
@@ -100,44 +88,70 @@ class Aligner:
         alphabet = sorted(ByteLevel.alphabet())  # a byte's own character if it is visible; the others follow from U+0100 on
         hidden = iter(sorted(set(range(256)) - set(map(ord, alphabet))))
         as_byte = {x: ord(x) if ord(x) < 256 else next(hidden) for x in alphabet}
-        self.bytes_a = {i: bytes(as_byte[x] for x in token) for token, i in self.a.get_vocab(with_added_tokens=False).items() if as_byte.keys() >= set(token)}
+        self.bytes_a = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab(with_added_tokens=False).items():
+            self.bytes_a[i] = bytes(as_byte.get(x, 0) for x in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = _sizes(self.bytes_a), _sizes(self.bytes_b)
         self.apart = not any(re.search("[^▁]▁", p) for p in pieces)  # no piece reaches into the next word
-        self.chunks: dict[str, int] = {}
-        self.known: list[Chunk | None] = []
-        self.groups = _Groups()
-
-    def forget(self) -> None:
-        """Start over if very many chunks are known; their numbers are void then."""
-        if len(self.known) > REMEMBERED:
-            self.chunks, self.known, self.groups = {}, [], _Groups()
-
-    def numbers(self, texts: list[str]) -> list[list[int]]:
-        """For each text, the numbers in ``known`` of the chunks of a space and the text."""
-        split = [_CHUNK.split(" " + x) if self.apart else [" " + x] for x in texts]
-        new = list({c: None for chunks in split for c in chunks if c not in self.chunks})
-        encoded = zip(new, self.a.encode_batch_fast(new, add_special_tokens=False), self.b.encode([c[1:] for c in new], num_threads=1))
-        for chunk, a, b in encoded:
-            self.chunks[chunk] = len(self.known)
-            self.known.append(self._aligned(chunk.encode(), a.ids, b))
-        return [list(map(self.chunks.__getitem__, chunks)) for chunks in split]
-
-    def _aligned(self, data: bytes, a: list[int], b: list[int]) -> Chunk | None:
-        """The chunk's groups, or None if either side's tokens don't spell it."""
-        spelled_a, spelled_b = [self.bytes_a.get(i, b"") for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(spelled_a) != data or b"".join(spelled_b) != data:
-            return None
-        a, b = tuple(a), tuple(b)
-        groups = [self.groups[a[x], b[y]] for x, y in align(accumulate(map(len, spelled_a)), accumulate(map(len, spelled_b)))]
-        return Chunk(len(a), len(b), sum([g.total for g in groups]), ";".join([g.text for g in groups]), groups)
+
+    def split(self, text: str) -> list[str]:
+        """Chunks of a space and the text, which both sides encode independently of each other."""
+        return _CHUNK.split(" " + text) if self.apart else [" " + text]
+
+    def _encoded(self, chunks: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each side's ids, and the number of the chunk that each belongs to."""
+        ids, sizes = (array("i"), array("i")), ([], [])
+        for start in range(0, len(chunks), 20_000):
+            part = chunks[start : start + 20_000]
+            found_a = [x.ids for x in self.a.encode_batch_fast(part, add_special_tokens=False)]
+            for side, found in enumerate((found_a, self.b.encode([x[1:] for x in part], num_threads=1))):
+                ids[side].extend(chain.from_iterable(found))
+                sizes[side].extend(map(len, found))
+        for side in (0, 1):
+            yield np.array(ids[side], np.int32), np.repeat(np.arange(len(chunks)), sizes[side])
+
+    def align(self, chunks: list[str], groups: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers of all chunks' groups in order, and per chunk: where they begin, and tokens of A, of B and groups.
+
+        A chunk that either side's tokens don't spell has no groups.
+        """
+        data = [x.encode() for x in chunks]
+        size, fits = _sizes(data), np.ones(len(chunks), bool)
+        (a, in_a), (b, in_b) = self._encoded(chunks)
+        for ids, owner, sizes in ((a, in_a, self.sizes_a), (b, in_b, self.sizes_b)):
+            fits &= np.bincount(owner, sizes[ids], len(chunks)) == size
+        whole, place = b"".join([x for x, fit in zip(data, fits) if fit]), np.repeat(np.flatnonzero(fits), size[fits])
+        for ids, spelling in ((a[fits[in_a]], self.bytes_a), (b[fits[in_b]], self.bytes_b)):
+            spelled = b"".join(map(spelling.__getitem__, ids.tolist()))
+            if spelled != whole:
+                wrong = np.frombuffer(spelled, np.uint8) != np.frombuffer(whole, np.uint8)
+                fits = fits & ~np.isin(np.arange(len(chunks)), place[wrong])
+                break
+        if not fits.all():
+            return self._without(chunks, fits, groups)
+        shared, cuts_a, cuts_b = align(np.cumsum(self.sizes_a[a]).tolist(), np.cumsum(self.sizes_b[b]).tolist())
+        packed_a, packed_b = a.tobytes(), b.tobytes()
+        cuts_a, cuts_b = [0, *(4 * x for x in cuts_a)], [0, *(4 * x for x in cuts_b)]
+        numbers = [groups[packed_a[i:j], packed_b[k:m]] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        last = np.searchsorted(shared, np.cumsum(size), "right")
+        counts = [np.bincount(in_a, minlength=len(chunks)), np.bincount(in_b, minlength=len(chunks)), np.diff(last, prepend=0)]
+        return np.array(numbers, np.int64), last - counts[2], np.stack(counts, axis=1)
+
+    def _without(self, chunks: list[str], fits: np.ndarray, groups: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``align`` for the chunks that fit; the others get zeros."""
+        numbers, first, counts = self.align([x for x, fit in zip(chunks, fits) if fit], groups)
+        all_first, all_counts = np.zeros(len(chunks), np.int64), np.zeros((len(chunks), 3), np.int64)
+        all_first[fits], all_counts[fits] = first, counts
+        return numbers, all_first, all_counts
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
 def _aligner(path_a: str, path_b: str) -> Aligner:
-    """This process's aligner; later tasks reuse the chunks that it knows."""
+    """This process's aligner; later tasks use it again."""
     if (path_a, path_b) not in _aligners:
         _aligners[path_a, path_b] = Aligner(path_a, path_b)
     return _aligners[path_a, path_b]
@@ -146,50 +160,47 @@ def _aligner(path_a: str, path_b: str) -> Aligner:
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-class _Block:
-    """Documents of one block: their own columns at once, and their links by pair of ids."""
-
-    def __init__(self, aligner: Aligner, number: int) -> None:
-        aligner.forget()
-        self.aligner, self.number, self.size = aligner, number, 0
-        self.chunks: list[np.ndarray] = []
-
-    def add(self, texts: list[str]) -> tuple[list, ...]:
-        """The texts' counts and group digests."""
-        rows, known = [], self.aligner.known
-        for text, numbers in zip(texts, self.aligner.numbers(texts)):
-            found = [known[i] for i in numbers]
-            if not text or None in found:
-                rows.append((0, 0, 0, 0, ""))
-                numbers = []
-            else:
-                digest = hashlib.sha256(";".join([x.text for x in found]).encode()).hexdigest()
-                rows.append((sum([x.n_a for x in found]), sum([x.n_b for x in found]), sum([len(x.groups) for x in found]), sum([x.n_links for x in found]), digest))
-            self.chunks.append(np.array(numbers, np.int32))
-            self.size += len(text)
-        return tuple(zip(*rows))
-
-    def links(self) -> tuple[np.ndarray, np.ndarray, list[bytes], list[bytes]]:
-        """Each pair of ids with the places of the documents that link it, and how often each does."""
-        used, at = np.unique(np.concatenate([np.zeros(0, np.int32), *self.chunks]), return_inverse=True)
-        doc = np.repeat(np.arange(len(self.chunks)), list(map(len, self.chunks)))
-        groups = [self.aligner.known[i].groups for i in used.tolist()]
-        code = np.array([link for x in groups for g in x for link in g.links], np.int64)
-        times = np.array([n for x in groups for g in x for n in g.times], np.int64)
-        distinct, code = np.unique(code, return_inverse=True)
-        each = np.array([sum([len(g.links) for g in x]) for x in groups], np.int64)
-        first, width = (np.cumsum(each) - each)[at], each[at]
-        item = np.arange(width.sum()) + np.repeat(first - (np.cumsum(width) - width), width)
-        held = code[item] * max(1, len(self.chunks)) + np.repeat(doc, width)
-        order = np.argsort(held, kind="stable")
-        starts = np.flatnonzero(np.diff(held[order], prepend=-1))
-        times = np.add.reduceat(times[item][order], starts) if len(starts) else times[:0]
-        code, doc = np.divmod(held[order][starts], max(1, len(self.chunks)))
-        cuts = np.searchsorted(code, np.arange(1, len(distinct)))
-        docs, times = np.split(doc.astype(np.int32), cuts), np.split(times, cuts)
-        if not len(distinct):
-            docs, times = [], []
-        return distinct >> 32, distinct & 0xFFFFFFFF, [x.tobytes() for x in docs], [x.tobytes() for x in times]
+def align_block(aligner: Aligner, texts: list[str]) -> tuple[dict[str, object], dict[str, object]]:
+    """The documents' own columns, and a row for each pair of ids with the places of the documents that link it."""
+    number: dict[str, int] = {}
+    chunks, size = array("i"), []
+    for text in texts:
+        split = aligner.split(text) if text else []
+        chunks.extend([number.setdefault(x, len(number)) for x in split])
+        size.append(len(split))
+    groups = Groups()
+    numbers, first, counts = aligner.align(list(number), groups)
+    chunk, doc = np.array(chunks, np.int64), np.repeat(np.arange(len(texts)), size)
+    broken = np.bincount(doc, counts[chunk, 2] == 0, len(texts)) > 0
+    chunk, doc = chunk[~broken[doc]], doc[~broken[doc]]
+    totals = np.array(groups.totals, np.int64)
+    running = np.append(0, np.cumsum(totals[numbers]))
+    links = running[first + counts[:, 2]] - running[first]
+    spelled = [";".join(map(groups.texts.__getitem__, x)) for x in np.split(numbers, (first + counts[:, 2])[counts[:, 2] > 0][:-1])] if len(numbers) else []
+    text_at = np.cumsum(counts[:, 2] > 0) - 1
+    cuts = np.searchsorted(doc, np.arange(len(texts) + 1)).tolist()
+    named = text_at[chunk].tolist()
+    digests = [hashlib.sha256(";".join(map(spelled.__getitem__, named[i:j])).encode()).hexdigest() if j > i else "" for i, j in zip(cuts, cuts[1:])]
+    docs = {"place": np.arange(len(texts)), "groups_sha256": digests}
+    docs |= {name: np.bincount(doc, x[chunk], len(texts)).astype(np.int64) for name, x in zip(_COUNTS, [*counts.T, links])}
+    # Groups of each document, then pairs of ids of each document: (pair, document) in ascending order.
+    group = numbers[_within(first[chunk], counts[chunk, 2])]
+    held, times = np.unique(np.repeat(doc, counts[chunk, 2]) * max(1, len(totals)) + group, return_counts=True)
+    doc, group = np.divmod(held, max(1, len(totals)))
+    width = _sizes(groups.links)
+    item = _within((np.cumsum(width) - width)[group], width[group])
+    pairs, code = np.unique(np.array(list(chain.from_iterable(groups.links)), np.int64), return_inverse=True)
+    times = np.repeat(times, width[group]) * np.array(list(chain.from_iterable(groups.times)), np.int64)[item]
+    held = code[item] * len(texts) + np.repeat(doc, width[group])
+    order = np.argsort(held)
+    starts = np.flatnonzero(np.diff(held[order], prepend=-1))
+    times = np.add.reduceat(times[order], starts) if len(starts) else times
+    code, doc = np.divmod(held[order][starts], len(texts))
+    present, begin = np.unique(code, return_index=True)
+    ends = np.append(begin, len(code)).tolist()
+    at, often = doc.astype(np.int32).tobytes(), times.tobytes()
+    spans = list(zip(ends, ends[1:]))
+    return docs, {"a": pairs[present] >> 32, "b": pairs[present] & 0xFFFFFFFF, "at": [at[4 * i : 4 * j] for i, j in spans], "times": [often[8 * i : 8 * j] for i, j in spans]}
 
 
 def _linked(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -200,32 +211,35 @@ def _linked(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 4, pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, number, id_type = _aligner(path_a, path_b), TaskContext.get().partitionId() << 32, None
-        block = _Block(aligner, number)
+        aligner, number = _aligner(path_a, path_b), TaskContext.get().partitionId() << 32
+        ids: list[pa.Array] = []
+        texts: list[str] = []
+        size = 0
 
-        def rows(n: int, **given: object) -> pa.RecordBatch:
+        def rows(n: int, id_type: pa.DataType, **given: object) -> pa.RecordBatch:
             made = [pa.array(given[x], k) if x in given else pa.nulls(n, k) for x, k in zip(schema.names, [id_type, *kinds])]
             return pa.RecordBatch.from_arrays(made, names=schema.names)
 
-        def linked() -> Iterator[pa.RecordBatch]:
-            a, b, at, times = block.links()
-            for i in range(0, len(a), 50_000):
-                part = slice(i, i + 50_000)
-                yield rows(len(a[part]), block=np.full(len(a[part]), block.number), a=a[part], b=b[part], at=at[part], times=times[part])
+        def aligned() -> Iterator[pa.RecordBatch]:
+            own, linked = align_block(aligner, texts)
+            keys = pa.concat_arrays(ids)
+            yield rows(len(texts), keys.type, doc_id=keys, block=np.full(len(texts), number), **own)
+            for i in range(0, len(linked["a"]), 50_000):
+                part = {k: x[i : i + 50_000] for k, x in linked.items()}
+                yield rows(len(part["a"]), keys.type, block=np.full(len(part["a"]), number), **part)
 
         for batch in batches:
-            id_type = batch.schema.field("doc_id").type
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                first, n = len(block.chunks), part.num_rows
-                *counts, digests = block.add([x or "" for x in part.column("text").to_pylist()])
-                yield rows(n, doc_id=part.column("doc_id"), block=np.full(n, block.number), place=np.arange(first, first + n), groups_sha256=digests, **dict(zip(_COUNTS, counts)))
-                if block.size > BLOCK_BYTES:
-                    yield from linked()
-                    number += 1
-                    block = _Block(aligner, number)
-        if block.chunks:
-            yield from linked()
+            for i, value in enumerate(batch.column("text")):
+                text = value.as_py() or ""
+                ids.append(batch.column("doc_id").slice(i, 1))
+                texts.append(text)
+                size += len(text)
+                if size > BLOCK_CHARACTERS:
+                    yield from aligned()
+                    number, size = number + 1, 0
+                    ids, texts = [], []
+        if texts:
+            yield from aligned()
 
     return docs.mapInArrow(run, schema)
 

@@ -67,8 +67,8 @@ def test_token_files_of_nothing(spark, docs, scratch):
 
 
 def test_shared_ends_cut_groups():
-    assert align([2, 3, 6], [1, 3, 4, 6]) == [(slice(0, 2), slice(0, 2)), (slice(2, 3), slice(2, 4))]
-    assert align([], []) == [] and align([4], [4]) == [(slice(0, 1), slice(0, 1))]
+    assert align([2, 3, 6], [1, 3, 4, 6]) == ([3, 6], [2, 3], [2, 4])
+    assert align([], []) == ([], [], []) and align([4], [4]) == ([4], [1], [1])
 
 
 def plain_alignment(texts):
