@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickscope.plans import approx, commerce, experiments, exports, funnels, journeys, loading, models, pages, relational, traffic
-from clickscope.plans.outputs import job_folder, latest_version, publish
+from clickscope.plans import approx, commerce, drivers, experiments, exports, funnels, journeys, landing_test, loading, mart, models, pages, reconciliation, relational, traffic, visitors
+from clickscope.plans.outputs import job_folder, latest_version, publish, write_table
 from clickscope.sources.tables import Clickstream
 from clickscope.streaming import jobs as live
 
@@ -244,6 +244,43 @@ def refund_latency_by_product(spark: SparkSession, path: str) -> DataFrame:
     return commerce.refund_latency_by_product(t.order_items, t.refunds)
 
 
+# visitors and the feed as a whole
+
+def visitor_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return visitors.visitor_cohort_retention(t.sessions, t.orders)
+
+
+def acquisition_channel_value(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return visitors.acquisition_channel_value(t.sessions, t.orders, t.refunds)
+
+
+def time_to_first_order(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return visitors.time_to_first_order(t.sessions, t.orders)
+
+
+def landing_test_revenue(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return landing_test.landing_test_revenue(t.sessions, t.pageviews, t.orders)
+
+
+def landing_test_monitor(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return landing_test.landing_test_monitor(t.sessions, t.pageviews, t.orders)
+
+
+def conversion_change_drivers(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return drivers.conversion_change_drivers(t.sessions, t.orders)
+
+
+def refund_reserve(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return drivers.refund_reserve(t.order_items, t.refunds)
+
+
 # written tables
 
 def written_table(spark: SparkSession, path: str, job: str, name: str = "") -> DataFrame:
@@ -251,7 +288,8 @@ def written_table(spark: SparkSession, path: str, job: str, name: str = "") -> D
 
     ``job`` is ``session_order_facts``, ``session_page_facts`` or ``monthly_board_report``; or it is
     ``orphan_orders_audit`` with the name ``orders``, or ``load_clickstream`` with a name such as
-    ``clean/web_orders``.
+    ``clean/web_orders``.  ``clean_session_mart`` is the cleaned session table, ``abandoned_checkouts``
+    the mailing list, and ``feed_reconciliation`` the failing records.
     """
     found = latest_version(spark, job_folder(spark, job, path))
     if found is None:
@@ -259,6 +297,24 @@ def written_table(spark: SparkSession, path: str, job: str, name: str = "") -> D
     return spark.read.parquet(f"{found}/{name}".rstrip("/"))
 
 
+def feed_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    return publish(spark, job_folder(spark, "feed_reconciliation", path), lambda out: reconciliation.feed_reconciliation(t.sessions, t.pageviews, t.orders, t.order_items, t.refunds, out))
+
+
+def abandoned_checkouts(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    found = visitors.abandoned_checkouts(t.sessions, t.pageviews, t.orders)
+    return publish(spark, job_folder(spark, "abandoned_checkouts", path), lambda out: write_table(found, out))
+
+
+def clean_session_mart(spark: SparkSession, path: str) -> DataFrame:
+    t = _t(spark, path)
+    clean = mart.clean_sessions(t.sessions, t.pageviews, t.orders)
+    publish(spark, job_folder(spark, "clean_session_mart", path), lambda out: write_table(clean, out))
+    return mart.channel_landing_results(written_table(spark, path, "clean_session_mart"))
+
+
 def orphan_orders_audit(spark: SparkSession, path: str) -> DataFrame:
     t = _t(spark, path)
     return publish(spark, job_folder(spark, "orphan_orders_audit", path), lambda out: exports.orphan_orders_audit_table(t.sessions, t.orders, out))
@@ -328,6 +384,10 @@ def streaming_funnel_progress(spark: SparkSession, path: str) -> DataFrame:
     return live.streaming_funnel_progress(spark, path, _stream_run(spark, "streaming_funnel_progress", path))
 
 
+def streaming_landing_conversion(spark: SparkSession, path: str) -> DataFrame:
+    return live.streaming_landing_conversion(spark, path, _stream_run(spark, "streaming_landing_conversion", path))
+
+
 def streaming_watermarked_hourly_views(spark: SparkSession, path: str) -> DataFrame:
     return live.streaming_watermarked_hourly_views(spark, path, _stream_run(spark, "streaming_watermarked_hourly_views", path))
 

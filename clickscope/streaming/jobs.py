@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickscope.functions.cleaning import CLEAN_PAGE_SQL, clean_page
 from clickscope.operators.facts import OID, PVID, SID, URL
 from clickscope.sources.tables import ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, table_path
 from clickscope.streaming.sinks import KeyedChangelogSink, current_rows
@@ -293,3 +294,55 @@ def streaming_watermarked_hourly_views(
     stream = stream_table(spark, root, PAGEVIEWS, max_files_per_trigger)
     _run(watermarked_hourly_views_stream(stream, lateness), "update", run)
     return current_rows(spark, run.output, HOURLY_VIEWS_SCHEMA, ["hour_start", URL])
+
+SESSION_OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("website_session_id", T.LongType()),
+        T.StructField("landing_date", T.DateType()),
+        T.StructField("landing_page", T.StringType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("revenue_usd", T.DecimalType(38, 2)),
+    ]
+)
+
+
+def session_outcome_stream(pageviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per session: where and when it landed, its orders and their revenue, from a view stream and an order stream.
+
+    Both streams feed one aggregation by session, so neither waits for the other: an order may come
+    before its session's views, and a view with a lower id that comes late moves the landing page.
+    A repeated view changes nothing; repeated orders are left out by their remembered ids.
+    """
+    view = F.struct(PVID, F.to_date("created_at").alias("day"), clean_page().alias("page"))
+    views = pageviews.select(SID, view.alias("view"), F.lit(None).cast("decimal(10,2)").alias("price_usd"))
+    placed = orders.dropDuplicates([OID]).select(SID, F.lit(None).cast(views.schema["view"].dataType).alias("view"), "price_usd")
+    return (
+        views.unionByName(placed)
+        .groupBy(SID)
+        .agg(F.min("view").alias("landing"), F.count("price_usd").alias("orders"), F.coalesce(F.sum("price_usd"), F.lit(0)).cast("decimal(38,2)").alias("revenue_usd"))
+        .select(SID, F.col("landing.day").alias("landing_date"), F.col("landing.page").alias("landing_page"), "orders", "revenue_usd")
+    )
+
+
+def landing_conversion(outcomes: DataFrame) -> DataFrame:
+    """Sessions, orders and revenue per landing day and page; sessions without views are left out."""
+    return outcomes.where("landing_date is not null").groupBy("landing_date", "landing_page").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("orders").cast("bigint").alias("orders"), F.sum("revenue_usd").cast("decimal(38,2)").alias("revenue_usd")
+    )
+
+
+def streaming_landing_conversion(spark: SparkSession, root: str, run: StreamRun, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Read what is new of both streams, update the sessions that it concerns, and report on all of them."""
+    streams = (stream_table(spark, root, name, max_files_per_trigger) for name in (PAGEVIEWS, ORDERS))
+    _run(session_outcome_stream(*streams), "update", run)
+    return landing_conversion(current_rows(spark, run.output, SESSION_OUTCOME_SCHEMA, [SID]))
+
+
+STREAMING_LANDING_CONVERSION_SQL = f"""
+WITH v AS (SELECT website_session_id, arg_min(created_at, website_pageview_id)::DATE AS landing_date, arg_min({CLEAN_PAGE_SQL}, website_pageview_id) AS landing_page
+           FROM website_pageviews GROUP BY 1),
+o AS (SELECT DISTINCT order_id, website_session_id, price_usd FROM web_orders)
+SELECT landing_date, landing_page, COUNT(DISTINCT website_session_id) AS sessions, COUNT(order_id) AS orders,
+       CAST(COALESCE(SUM(price_usd), 0) AS DECIMAL(38,2)) AS revenue_usd
+FROM v LEFT JOIN o USING (website_session_id) GROUP BY 1, 2
+"""
