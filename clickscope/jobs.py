@@ -500,7 +500,7 @@ def filter_null(spark: SparkSession, path: str) -> DataFrame:
 
 
 def case_when(spark: SparkSession, path: str) -> DataFrame:
-    return relational.case_when(_t(spark, path).pageviews)
+    return relational.case_when(_t(spark, path).orders)
 
 
 def derived_table(spark: SparkSession, path: str) -> DataFrame:

@@ -3,9 +3,9 @@
 * ``daily_metrics_export`` writes one folder per calendar date.  Each write
   uses dynamic partition overwrite, so a date's folder is replaced as a whole
   when the write job commits and never shows half-written files.  Dates are
-  written in chunks, each its own job; a rerun after a stop lists the dates
-  already on disk and writes only the missing ones, so reruns leave equal
-  contents.
+  written in chunks, each its own job; a rerun compares the metrics with those
+  on disk and writes only dates that are missing or have changed, so reruns
+  leave equal contents.
 * The per-session fact tables, the board report and the orphan-order list are
   plain overwrites of their own folder.
 """
@@ -75,28 +75,21 @@ FROM d FULL JOIN r ON d.day = r.day
 """
 
 
-def written_days(spark, path: str) -> set:
-    """Dates whose folder is already committed under ``path`` (empty when nothing is there yet)."""
-    existing = read_if_present(spark, path, DAILY_SCHEMA)
-    if existing is None:
-        return set()
-    return {r["day"] for r in existing.select("day").distinct().collect()}
-
-
 def daily_metrics_export(
     sessions: DataFrame, orders: DataFrame, refunds: DataFrame, path: str, days_per_job: int = 366
 ) -> DataFrame:
-    """Write ``daily_metrics`` to ``path/day=YYYY-MM-DD/`` folders, only for dates not yet written.
+    """Write ``daily_metrics`` to ``path/day=YYYY-MM-DD/`` folders, only for dates that are new or have changed.
 
-    The metrics are computed once and checkpointed to the cluster's checkpoint
-    folder, then written ``days_per_job`` dates per job.  Returns the exported
-    table read back from ``path``.
+    A date changes when rows for it arrive after its export: a late session, or an order or refund
+    that counts for it.  The metrics are computed once and checkpointed to the cluster's checkpoint
+    folder, then written ``days_per_job`` dates per job.  Returns the exported table read back from ``path``.
     """
     spark = sessions.sparkSession
     ensure_checkpoint_dir(spark)
-    done = written_days(spark, path)
-    metrics = daily_metrics(sessions, orders, refunds)
-    todo = metrics.where(~F.col("day").isin(list(done))) if done else metrics
+    todo = daily_metrics(sessions, orders, refunds)
+    written = read_if_present(spark, path, DAILY_SCHEMA)
+    if written is not None:
+        todo = todo.join(written, DAILY_COLUMNS, "left_anti")
     todo = todo.checkpoint()
     # One row per calendar date: the list of pending dates is small.
     pending = sorted(r["day"] for r in todo.select("day").collect())

@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.functions.calendar import day_number, week_start
+from clickscope.functions.cleaning import clean_channel
 from clickscope.operators.facts import SID, distinct_by_key, orders_per_session, session_views
 from clickscope.operators.graph import absorption_probability
 from clickscope.operators.sequences import next_in_group
 from clickscope.plans.outputs import ensure_checkpoint_dir
-from clickscope.streaming.jobs import channel
 
 # The pandas functions below run on executors; shipping them by value means
 # executors need only pandas and numpy, not this package on their path.
@@ -234,7 +234,7 @@ def journey_edges(sessions: DataFrame, orders: DataFrame, days_per_bucket: int =
     s = distinct_by_key(sessions, SID, ["user_id", "created_at", "utm_source", "http_referer"])
     s = s.join(per, SID, "left").select(
         "user_id", "created_at", SID,
-        F.struct(channel().alias("ch"), F.coalesce("converted", F.lit(False)).alias("conv")).alias("step"),
+        F.struct(clean_channel().alias("ch"), F.coalesce("converted", F.lit(False)).alias("conv")).alias("step"),
     )
     day = F.floor(day_number("created_at") / days_per_bucket)
     pairs = next_in_group(s, "user_id", ["created_at", SID], "step", day)

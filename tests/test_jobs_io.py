@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import shutil
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from clickscope.plans.outputs import job_folder
 from clickscope.sources.tables import Clickstream, SchemaMismatch, read_table
 from clickscope.streaming import jobs as live
 
-from .conftest import data_dir, duck, rows_of, sql_rows
+from .conftest import data_dir, duck, frame, rows_of, sql_rows, ts
 
 
 def test_daily_export_reruns_and_resumes(spark, scratch):
@@ -39,6 +40,23 @@ def test_daily_export_reruns_and_resumes(spark, scratch):
     assert rows_of(exports.daily_metrics_export(t.sessions, t.orders, t.refunds, out)) == expected
 
 
+def test_daily_export_rewrites_dates_that_changed(spark, scratch):
+    def session(key, created):
+        return (key, ts(created), key, 0, "gsearch", "nonbrand", None, "desktop", None)
+
+    def refund(key, created):
+        return (key, ts(created), key, key, Decimal("5.00"))
+
+    sessions, refunds = [session(1, "2012-04-01 10:00:00"), session(2, "2012-04-02 10:00:00")], [refund(1, "2012-04-03 00:00:00")]
+    orders, out = frame(spark, "web_orders", []), f"{scratch}/daily"
+    exports.daily_metrics_export(frame(spark, "website_sessions", sessions), orders, frame(spark, "order_item_refunds", refunds), out)
+    kept = os.path.getmtime(f"{out}/day=2012-04-01")
+    late = frame(spark, "website_sessions", [*sessions, session(3, "2012-04-02 23:00:00")]), frame(spark, "order_item_refunds", [*refunds, refund(2, "2012-04-03 09:00:00")])
+    found = {str(r.day): (r.sessions, r.refunds, r.refunds_usd) for r in exports.daily_metrics_export(late[0], orders, late[1], out).collect()}
+    assert found == {"2012-04-01": (1, 0, Decimal("0.00")), "2012-04-02": (2, 0, Decimal("0.00")), "2012-04-03": (0, 2, Decimal("10.00"))}
+    assert os.path.getmtime(f"{out}/day=2012-04-01") == kept
+
+
 def test_incremental_load_resumes_and_ignores_replays(spark, scratch):
     path = f"{data_dir()}/odd"
     raw = read_table(spark, path, "web_orders")

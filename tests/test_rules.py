@@ -335,3 +335,9 @@ def test_attribution_of_a_hand_made_journey_set(spark):
     assert [r.channel for r in found] == ["paid_gsearch", "paid_bsearch"]
     assert [r.removal_effect for r in found] == pytest.approx([1, 1 / 2])
     assert [r.attributed_orders for r in found] == pytest.approx([4 / 3, 2 / 3])
+
+
+def test_attribution_merges_spellings_of_a_channel(spark):
+    sessions = frame(spark, S, [sess(1, src="GSearch "), sess(2, src="gsearch"), sess(3, src="")])
+    found = models.channel_attribution_model(sessions, frame(spark, O, [order(10, 1), order(11, 3)])).collect()
+    assert sorted(r.channel for r in found) == ["organic", "paid_gsearch"]
