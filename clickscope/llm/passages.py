@@ -2,10 +2,11 @@
 
 Each min-hash function sorts a text's word shingles in a Cartesian tree: a node is the minimum of
 every subsequence that contains it and stays between its next smaller neighbours, so one compact
-window stands for all subsequences that share this min-hash.  Joining the intervals of several
-functions gives cells of passages that share all their min-hashes.  Texts that share a cell are
-compared word for word with the one of them that keeps the passage; those that only share a part of
-it with that text are compared among themselves again.
+window stands for all subsequences that share this min-hash.  Windows with a min-hash that other
+texts have too are joined within their text: only where those of at least two functions overlap can
+a passage have a near copy.  Texts that share such a window are compared word for word with the one
+of them that keeps the passage; those that only share a part of it with that text are compared among
+themselves again.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from xxhash import xxh64_intdigest
 from clickscope.llm.common import keyed_text, saved, utf8
 
 SHINGLE = 5
-#: Functions whose min-hashes make one cell, and how many such groups there are.
-JOINED, GROUPS = 2, 6
+#: Min-hash functions; two passages must agree in two of them.
+FUNCTIONS = 6
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -91,32 +92,30 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def passage_cells(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cells of neighbouring passages of ``width`` shingles that share the min-hashes of a group.
+    """Cells of neighbouring passages of ``width`` shingles that share a function's min-hash.
 
     Returns where the first passage of each cell starts, the place after the start of its last one, and
     its key.  Zeros in ``shingles`` separate texts, and no cell reaches over one.
     """
-    borders = np.append(np.flatnonzero(shingles == 0), len(shingles))
     starts, stops, keys = [], [], []
-    for group in range(GROUPS):
-        windows = [compact_windows(_hashes(shingles, 2 + group * JOINED + i), width) for i in range(JOINED)]
-        edges = np.unique(np.concatenate([first for first, _ in windows]))
-        if not len(edges):
-            continue
-        key = np.full(len(edges), group, np.uint64)
-        for first, minimum in windows:
-            key = _mixed(key ^ minimum[np.searchsorted(first, edges, "right") - 1], 1)
-        text = np.searchsorted(borders, edges)
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
-        starts.append(edges[new])
-        stops.append(np.minimum(np.append(edges[new][1:], len(shingles)), borders[text[new]] - width + 1))
-        keys.append(key[new])
-    if not keys:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    borders = np.append(np.flatnonzero(shingles == 0), len(shingles))
+    for function in range(FUNCTIONS):
+        first, minimum = compact_windows(_hashes(shingles, 2 + function), width)
+        starts.append(first)
+        stops.append(np.minimum(np.append(first[1:], len(shingles)), borders[np.searchsorted(borders, first)] - width + 1))
+        keys.append(_mixed(minimum, function))
     return np.concatenate(starts), np.concatenate(stops), np.concatenate(keys)
 
 
+def overlapping(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Which intervals overlap another one of their owner; those of one function never do."""
+    if not len(start):
+        return np.zeros(0, bool)
+    far = owner.astype(np.int64) * (int(stop.max()) + 1)  # owners' intervals don't meet
+    start, stop = far + start, far + stop
+    return np.searchsorted(np.sort(start), stop) - np.searchsorted(np.sort(stop), start, "right") > 1
+
+
 def finer_cells(shingles: np.ndarray, width: int, cells: list[tuple[int, int, int]], settled: np.ndarray, functions: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The passages of ``cells`` (key, start, stop) that are not ``settled``, in cells that share the min-hashes of ``functions`` too."""
     finer = np.zeros(len(settled), np.uint64)
@@ -205,6 +204,22 @@ def _compared(pairs: DataFrame, words: DataFrame, width: int, similarity: float,
     return columns.mapInArrow(verify, "node bigint, keeper bigint, kept boolean, start bigint, end bigint, cell bigint")
 
 
+def _joined_windows(held: DataFrame) -> DataFrame:
+    """The rows of ``held`` whose window overlaps one of another function in the same text."""
+    windows = held.groupBy("node").agg(F.collect_list(F.struct("keeper", "cell", "start", "stop", "held")).alias("windows"))
+    names = ["node", "keeper", "cell", "start", "stop", "held"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("windows")
+            owner, fields = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False)), lists.flatten().flatten()
+            real = pa.array(overlapping(owner, *(np.array(fields[i]) for i in (2, 3))))
+            columns = [batch.column("node").take(pa.array(owner)), *fields]
+            yield pa.RecordBatch.from_arrays([x.filter(real) for x in columns], names=names)
+
+    return windows.mapInArrow(run, "node bigint, keeper bigint, cell bigint, start int, stop int, held bigint")
+
+
 def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFrame:
     """Verified passages between texts: ``node``, ``keeper``, and the word range in ``node`` or, if ``kept``, in ``keeper``.
 
@@ -214,10 +229,11 @@ def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFr
     """
     width = least_words - SHINGLE + 1
     cells, words, links = _cells(texts, width), None, []
-    used = 2 + GROUPS * JOINED
+    used = 2 + FUNCTIONS
     while True:
         cell = Window.partitionBy("cell")
         held = cells.withColumns({"keeper": F.min("node").over(cell), "held": F.count("*").over(cell)}).where("node > keeper")
+        held = held if links else _joined_windows(held)
         again = F.when(F.col("held") > 2, F.struct("cell", "start", "stop"))
         pairs = held.groupBy("node", "keeper").agg(F.collect_list(again).alias("cells"))
         if words is None:
@@ -235,7 +251,7 @@ def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFr
 
 def _members(texts: DataFrame) -> DataFrame:
     """For each distinct text: smallest id, whether other ids have it too (``copies`` over 1), and its words."""
-    words = F.size(F.split(F.trim("text"), "[ \\t-\\r]+"))
+    words = F.regexp_count("text", F.lit("[^ \\t-\\r]+"))
     ids = texts.select("node", "doc_id", words.alias("words")).groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max("words").alias("words"))
     return ids.select("node", "first_id", F.when(F.col("first_id") < F.col("last_id"), 2).otherwise(1).alias("copies"), "words")
 
@@ -250,7 +266,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     that does.  A row's range begins and ends with words that both texts have, so that of a passage
     whose edges were edited is a little shorter.  Copies of a text refer to the copy with the smallest id, whose rows hold for all of
     them.  Null, empty and short texts hold no passage.  Exact repeats are always found.  An edited
-    passage is missed if it shares no cell with its like, which is seldom even near the similarity's limit.
+    passage is missed if fewer than two functions agree, which is seldom even near the similarity's limit.
     """
     texts = keyed_text(docs, doc_id, text).withColumn("node", F.xxhash64("text")).where("text is not null")
     members = _members(texts)

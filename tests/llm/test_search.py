@@ -57,14 +57,14 @@ def test_repeats_are_found_beside_texts_that_quote_a_part(spark):
     assert {r.doc_id for r in repeated_passages(docs).collect()} == whole
 
 
-def test_edited_passages_share_a_cell():
+def test_edited_passages_agree_in_two_functions():
     draw, apart = np.random.default_rng(15), 0
     for _ in range(1000):
         words = text_of(draw, 51).split()
         edited = words.copy()
         edited[draw.integers(51)] = "changed"
         a, b = (set(passage_cells(shingle_codes(word_codes(" ".join(x).encode())), 47)[-1].tolist()) for x in (words, edited))
-        apart += not a & b
+        apart += len(a & b) < 2  # both windows hold the passage, so they overlap
     assert apart < 10
 
 
@@ -77,6 +77,42 @@ def test_only_the_shared_words_are_reported_and_cut(spark):
     assert all(x in left for x in around) and left.count(shared) == 1
 
 
+def test_passages_equal_a_search_of_all_pairs(spark):
+    draw = np.random.default_rng(17)
+    pool = [text_of(draw, n).split() for n in (51, 55, 70, 90, 49, 50)]
+    rows = []
+    for i in range(40):
+        parts = [text_of(draw, 40).split(), pool[draw.integers(6)].copy(), text_of(draw, 25).split(), pool[draw.integers(6)].copy()]
+        if i % 3 == 0 and len(parts[1]) > 60:
+            parts[1][30] = f"edit{i}"
+        rows.append((i, " ".join(sum(parts, []))))
+    rows += [(50, f"\n{' '.join(pool[5])}\n"), (51, f"\n{' '.join(pool[5])}\n")]  # equal texts of just 50 words
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+
+    def held_elsewhere(text, others):
+        """Words of ``text`` in stretches of 47 five-word runs that another text has, but for the edits."""
+        words = text.split()
+        runs, found = [tuple(words[i : i + 5]) for i in range(len(words) - 4)], set()
+        for other in others:
+            theirs = other.split()
+            known = {tuple(theirs[i : i + 5]) for i in range(len(theirs) - 4)}
+            shared = [x in known for x in runs]
+            for i in range(len(runs) - 46):
+                if sum(shared[i : i + 47]) >= 47 * 1.6 / 1.8 - 1e-9:
+                    inside = [j for j in range(i, i + 47) if shared[j]]
+                    found |= set(range(inside[0], inside[-1] + 5))
+        return found
+
+    found = {key: set() for key, _ in rows}
+    for r in repeated_passages(docs).collect():
+        found[r.doc_id] |= set(range(r.start, r.end))
+    for key, text in rows:
+        expected = held_elsewhere(text, [x for other, x in rows if other != key])
+        assert len(found[key] ^ expected) <= 0.05 * len(expected), key
+    left = [r.text for r in without_repeats(docs).collect()]
+    assert all(sum(" ".join(x) in y for y in left) == 1 for x in pool[:2])
+
+
 def test_cut_words_keeps_the_rest():
     assert cut_words("a  b c\nd e", [(1, 3)]) == "a  d e" and cut_words("a b", [(0, 2)]) == "" and cut_words(" a ", []) == " a "
 
