@@ -182,30 +182,35 @@ def _words(texts: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, words: DataFrame, width: int, similarity: float, functions: range) -> DataFrame:
-    """Each pair compared word for word: its links, and in rows with a ``cell`` the passages that the keeper doesn't have."""
-    both = pairs.join(words, "node").join(words.select(F.col("node").alias("keeper"), F.col("words").alias("kept_words")), "keeper")
+    """Each pair compared word for word: its links, and in rows with a ``cell`` the passages that the keeper, if any, doesn't have."""
+    both = pairs.join(words, "node").join(words.select(F.col("node").alias("keeper"), F.col("words").alias("kept_words")), "keeper", "left")
     schema = pa.schema([("node", pa.int64()), ("keeper", pa.int64()), ("kept", pa.bool_()), ("start", pa.int64()), ("end", pa.int64()), ("cell", pa.int64())])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows: list[tuple] = []
             for node, keeper, mine, theirs, cells in zip(*(x.to_pylist() for x in batch.columns)):
-                mine, theirs = (shingle_codes(np.frombuffer(x, np.uint16)) for x in (mine, theirs))
+                mine, theirs = (shingle_codes(np.frombuffer(x or b"", np.uint16)) for x in (mine, theirs))
                 shared, alike = alike_passages(mine, theirs, width, similarity)
-                rows = [(node, keeper, False, *x, None) for x in spans_of(shared, alike, width)]
-                if rows:
+                if spans := spans_of(shared, alike, width):
+                    rows += [(node, keeper, False, *x, None) for x in spans]
                     rows += [(node, keeper, True, *x, None) for x in spans_of(*alike_passages(theirs, mine, width, similarity), width)]
                 if cells:
                     starts, stops, keys = finer_cells(mine, width, [(x["cell"], x["start"], x["stop"]) for x in cells], alike, functions)
                     rows += [(node, None, None, *x) for x in zip(starts.tolist(), stops.tolist(), keys.view(np.int64).tolist())]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), schema.types)], schema=schema)
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), schema.types)], schema=schema)
 
     columns = both.select("node", "keeper", "words", "kept_words", "cells")
     return columns.mapInArrow(verify, "node bigint, keeper bigint, kept boolean, start bigint, end bigint, cell bigint")
 
 
 def _joined_windows(held: DataFrame) -> DataFrame:
-    """The rows of ``held`` whose window overlaps one of another function in the same text."""
+    """The rows of ``held``, with a null keeper where only one function points to it.
+
+    A keeper counts if windows of two functions that it shares with the text overlap.  Without one, the
+    window stays only if other texts have it too; it will look for a keeper among those.
+    """
     windows = held.groupBy("node").agg(F.collect_list(F.struct("keeper", "cell", "start", "stop", "held")).alias("windows"))
     names = ["node", "keeper", "cell", "start", "stop", "held"]
 
@@ -213,9 +218,11 @@ def _joined_windows(held: DataFrame) -> DataFrame:
         for batch in batches:
             lists = batch.column("windows")
             owner, fields = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False)), lists.flatten().flatten()
-            real = pa.array(overlapping(owner, *(np.array(fields[i]) for i in (2, 3))))
-            columns = [batch.column("node").take(pa.array(owner)), *fields]
-            yield pa.RecordBatch.from_arrays([x.filter(real) for x in columns], names=names)
+            keeper, cell, start, stop, held = map(np.array, fields)
+            joined = overlapping(np.unique(np.stack([owner, keeper]), axis=1, return_inverse=True)[1].ravel(), start, stop)
+            useful = pa.array(joined | (held > 2))
+            columns = [batch.column("node").take(pa.array(owner)), pa.array(keeper, mask=~joined), *map(pa.array, (cell, start, stop, held))]
+            yield pa.RecordBatch.from_arrays([x.filter(useful) for x in columns], names=names)
 
     return windows.mapInArrow(run, "node bigint, keeper bigint, cell bigint, start int, stop int, held bigint")
 
@@ -238,9 +245,9 @@ def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFr
         pairs = held.groupBy("node", "keeper").agg(F.collect_list(again).alias("cells"))
         if words is None:
             pairs = saved(pairs)
-            wanted = pairs.select("node").union(pairs.select("keeper")).distinct()
+            wanted = pairs.select("node").union(pairs.select("keeper")).where("node is not null").distinct()
             words = saved(_words(texts).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
-        functions = range(used, used + len(links))
+        functions = range(used, used + len(links) + 1)
         used = functions.stop
         compared = saved(_compared(pairs, words, width, similarity, functions))
         links.append(compared.where("cell is null").drop("cell"))
