@@ -150,9 +150,20 @@ def spans_of(shared: np.ndarray, alike: np.ndarray, width: int) -> list[tuple[in
     return list(zip(first[np.append(0, new)].tolist(), end[np.append(new, len(end)) - 1].tolist()))
 
 
+def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows without those whose node the task has met before, so that copies of a text don't pile up."""
+    seen: set[int] = set()
+    for batch in batches:
+        nodes = batch.column("node").to_pylist()
+        new = [not (x in seen or seen.add(x)) for x in nodes]
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
 def _cells(texts: DataFrame, width: int) -> DataFrame:
+    """The cells of each text; ``span`` packs the first start and the place after the last."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _first_of_each(batches):
             held, nodes, size = [], [], 0
             last = batch.num_rows - 1
             for i, (node, text) in enumerate(zip(batch.column("node").to_pylist(), utf8(batch.column("text")))):
@@ -166,16 +177,16 @@ def _cells(texts: DataFrame, width: int) -> DataFrame:
                     starts, stops, keys = passage_cells(np.concatenate(held), width)
                     owner = np.searchsorted(ends, starts, "right")
                     before = np.append(0, ends)[owner]
-                    columns = [keys.view(np.int64), np.array(nodes)[owner], (starts - before).astype(np.int32), (stops - before).astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["cell", "node", "start", "stop"])
+                    columns = [keys.view(np.int64), np.array(nodes)[owner], (starts - before) << 32 | (stops - before)]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["cell", "node", "span"])
                     held, nodes, size = [], [], 0
 
-    return texts.select("node", "text").mapInArrow(run, "cell bigint, node bigint, start int, stop int")
+    return texts.select("node", "text").mapInArrow(run, "cell bigint, node bigint, span bigint")
 
 
 def _words(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _first_of_each(batches):
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([word_codes(x).tobytes() for x in utf8(batch.column("text"))], pa.binary())], names=["node", "words"])
 
     return texts.select("node", "text").mapInArrow(run, "node bigint, words binary")
@@ -196,7 +207,7 @@ def _compared(pairs: DataFrame, words: DataFrame, width: int, similarity: float,
                     rows += [(node, keeper, False, *x, None) for x in spans]
                     rows += [(node, keeper, True, *x, None) for x in spans_of(*alike_passages(theirs, mine, width, similarity), width)]
                 if cells:
-                    starts, stops, keys = finer_cells(mine, width, [(x["cell"], x["start"], x["stop"]) for x in cells], alike, functions)
+                    starts, stops, keys = finer_cells(mine, width, [(x["cell"], x["span"] >> 32, x["span"] & 0xFFFFFFFF) for x in cells], alike, functions)
                     rows += [(node, None, None, *x) for x in zip(starts.tolist(), stops.tolist(), keys.view(np.int64).tolist())]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), schema.types)], schema=schema)
@@ -211,20 +222,34 @@ def _joined_windows(held: DataFrame) -> DataFrame:
     A keeper counts if windows of two functions that it shares with the text overlap.  Without one, the
     window stays only if other texts have it too; it will look for a keeper among those.
     """
-    windows = held.groupBy("node").agg(F.collect_list(F.struct("keeper", "cell", "start", "stop", "held")).alias("windows"))
-    names = ["node", "keeper", "cell", "start", "stop", "held"]
+    columns = ["node", "keeper", "cell", "span", "held"]
+
+    def joined(rows: pa.Table) -> pa.RecordBatch:
+        node, keeper, cell, span, held = (x.to_numpy() for x in rows.columns)
+        order = np.lexsort((keeper, node))
+        node, keeper, cell, span, held = (x[order] for x in (node, keeper, cell, span, held))
+        pair = np.cumsum(np.r_[True, (node[1:] != node[:-1]) | (keeper[1:] != keeper[:-1])])
+        real = overlapping(pair, span >> 32, span & 0xFFFFFFFF)
+        made = pa.RecordBatch.from_arrays([pa.array(node), pa.array(keeper, mask=~real), *map(pa.array, (cell, span, held))], names=columns)
+        return made.filter(pa.array(real | (held > 2)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []  # a text's rows may go on in the next batch
         for batch in batches:
-            lists = batch.column("windows")
-            owner, fields = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False)), lists.flatten().flatten()
-            keeper, cell, start, stop, held = map(np.array, fields)
-            joined = overlapping(np.unique(np.stack([owner, keeper]), axis=1, return_inverse=True)[1].ravel(), start, stop)
-            useful = pa.array(joined | (held > 2))
-            columns = [batch.column("node").take(pa.array(owner)), pa.array(keeper, mask=~joined), *map(pa.array, (cell, start, stop, held))]
-            yield pa.RecordBatch.from_arrays([x.filter(useful) for x in columns], names=names)
-
-    return windows.mapInArrow(run, "node bigint, keeper bigint, cell bigint, start int, stop int, held bigint")
+            if not batch.num_rows:
+                continue
+            first_of_last = int(np.searchsorted(batch.column("node").to_numpy(), batch.column("node")[-1].as_py()))
+            if waiting and (first_of_last or waiting[-1].column("node")[-1] != batch.column("node")[-1]):
+                yield joined(pa.Table.from_batches([*waiting, batch.slice(0, first_of_last)]))
+                waiting = []
+            elif first_of_last:
+                yield joined(pa.Table.from_batches([batch.slice(0, first_of_last)]))
+            waiting.append(batch.slice(first_of_last))
+        if waiting:
+            yield joined(pa.Table.from_batches(waiting))
+
+    dealt = held.select(*columns).repartition("node").sortWithinPartitions("node")
+    return dealt.mapInArrow(run, "node bigint, keeper bigint, cell bigint, span bigint, held bigint")
 
 
 def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFrame:
@@ -241,7 +266,7 @@ def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFr
         cell = Window.partitionBy("cell")
         held = cells.withColumns({"keeper": F.min("node").over(cell), "held": F.count("*").over(cell)}).where("node > keeper")
         held = held if links else _joined_windows(held)
-        again = F.when(F.col("held") > 2, F.struct("cell", "start", "stop"))
+        again = F.when(F.col("held") > 2, F.struct("cell", "span"))
         pairs = held.groupBy("node", "keeper").agg(F.collect_list(again).alias("cells"))
         if words is None:
             pairs = saved(pairs)
@@ -251,7 +276,7 @@ def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFr
         used = functions.stop
         compared = saved(_compared(pairs, words, width, similarity, functions))
         links.append(compared.where("cell is null").drop("cell"))
-        cells = compared.where("cell is not null").select("cell", "node", "start", F.col("end").alias("stop"))
+        cells = compared.where("cell is not null").select("cell", "node", (F.shiftleft("start", 32) + F.col("end")).alias("span"))
         if cells.isEmpty():
             return reduce(DataFrame.unionAll, links)
 
