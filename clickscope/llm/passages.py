@@ -2,11 +2,10 @@
 
 Each min-hash function sorts a text's word shingles in a Cartesian tree: a node is the minimum of
 every subsequence that contains it and stays between its next smaller neighbours, so one compact
-window stands for all subsequences that share this min-hash.  Windows with a min-hash that other
-texts have too are joined within their text: only where those of at least two functions overlap can
-a passage have a near copy.  Texts that share such a window are compared word for word with the one
-of them that keeps the passage; those that only share a part of it with that text are compared among
-themselves again.
+window stands for all subsequences that share this min-hash.  Joining the intervals of several
+functions gives cells of passages that share all their min-hashes.  Texts that share a cell are
+compared word for word with the one of them that keeps the passage; those that only share a part of
+it with that text are compared among themselves again.
 """
 
 from __future__ import annotations
@@ -22,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from clickscope.llm.common import keyed_text, saved, utf8
+from clickscope.llm.common import keyed_text, saved_alone, utf8
 
 SHINGLE = 5
-#: Min-hash functions; two passages must agree in two of them.
-FUNCTIONS = 6
+#: Functions whose min-hashes make one cell, and how many such groups there are.
+JOINED, GROUPS = 2, 6
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -92,30 +91,32 @@ def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def passage_cells(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cells of neighbouring passages of ``width`` shingles that share a function's min-hash.
+    """Cells of neighbouring passages of ``width`` shingles that share the min-hashes of a group.
 
     Returns where the first passage of each cell starts, the place after the start of its last one, and
     its key.  Zeros in ``shingles`` separate texts, and no cell reaches over one.
     """
-    starts, stops, keys = [], [], []
     borders = np.append(np.flatnonzero(shingles == 0), len(shingles))
-    for function in range(FUNCTIONS):
-        first, minimum = compact_windows(_hashes(shingles, 2 + function), width)
-        starts.append(first)
-        stops.append(np.minimum(np.append(first[1:], len(shingles)), borders[np.searchsorted(borders, first)] - width + 1))
-        keys.append(_mixed(minimum, function))
+    starts, stops, keys = [], [], []
+    for group in range(GROUPS):
+        windows = [compact_windows(_hashes(shingles, 2 + group * JOINED + i), width) for i in range(JOINED)]
+        edges = np.unique(np.concatenate([first for first, _ in windows]))
+        if not len(edges):
+            continue
+        key = np.full(len(edges), group, np.uint64)
+        for first, minimum in windows:
+            key = _mixed(key ^ minimum[np.searchsorted(first, edges, "right") - 1], 1)
+        text = np.searchsorted(borders, edges)
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
+        starts.append(edges[new])
+        stops.append(np.minimum(np.append(edges[new][1:], len(shingles)), borders[text[new]] - width + 1))
+        keys.append(key[new])
+    if not keys:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(starts), np.concatenate(stops), np.concatenate(keys)
 
 
-def overlapping(owner: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """Which intervals overlap another one of their owner; those of one function never do."""
-    if not len(start):
-        return np.zeros(0, bool)
-    far = owner.astype(np.int64) * (int(stop.max()) + 1)  # owners' intervals don't meet
-    start, stop = far + start, far + stop
-    return np.searchsorted(np.sort(start), stop) - np.searchsorted(np.sort(stop), start, "right") > 1
-
-
 def finer_cells(shingles: np.ndarray, width: int, cells: list[tuple[int, int, int]], settled: np.ndarray, functions: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The passages of ``cells`` (key, start, stop) that are not ``settled``, in cells that share the min-hashes of ``functions`` too."""
     finer = np.zeros(len(settled), np.uint64)
@@ -155,8 +156,7 @@ def _first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     seen: set[int] = set()
     for batch in batches:
         nodes = batch.column("node").to_pylist()
-        new = [not (x in seen or seen.add(x)) for x in nodes]
-        yield batch.filter(pa.array(new, pa.bool_()))
+        yield batch.filter(pa.array([not (x in seen or seen.add(x)) for x in nodes], pa.bool_()))
 
 
 def _cells(texts: DataFrame, width: int) -> DataFrame:
@@ -193,15 +193,15 @@ def _words(texts: DataFrame) -> DataFrame:
 
 
 def _compared(pairs: DataFrame, words: DataFrame, width: int, similarity: float, functions: range) -> DataFrame:
-    """Each pair compared word for word: its links, and in rows with a ``cell`` the passages that the keeper, if any, doesn't have."""
-    both = pairs.join(words, "node").join(words.select(F.col("node").alias("keeper"), F.col("words").alias("kept_words")), "keeper", "left")
+    """Each pair compared word for word: its links, and in rows with a ``cell`` the passages that the keeper doesn't have."""
+    both = pairs.join(words, "node").join(words.select(F.col("node").alias("keeper"), F.col("words").alias("kept_words")), "keeper")
     schema = pa.schema([("node", pa.int64()), ("keeper", pa.int64()), ("kept", pa.bool_()), ("start", pa.int64()), ("end", pa.int64()), ("cell", pa.int64())])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for node, keeper, mine, theirs, cells in zip(*(x.to_pylist() for x in batch.columns)):
-                mine, theirs = (shingle_codes(np.frombuffer(x or b"", np.uint16)) for x in (mine, theirs))
+                mine, theirs = (shingle_codes(np.frombuffer(x, np.uint16)) for x in (mine, theirs))
                 shared, alike = alike_passages(mine, theirs, width, similarity)
                 if spans := spans_of(shared, alike, width):
                     rows += [(node, keeper, False, *x, None) for x in spans]
@@ -216,42 +216,6 @@ def _compared(pairs: DataFrame, words: DataFrame, width: int, similarity: float,
     return columns.mapInArrow(verify, "node bigint, keeper bigint, kept boolean, start bigint, end bigint, cell bigint")
 
 
-def _joined_windows(held: DataFrame) -> DataFrame:
-    """The rows of ``held``, with a null keeper where only one function points to it.
-
-    A keeper counts if windows of two functions that it shares with the text overlap.  Without one, the
-    window stays only if other texts have it too; it will look for a keeper among those.
-    """
-    columns = ["node", "keeper", "cell", "span", "held"]
-
-    def joined(rows: pa.Table) -> pa.RecordBatch:
-        node, keeper, cell, span, held = (x.to_numpy() for x in rows.columns)
-        order = np.lexsort((keeper, node))
-        node, keeper, cell, span, held = (x[order] for x in (node, keeper, cell, span, held))
-        pair = np.cumsum(np.r_[True, (node[1:] != node[:-1]) | (keeper[1:] != keeper[:-1])])
-        real = overlapping(pair, span >> 32, span & 0xFFFFFFFF)
-        made = pa.RecordBatch.from_arrays([pa.array(node), pa.array(keeper, mask=~real), *map(pa.array, (cell, span, held))], names=columns)
-        return made.filter(pa.array(real | (held > 2)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []  # a text's rows may go on in the next batch
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            first_of_last = int(np.searchsorted(batch.column("node").to_numpy(), batch.column("node")[-1].as_py()))
-            if waiting and (first_of_last or waiting[-1].column("node")[-1] != batch.column("node")[-1]):
-                yield joined(pa.Table.from_batches([*waiting, batch.slice(0, first_of_last)]))
-                waiting = []
-            elif first_of_last:
-                yield joined(pa.Table.from_batches([batch.slice(0, first_of_last)]))
-            waiting.append(batch.slice(first_of_last))
-        if waiting:
-            yield joined(pa.Table.from_batches(waiting))
-
-    dealt = held.select(*columns).repartition("node").sortWithinPartitions("node")
-    return dealt.mapInArrow(run, "node bigint, keeper bigint, cell bigint, span bigint, held bigint")
-
-
 def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFrame:
     """Verified passages between texts: ``node``, ``keeper``, and the word range in ``node`` or, if ``kept``, in ``keeper``.
 
@@ -261,20 +225,19 @@ def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFr
     """
     width = least_words - SHINGLE + 1
     cells, words, links = _cells(texts, width), None, []
-    used = 2 + FUNCTIONS
+    used = 2 + GROUPS * JOINED
     while True:
         cell = Window.partitionBy("cell")
         held = cells.withColumns({"keeper": F.min("node").over(cell), "held": F.count("*").over(cell)}).where("node > keeper")
-        held = held if links else _joined_windows(held)
         again = F.when(F.col("held") > 2, F.struct("cell", "span"))
         pairs = held.groupBy("node", "keeper").agg(F.collect_list(again).alias("cells"))
         if words is None:
-            pairs = saved(pairs)
-            wanted = pairs.select("node").union(pairs.select("keeper")).where("node is not null").distinct()
-            words = saved(_words(texts).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
-        functions = range(used, used + len(links) + 1)
+            pairs = saved_alone(pairs)
+            wanted = pairs.select("node").union(pairs.select("keeper")).distinct()
+            words = saved_alone(_words(texts).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+        functions = range(used, used + len(links))
         used = functions.stop
-        compared = saved(_compared(pairs, words, width, similarity, functions))
+        compared = saved_alone(_compared(pairs, words, width, similarity, functions))
         links.append(compared.where("cell is null").drop("cell"))
         cells = compared.where("cell is not null").select("cell", "node", (F.shiftleft("start", 32) + F.col("end")).alias("span"))
         if cells.isEmpty():
@@ -298,11 +261,11 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     that does.  A row's range begins and ends with words that both texts have, so that of a passage
     whose edges were edited is a little shorter.  Copies of a text refer to the copy with the smallest id, whose rows hold for all of
     them.  Null, empty and short texts hold no passage.  Exact repeats are always found.  An edited
-    passage is missed if fewer than two functions agree, which is seldom even near the similarity's limit.
+    passage is missed if it shares no cell with its like, which is seldom even near the similarity's limit.
     """
     texts = keyed_text(docs, doc_id, text).withColumn("node", F.xxhash64("text")).where("text is not null")
     members = _members(texts)
-    links = saved(_text_links(texts, least_words, similarity))
+    links = saved_alone(_text_links(texts, least_words, similarity))
     keepers = members.select(F.col("node").alias("keeper"), F.col("first_id").alias("kept_in"))
     spans = links.select(F.when(F.col("kept"), F.col("keeper")).otherwise(F.col("node")).alias("node"), "keeper", "start", "end").distinct()
     spans = spans.join(keepers, "keeper").join(members.select("node", "first_id"), "node").select(F.col("first_id").alias("doc_id"), "start", "end", "kept_in")

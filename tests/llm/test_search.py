@@ -57,14 +57,14 @@ def test_repeats_are_found_beside_texts_that_quote_a_part(spark):
     assert {r.doc_id for r in repeated_passages(docs).collect()} == whole
 
 
-def test_edited_passages_agree_in_two_functions():
+def test_edited_passages_share_a_cell():
     draw, apart = np.random.default_rng(15), 0
     for _ in range(1000):
         words = text_of(draw, 51).split()
         edited = words.copy()
         edited[draw.integers(51)] = "changed"
         a, b = (set(passage_cells(shingle_codes(word_codes(" ".join(x).encode())), 47)[-1].tolist()) for x in (words, edited))
-        apart += len(a & b) < 2  # both windows hold the passage, so they overlap
+        apart += not a & b
     assert apart < 10
 
 
