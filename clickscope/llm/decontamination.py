@@ -53,6 +53,11 @@ def closest_end(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     return (best, end) if best <= budget else None
 
 
+def _in_word(left: str, right: str) -> bool:
+    """Whether no word ends between two neighbouring characters; scripts without spaces have no such borders."""
+    return all(x.islower() or x.isdigit() for x in (left, right))
+
+
 class ItemFinder:
     """Finds near-exact occurrences of test items in normalised text."""
 
@@ -80,6 +85,8 @@ class ItemFinder:
             for item, offset in places:
                 _, pattern, budget = self.items[item]
                 start = end + 1 - size - offset
+                if not budget and (_in_word(text[start - 1 : start] or " ", pattern[0]) or _in_word(pattern[-1], text[end + 1 : end + 2] or " ")):
+                    continue  # a short item counts only as words of its own
                 lo, hi = max(0, start - budget), start + len(pattern) + budget
                 if windows[item] and lo <= windows[item][-1][1]:
                     windows[item][-1][0] = min(lo, windows[item][-1][0])
@@ -116,7 +123,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, error_rate: floa
     Case and white space don't count.  Returns a row for each document row and item found in it:
     ``doc_id``, ``item_id``, ``edits``, and ``start`` and ``end`` of the closest occurrence in the
     lower-cased text with single spaces.  Null and empty texts hold nothing, and null or empty items
-    are found nowhere.  Items are sent to the executors in batches of about ``batch_chars``
+    are found nowhere.  Items too short for an edit must begin and end where words do.  Items are sent to the executors in batches of about ``batch_chars``
     characters, each of which is one pass over the documents.
     """
     docs = keyed_text(docs, doc_id, text)

@@ -93,7 +93,7 @@ class LanguageModel:
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its posterior probability; ``und`` and 0 for a text without a letter."""
         found = words_of(text)
-        if not found or not self.languages:
+        if not self.languages or not any(char.isalpha() for word in found for char in word):
             return UNDETERMINED, 0.0
         known = [(self.words[w], n) for w, n in found.items() if w in self.words]
         total = self.prior.copy()

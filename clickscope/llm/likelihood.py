@@ -30,6 +30,13 @@ from clickscope.llm.common import saved, utf8
 #: Text bytes of a block of documents.
 BLOCK_BYTES = 24_000_000
 _SPACE = "▁"
+_NO_PIECE = -math.inf
+
+
+def _log10_sum(logs: list[float]) -> float:
+    """Log10 of the sum of numbers that are given by their log10; they may be far too small for a double."""
+    top = max(logs)
+    return top + math.log10(sum(10 ** (x - top) for x in logs)) if len(logs) > 1 else top
 
 
 class PieceLattice:
@@ -46,32 +53,27 @@ class PieceLattice:
         scores = np.log10(seen / seen.sum()).tolist()
         self.bytes = [scores[self.model.piece_to_id(f"<0x{x:02X}>")] for x in range(256)]
         usable = [i for i in range(size) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
-        self.pieces = {self.model.id_to_piece(i): 10 ** scores[i] for i in usable}
-        self.longest = max(map(len, self.pieces))
-        for piece in list(self.pieces):  # beginnings of pieces get probability 0, so that a search can stop early
+        self.pieces = {self.model.id_to_piece(i): scores[i] for i in usable}
+        for piece in list(self.pieces):  # beginnings of pieces are listed too, so that a search can stop early
             for end in range(1, len(piece)):
-                self.pieces.setdefault(piece[:end], 0.0)
+                self.pieces.setdefault(piece[:end], _NO_PIECE)
 
     def log10(self, word: str) -> float:
         """Log10 of the summed probability of all splits of ``word``."""
         text = _SPACE + word
-        pieces, size, scale = self.pieces, len(text), 0.0
-        ways = [1.0] + [0.0] * size  # probability of reaching each place, over 10 ** scale
-        for start in range(size):
-            if start % 16 == 15:  # keep the numbers in range for words of any length
-                ahead = slice(start, start + self.longest + 1)
-                top = max(ways[ahead])
-                ways[ahead] = [x / top for x in ways[ahead]]
-                scale += math.log10(top)
-            if not (way := ways[start]):
+        ways: list[list[float]] = [[0.0], *([] for _ in text)]  # log10 probabilities of the ways to each place
+        for start, arriving in enumerate(ways[:-1]):
+            if not arriving:
                 continue
-            for end in range(start + 1, size + 1):
-                if (p := pieces.get(text[start:end])) is None:
+            way = _log10_sum(arriving)
+            for end in range(start + 1, len(text) + 1):
+                if (p := self.pieces.get(text[start:end])) is None:
                     break
-                ways[end] += way * p
-            if not pieces.get(text[start]):
-                ways[start + 1] += way * 10 ** sum(self.bytes[x] for x in text[start].encode("utf-8", "surrogatepass"))
-        return math.log10(ways[size]) + scale
+                if p != _NO_PIECE:
+                    ways[end].append(way + p)
+            if self.pieces.get(text[start], _NO_PIECE) == _NO_PIECE:
+                ways[start + 1].append(way + sum(self.bytes[x] for x in text[start].encode("utf-8", "surrogatepass")))
+        return _log10_sum(ways[-1])
 
 
 _lattices: dict[tuple, PieceLattice] = {}

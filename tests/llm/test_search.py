@@ -7,7 +7,7 @@ import pytest
 import zstandard
 
 from clickscope.llm.archives import decode_record, read_archives, read_record, seek_table, write_archives
-from clickscope.llm.decontamination import closest_end, find_benchmark_items, without_benchmark_items
+from clickscope.llm.decontamination import ItemFinder, closest_end, find_benchmark_items, without_benchmark_items
 from clickscope.llm.extraction import extract_text, main_text
 from clickscope.llm.neighbours import nearest_neighbours, probe_order
 from clickscope.llm.passages import compact_windows, cut_words, passage_cells, repeated_passages, shingle_codes, without_repeats, word_codes
@@ -235,3 +235,9 @@ def test_site_template_is_removed(spark):
     assert found[3] == "Story 3\nSame line\nLast seen 3" and found[8] == ""
     assert found[7] == "Welcome to\nour site\nStory 7\nSame line\nLast seen 7"
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_short_items_are_words_of_their_own():
+    find = ItemFinder([(1, "the"), (2, "Yes"), (3, "好き")], 0.08).find
+    assert find("other eyes, lathe") == [] and [x[:3] for x in find("other, the. yes")] == [(1, 0, 7), (2, 0, 12)]
+    assert [x[0] for x in find("猫が好きです")] == [3]
