@@ -31,12 +31,13 @@ from clickscope.llm.common import saved, utf8
 BLOCK_BYTES = 24_000_000
 _SPACE = "▁"
 _NO_PIECE = -math.inf
+_LN10 = math.log(10)
 
 
 def _log10_sum(logs: list[float]) -> float:
     """Log10 of the sum of numbers that are given by their log10; they may be far too small for a double."""
     top = max(logs)
-    return top + math.log10(sum(10 ** (x - top) for x in logs)) if len(logs) > 1 else top
+    return top + math.log10(sum([math.exp((x - top) * _LN10) for x in logs]))
 
 
 class PieceLattice:
@@ -60,19 +61,23 @@ class PieceLattice:
 
     def log10(self, word: str) -> float:
         """Log10 of the summed probability of all splits of ``word``."""
-        text = _SPACE + word
+        text, pieces = _SPACE + word, self.pieces
+        size = len(text)
         ways: list[list[float]] = [[0.0], *([] for _ in text)]  # log10 probabilities of the ways to each place
         for start, arriving in enumerate(ways[:-1]):
             if not arriving:
                 continue
-            way = _log10_sum(arriving)
-            for end in range(start + 1, len(text) + 1):
-                if (p := self.pieces.get(text[start:end])) is None:
+            way = arriving[0] if len(arriving) == 1 else _log10_sum(arriving)
+            alone = _NO_PIECE  # the first character as a piece of its own
+            for end in range(start + 1, size + 1):
+                if (p := pieces.get(text[start:end])) is None:
                     break
                 if p != _NO_PIECE:
                     ways[end].append(way + p)
-            if self.pieces.get(text[start], _NO_PIECE) == _NO_PIECE:
-                ways[start + 1].append(way + sum(self.bytes[x] for x in text[start].encode("utf-8", "surrogatepass")))
+                    if end == start + 1:
+                        alone = p
+            if alone == _NO_PIECE:
+                ways[start + 1].append(way + sum([self.bytes[x] for x in text[start].encode("utf-8", "surrogatepass")]))
         return _log10_sum(ways[-1])
 
 
