@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -26,6 +28,8 @@ from clickscope.llm.common import keyed_text, saved, utf8
 SHINGLE = 5
 #: Functions whose min-hashes make one cell, and how many such groups there are.
 JOINED, GROUPS = 2, 6
+#: Text bytes whose cells are looked through at once.
+BUCKET_BYTES = 32_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -117,17 +121,20 @@ def passage_cells(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(starts), np.concatenate(stops), np.concatenate(keys)
 
 
-def finer_cells(shingles: np.ndarray, width: int, cells: list[tuple[int, int, int]], settled: np.ndarray, functions: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The passages of ``cells`` (key, start, stop) that are not ``settled``, in cells that share the min-hashes of ``functions`` too."""
+def finer_cells(shingles: np.ndarray, width: int, keys: np.ndarray, starts: np.ndarray, stops: np.ndarray, settled: np.ndarray, functions: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages of the given cells that are not ``settled``, in cells that share the min-hashes of ``functions`` too."""
     finer = np.zeros(len(settled), np.uint64)
     for seed in functions:
         finer = _mixed(finer ^ _sliding(np.minimum, _hashes(shingles, seed), width, 0), 1)
-    cell = np.repeat(np.arange(len(cells)), [stop - start for _, start, stop in cells])
-    at = np.concatenate([np.arange(start, stop) for _, start, stop in cells])
+    sizes = stops - starts
+    cell = np.repeat(np.arange(len(keys)), sizes)
+    at = np.arange(len(cell)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
     cell, at = cell[~settled[at]], at[~settled[at]]
-    key = _mixed(np.array([x[0] for x in cells], np.int64).view(np.uint64)[cell] ^ finer[at], 1)
-    new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (cell[1:] != cell[:-1]) | (np.diff(at) > 1)]) if len(at) else at
-    return at[new], at[np.append(new[1:], len(at)) - 1] + 1 if len(at) else at, key[new]
+    if not len(at):
+        return at, at, np.zeros(0, np.uint64)
+    key = _mixed(keys[cell] ^ finer[at], 1)
+    new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (cell[1:] != cell[:-1]) | (np.diff(at) > 1)])
+    return at[new], at[np.append(new[1:], len(at)) - 1] + 1, key[new]
 
 
 def alike_passages(shingles: np.ndarray, others: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -151,27 +158,86 @@ def spans_of(shared: np.ndarray, alike: np.ndarray, width: int) -> list[tuple[in
     return list(zip(first[np.append(0, new)].tolist(), end[np.append(new, len(end)) - 1].tolist()))
 
 
-def _cells(texts: DataFrame, width: int) -> DataFrame:
+def _packed(cells: np.ndarray, nodes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> bytes:
+    """Cells as one value: numbers byte by byte, so that their leading zeros compress, and nodes in runs."""
+    planes = [x.view(np.uint8).reshape(len(cells), -1).T.tobytes() for x in (cells, starts.astype(np.int32), (stops - starts).astype(np.int32))]
+    return b"".join([nodes.tobytes(), *planes])
+
+
+def _unpacked(value: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    count = len(value) // 24
+    planes = np.frombuffer(value, np.uint8)[8 * count :].reshape(16, count)
+    cells, starts, lengths = (np.ascontiguousarray(planes[a:b].T).view(kind).ravel() for a, b, kind in ((0, 8, np.uint64), (8, 12, np.int32), (12, 16, np.int32)))
+    return cells, np.frombuffer(value, np.int64, count), starts, starts + lengths
+
+
+def _dealt(keys: np.ndarray, nodes: np.ndarray, starts: np.ndarray, stops: np.ndarray, buckets: int, spare: int) -> Iterator[tuple[int, bytes]]:
+    """Cells packed by the bucket of their key.
+
+    A bucket has to see only two texts of each cell to know that it is shared.  The cell's other texts
+    go to the bucket ``spare``, a negative number, so a very common passage doesn't fill one bucket.
+    """
+    bucket = (keys >> np.uint64(40)) % np.uint64(buckets)
+    keys = keys & np.uint64(2**48 - 1) | bucket << np.uint64(48)
+    order = np.argsort(keys, kind="stable")
+    key, node = keys[order], nodes[order]
+    new_key = np.append(True, key[1:] != key[:-1])
+    text = np.cumsum(new_key | np.append(True, node[1:] != node[:-1]))
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.where(text - text[new_key][np.cumsum(new_key) - 1] < 2, bucket[order].astype(np.int64), spare)
+    order = np.lexsort((starts, nodes, place))
+    for part in np.split(order, np.flatnonzero(np.diff(place[order])) + 1):
+        yield int(place[part[0]]), _packed(keys[part], nodes[part], starts[part], stops[part])
+
+
+def _shared_cells(texts: DataFrame, width: int) -> DataFrame:
+    """The cells that more than one text has: ``cell``, ``node``, and the passages from ``start`` to before ``stop``.
+
+    Few cells are shared, so they are packed for the shuffle that finds those.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // BUCKET_BYTES
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, nodes, size, seen = [], [], 0, set()
+        spare = TaskContext.get().partitionId()
+
+        def packed() -> pa.RecordBatch:
+            ends = np.cumsum([len(x) for x in held])[1::2]
+            starts, stops, keys = passage_cells(np.concatenate(held), width)
+            owner = np.searchsorted(ends, starts, "right")
+            before = np.append(0, ends)[owner]
+            rows = list(_dealt(keys, np.array(nodes)[owner], starts - before, stops - before, buckets, -1 - spare % buckets))
+            return pa.RecordBatch.from_arrays([pa.array([x[0] for x in rows], pa.int64()), pa.array([x[1] for x in rows], pa.binary())], names=["bucket", "cells"])
+
         for batch in batches:
-            held, nodes, size = [], [], 0
-            last = batch.num_rows - 1
-            for i, (node, text) in enumerate(zip(batch.column("node").to_pylist(), utf8(batch.column("text")))):
+            for node, text in zip(batch.column("node").to_pylist(), utf8(batch.column("text"))):
+                if node in seen:
+                    continue
+                seen.add(node)
                 shingles = shingle_codes(word_codes(text))
                 if len(shingles) >= width:
                     held += [shingles, np.zeros(1, np.uint64)]
                     nodes.append(node)
                     size += len(shingles) + 1
-                if nodes and (size > 1_000_000 or i == last):
-                    ends = np.cumsum([len(x) for x in held])[1::2]
-                    starts, stops, keys = passage_cells(np.concatenate(held), width)
-                    owner = np.searchsorted(ends, starts, "right")
-                    before = np.append(0, ends)[owner]
-                    columns = [keys.view(np.int64), np.array(nodes)[owner], (starts - before).astype(np.int32), (stops - before).astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["cell", "node", "start", "stop"])
-                    held, nodes, size = [], [], 0
-
-    return texts.select("node", "text").mapInArrow(run, "cell bigint, node bigint, start int, stop int")
+                if size > 1_000_000:
+                    yield packed()
+                    held, nodes, size, spare = [], [], 0, spare + 1
+        if nodes:
+            yield packed()
+
+    def shared(bucket: pa.Table) -> pa.Table:
+        cells, nodes, starts, stops = (np.concatenate(x) for x in zip(*map(_unpacked, bucket["cells"].to_pylist())))
+        if bucket["bucket"][0].as_py() >= 0:
+            order = np.argsort(cells)
+            first = np.flatnonzero(np.append(True, np.diff(cells[order]) > 0))
+            several = np.minimum.reduceat(nodes[order], first) < np.maximum.reduceat(nodes[order], first)
+            kept = order[np.repeat(several, np.diff(np.append(first, len(order))))]
+            cells, nodes, starts, stops = cells[kept], nodes[kept], starts[kept], stops[kept]
+        return pa.table({"cell": cells.view(np.int64), "node": nodes, "start": starts, "stop": stops})
+
+    dealt = texts.select("node", "text").mapInArrow(run, "bucket bigint, cells binary")
+    return dealt.groupBy("bucket").applyInArrow(shared, "cell bigint, node bigint, start int, stop int")
 
 
 def _words(texts: DataFrame) -> DataFrame:
@@ -188,18 +254,26 @@ def _compared(pairs: DataFrame, words: DataFrame, width: int, similarity: float,
     schema = pa.schema([("node", pa.int64()), ("keeper", pa.int64()), ("kept", pa.bool_()), ("start", pa.int64()), ("end", pa.int64()), ("cell", pa.int64())])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = lru_cache(1000)(lambda words: shingle_codes(np.frombuffer(words, np.uint16)))
         for batch in batches:
-            for node, keeper, mine, theirs, cells in zip(*(x.to_pylist() for x in batch.columns)):
-                mine, theirs = (shingle_codes(np.frombuffer(x, np.uint16)) for x in (mine, theirs))
+            ends = np.cumsum(pc.list_value_length(batch.column("cells")))
+            cells = batch.column("cells").flatten()
+            keys, starts, stops = (np.array(cells.field(x)).astype(np.int64) for x in ("cell", "start", "stop"))
+            found, again = [], [(np.zeros(0, np.int64),) * 4]
+            for i, (node, keeper, mine, theirs) in enumerate(zip(*(x.to_pylist() for x in batch.columns[:4]))):
+                mine, theirs = shingles(mine), shingles(theirs)
                 shared, alike = alike_passages(mine, theirs, width, similarity)
-                rows = [(node, keeper, False, *x, None) for x in spans_of(shared, alike, width)]
-                if rows:
-                    rows += [(node, keeper, True, *x, None) for x in spans_of(*alike_passages(theirs, mine, width, similarity), width)]
-                if cells:
-                    starts, stops, keys = finer_cells(mine, width, [(x["cell"], x["start"], x["stop"]) for x in cells], alike, functions)
-                    rows += [(node, None, None, *x) for x in zip(starts.tolist(), stops.tolist(), keys.view(np.int64).tolist())]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), schema.types)], schema=schema)
+                if spans := spans_of(shared, alike, width):
+                    found += [(node, keeper, False, *x) for x in spans]
+                    found += [(node, keeper, True, *x) for x in spans_of(*alike_passages(theirs, mine, width, similarity), width)]
+                own = slice(ends[i - 1] if i else 0, ends[i])
+                if own.start < own.stop:
+                    first, last, finer = finer_cells(mine, width, keys[own].view(np.uint64), starts[own], stops[own], alike, functions)
+                    again.append((np.full(len(first), node), first, last, finer.view(np.int64)))
+            if found:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*found)), pa.nulls(len(found), pa.int64())], schema=schema)
+            nodes, first, last, finer = (pa.array(np.concatenate(x)) for x in zip(*again))
+            yield pa.RecordBatch.from_arrays([nodes, pa.nulls(len(nodes), pa.int64()), pa.nulls(len(nodes), pa.bool_()), first, last, finer], schema=schema)
 
     columns = both.select("node", "keeper", "words", "kept_words", "cells")
     return columns.mapInArrow(verify, "node bigint, keeper bigint, kept boolean, start bigint, end bigint, cell bigint")
@@ -213,11 +287,11 @@ def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFr
     do.  That splits cells of texts with only a short phrase in common, so few rounds are needed.
     """
     width = least_words - SHINGLE + 1
-    cells, words, links = _cells(texts, width), None, []
+    cells, words, links = saved(_shared_cells(texts, width)), None, []
     used = 2 + GROUPS * JOINED
     while True:
-        cell = Window.partitionBy("cell")
-        held = cells.withColumns({"keeper": F.min("node").over(cell), "held": F.count("*").over(cell)}).where("node > keeper")
+        keepers = cells.groupBy("cell").agg(F.min("node").alias("keeper"), F.count("*").alias("held")).where("held > 1")
+        held = cells.join(keepers, "cell").where("node > keeper")
         again = F.when(F.col("held") > 2, F.struct("cell", "start", "stop"))
         pairs = held.groupBy("node", "keeper").agg(F.collect_list(again).alias("cells"))
         if words is None:
