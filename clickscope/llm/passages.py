@@ -138,11 +138,11 @@ def finer_cells(shingles: np.ndarray, width: int, keys: np.ndarray, starts: np.n
 
 
 def alike_passages(shingles: np.ndarray, others: np.ndarray, width: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which shingles are among ``others``, and which passages of ``width`` shingles nearly all are.
+    """Which shingles are among the sorted ``others``, and which passages of ``width`` shingles nearly all are.
 
     Two sets of one size have a Jaccard similarity of ``s`` if they share ``2 s / (1 + s)`` of their members.
     """
-    shared = np.isin(shingles, others)
+    shared = others[np.minimum(np.searchsorted(others, shingles), len(others) - 1)] == shingles
     found = np.concatenate([[0], np.cumsum(shared)])
     return shared, found[width:] - found[:-width] >= width * 2 * similarity / (1 + similarity) - 1e-9
 
@@ -254,18 +254,22 @@ def _compared(pairs: DataFrame, words: DataFrame, width: int, similarity: float,
     schema = pa.schema([("node", pa.int64()), ("keeper", pa.int64()), ("kept", pa.bool_()), ("start", pa.int64()), ("end", pa.int64()), ("cell", pa.int64())])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(1000)(lambda words: shingle_codes(np.frombuffer(words, np.uint16)))
+        @lru_cache(200)
+        def shingles(words: bytes) -> tuple[np.ndarray, np.ndarray]:
+            codes = shingle_codes(np.frombuffer(words, np.uint16))
+            return codes, np.sort(codes)
+
         for batch in batches:
             ends = np.cumsum(pc.list_value_length(batch.column("cells")))
             cells = batch.column("cells").flatten()
             keys, starts, stops = (np.array(cells.field(x)).astype(np.int64) for x in ("cell", "start", "stop"))
             found, again = [], [(np.zeros(0, np.int64),) * 4]
             for i, (node, keeper, mine, theirs) in enumerate(zip(*(x.to_pylist() for x in batch.columns[:4]))):
-                mine, theirs = shingles(mine), shingles(theirs)
-                shared, alike = alike_passages(mine, theirs, width, similarity)
+                (mine, my_order), (theirs, their_order) = shingles(mine), shingles(theirs)
+                shared, alike = alike_passages(mine, their_order, width, similarity)
                 if spans := spans_of(shared, alike, width):
                     found += [(node, keeper, False, *x) for x in spans]
-                    found += [(node, keeper, True, *x) for x in spans_of(*alike_passages(theirs, mine, width, similarity), width)]
+                    found += [(node, keeper, True, *x) for x in spans_of(*alike_passages(theirs, my_order, width, similarity), width)]
                 own = slice(ends[i - 1] if i else 0, ends[i])
                 if own.start < own.stop:
                     first, last, finer = finer_cells(mine, width, keys[own].view(np.uint64), starts[own], stops[own], alike, functions)
