@@ -18,6 +18,20 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def saved_step(df: DataFrame) -> DataFrame:
+    """``saved``, after which the executors' shuffle files that led to the result are removed at once.
+
+    For loops that shuffle much: Spark otherwise keeps those files until its driver collects garbage.
+    """
+    setting, conf = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", df.sparkSession.conf
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return saved(df.select("*"))  # the setting holds for frames that are made under it
+    finally:
+        conf.set(setting, before)
+
+
 def keyed_text(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Only the id and the text, under fixed names, so that no other column can clash."""
     return docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))

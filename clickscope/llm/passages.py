@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from clickscope.llm.common import keyed_text, saved, utf8
+from clickscope.llm.common import keyed_text, saved_step, utf8
 
 SHINGLE = 5
 #: Functions whose min-hashes make one cell, and how many such groups there are.
@@ -291,7 +291,7 @@ def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFr
     do.  That splits cells of texts with only a short phrase in common, so few rounds are needed.
     """
     width = least_words - SHINGLE + 1
-    cells, words, links = saved(_shared_cells(texts, width)), None, []
+    cells, words, links = saved_step(_shared_cells(texts, width)), None, []
     used = 2 + GROUPS * JOINED
     while True:
         keepers = cells.groupBy("cell").agg(F.min("node").alias("keeper"), F.count("*").alias("held")).where("held > 1")
@@ -299,12 +299,12 @@ def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFr
         again = F.when(F.col("held") > 2, F.struct("cell", "start", "stop"))
         pairs = held.groupBy("node", "keeper").agg(F.collect_list(again).alias("cells"))
         if words is None:
-            pairs = saved(pairs)
+            pairs = saved_step(pairs)
             wanted = pairs.select("node").union(pairs.select("keeper")).distinct()
-            words = saved(_words(texts).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+            words = saved_step(_words(texts).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
         functions = range(used, used + len(links))
         used = functions.stop
-        compared = saved(_compared(pairs, words, width, similarity, functions))
+        compared = saved_step(_compared(pairs, words, width, similarity, functions))
         links.append(compared.where("cell is null").drop("cell"))
         cells = compared.where("cell is not null").select("cell", "node", "start", F.col("end").alias("stop"))
         if cells.isEmpty():
@@ -332,7 +332,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     texts = keyed_text(docs, doc_id, text).withColumn("node", F.xxhash64("text")).where("text is not null")
     members = _members(texts)
-    links = saved(_text_links(texts, least_words, similarity))
+    links = saved_step(_text_links(texts, least_words, similarity))
     keepers = members.select(F.col("node").alias("keeper"), F.col("first_id").alias("kept_in"))
     spans = links.select(F.when(F.col("kept"), F.col("keeper")).otherwise(F.col("node")).alias("node"), "keeper", "start", "end").distinct()
     spans = spans.join(keepers, "keeper").join(members.select("node", "first_id"), "node").select(F.col("first_id").alias("doc_id"), "start", "end", "kept_in")
