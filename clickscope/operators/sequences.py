@@ -25,7 +25,7 @@ def next_in_group(
     order: Sequence[str],
     value: str,
     bucket: Column,
-    end_value: str | None = None,
+    end_value: str | bytes | None = None,
 ) -> DataFrame:
     """Pairs ``(group, from_value, to_value)`` of each row and the next row of its group.
 

@@ -7,24 +7,30 @@ view of a session goes to ``exit``.  The pairing uses the skew-split window of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickscope.operators.facts import PVID, SID, URL
 from clickscope.operators.graph import absorption_probability, page_rank
 from clickscope.operators.sequences import gap_runs, next_in_group
+from clickscope.plans.outputs import ensure_checkpoint_dir
 
 EXIT = "exit"
 THANK_YOU = "/thank-you-for-your-order"
 
 
-def view_transitions(pageviews: DataFrame, with_exit: bool = False, ids_per_bucket: int = 1 << 20) -> DataFrame:
-    """``(website_session_id, from_url, to_url)`` for each view and the next one of its session, by view id."""
+def view_transitions(pageviews: DataFrame, exit_value: str | bytes | None = None, ids_per_bucket: int = 1 << 20) -> DataFrame:
+    """``(website_session_id, from_url, to_url)`` for each view and the next one of its session, by view id.
+
+    With ``exit_value``, the last view of a session leads there.
+    """
     # Copies of a view are identical rows, so a distinct over the pruned
     # columns removes them with a hash aggregate, collapsing copies map-side.
     views = pageviews.select(SID, PVID, URL).distinct()
     pairs = next_in_group(
-        views, SID, [PVID], URL, F.floor(F.col(PVID) / ids_per_bucket), EXIT if with_exit else None
+        views, SID, [PVID], URL, F.floor(F.col(PVID) / ids_per_bucket), exit_value
     )
     return pairs.select(SID, F.col("from_value").alias("from_url"), F.col("to_value").alias("to_url"))
 
@@ -66,21 +72,38 @@ FROM v GROUP BY 1
 """
 
 
+def _page_key(url: str) -> bytes:
+    """``_page_keys`` of one url."""
+    return hashlib.sha256(url.encode()).digest()[:16]
+
+
+def _page_keys() -> Column:
+    """Half of a url's SHA-256, which stands for the url: click ids can make the urls themselves very long."""
+    return F.substring(F.unhex(F.sha2(F.col(URL), 256)), 1, 16)
+
+
 def page_edges(pageviews: DataFrame, with_exit: bool) -> DataFrame:
-    """Weighted url-to-url edges ``(src, dst, weight)`` from all sessions' transitions."""
-    t = view_transitions(pageviews, with_exit=with_exit)
-    return t.groupBy(F.col("from_url").alias("src"), F.col("to_url").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
+    """Weighted edges ``(src, dst, weight)`` between the urls' keys from all sessions' transitions."""
+    t = view_transitions(pageviews.withColumn(URL, _page_keys()), exit_value=_page_key(EXIT) if with_exit else None)
+    edges = t.groupBy(F.col("from_url").alias("src"), F.col("to_url").alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
+    ensure_checkpoint_dir(pageviews.sparkSession)
+    return edges.checkpoint()  # read several times
+
+
+def _with_urls(values: DataFrame, pageviews: DataFrame, name: str) -> DataFrame:
+    """``x`` of every url as column ``name``, from rows ``(node, x)`` by the urls' keys."""
+    urls = pageviews.select(URL).distinct().withColumn("key", _page_keys())
+    return urls.join(values, F.col("key").eqNullSafe(F.col("node"))).select(URL, F.col("x").alias(name))
 
 
 def checkout_absorption_probability(pageviews: DataFrame, target: str = THANK_YOU) -> DataFrame:
     """Per url: chance a visitor there eventually reaches the thank-you page before leaving the site."""
-    h = absorption_probability(page_edges(pageviews, with_exit=True), target)
-    return h.where(F.col("node") != EXIT).select(F.col("node").alias(URL), F.col("x").alias("probability"))
+    h = absorption_probability(page_edges(pageviews, with_exit=True), _page_key(target))
+    return _with_urls(h, pageviews, "probability").where(F.col(URL) != EXIT)
 
 
 def page_transition_rank(pageviews: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of urls over the page-to-page transition graph (exits ignored)."""
     edges = page_edges(pageviews, with_exit=False)
-    urls = pageviews.select(F.col(URL).alias("node")).distinct()
-    r = page_rank(edges, urls, damping)
-    return r.select(F.col("node").alias(URL), F.col("x").alias("rank"))
+    keys = pageviews.select(_page_keys().alias("node")).distinct()
+    return _with_urls(page_rank(edges, keys, damping), pageviews, "rank")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -133,3 +134,19 @@ def test_duration_quantiles_have_ranks_within_one_percent(spark):
             hi = sum(1 for x in vals if x <= v)
             target = q * len(vals)
             assert lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
+
+
+def _rarely_seen_nodes(spark):
+    """Two common pages, and 40 that were opened once or twice, some of them one after the other."""
+    edges = [("a", "goal", 9), ("a", "b", 1), ("b", "exit", 9), ("b", "a", 1), ("r0", "r0", 1)]
+    for i in range(40):
+        edges += [("ab"[i % 2] if i % 3 else f"r{(i + 1) % 40}", f"r{i}", 1), (f"r{i}", ["a", "b", f"r{(i + 7) % 40}"][i % 3], 1), (f"r{i}", "exit", 20)]
+    return spark.createDataFrame(edges, "src string, dst string, weight long")
+
+
+def test_ranks_are_the_same_when_rare_nodes_are_substituted(spark):
+    whole, condensed = ({r.node: r.x for r in page_rank(_rarely_seen_nodes(spark), damping=0.1, few_nodes=n).collect()} for n in (1000, 0))
+    assert len(whole) == 44 and condensed == pytest.approx(whole, abs=1e-11)
+    # A tree condenses to nothing, so that no step of iteration changes anything.
+    tree = spark.createDataFrame([(f"t{i // 3}", f"t{i}", 1) for i in range(1, 27)], "src string, dst string, weight long")
+    assert page_rank(tree, few_nodes=0, steps_per_job=1, max_iter=1).count() == 27
