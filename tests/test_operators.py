@@ -150,3 +150,8 @@ def test_ranks_are_the_same_when_rare_nodes_are_substituted(spark):
     # A tree condenses to nothing, so that no step of iteration changes anything.
     tree = spark.createDataFrame([(f"t{i // 3}", f"t{i}", 1) for i in range(1, 27)], "src string, dst string, weight long")
     assert page_rank(tree, few_nodes=0, steps_per_job=1, max_iter=1).count() == 27
+
+
+def test_absorption_is_the_same_when_rare_nodes_are_substituted(spark):
+    whole, condensed = ({r.node: r.x for r in absorption_probability(_rarely_seen_nodes(spark), "goal", few_nodes=n).collect()} for n in (1000, 0))
+    assert len(whole) == 44 and condensed == pytest.approx(whole, abs=1e-11) and 0.3 < whole["a"] < 0.5
