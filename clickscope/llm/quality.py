@@ -1,22 +1,26 @@
 """Document quality by pairwise ranking.
 
-A Bradley-Terry model gives each document a worth so that, of a good and a bad one, the good one
-is worth more: logistic loss on the difference of the pair's features.  The share of bad documents
-then sets the quantile of the worths at which a document counts as good.
+Each document gets a worth so that, of a good and a bad one, the good one is worth more.  The loss
+is the mean of ``exp(worth of the bad one - worth of the good one)`` over all pairs.  It is a product
+of one sum over the good documents and one over the bad ones, so a pass over the documents covers
+every pair.  The share of bad documents then sets the quantile of the worths at which a document
+counts as good.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.llm.common import keyed_text, text_features, thinned
+from clickscope.llm.common import keyed_text, saved, text_features, thinned
 
 #: A document that scores at least this counts as good.
 GOOD = 0.7
@@ -50,8 +54,11 @@ class QualityModel:
     weights: np.ndarray
     threshold: float
 
+    def scaled(self, rows: np.ndarray) -> np.ndarray:
+        return np.clip((rows - self.mean) / self.spread, -8, 8)
+
     def worth(self, rows: np.ndarray) -> np.ndarray:
-        return np.clip((rows - self.mean) / self.spread, -8, 8) @ self.weights
+        return self.scaled(rows) @ self.weights
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Worth as a number from 0 to 1, with the threshold at ``GOOD``."""
@@ -59,58 +66,99 @@ class QualityModel:
         return 1 / (1 + np.exp(-above) * (1 - GOOD) / GOOD)
 
 
-def weighted_quantile(values: np.ndarray, weights: np.ndarray, share: float) -> float:
-    """The value below which ``share`` of the weight lies, interpolated between the middles of the values' weights."""
-    order = np.argsort(values, kind="stable")
-    upto = np.cumsum(weights[order])
-    return float(np.interp(share, (upto - weights[order] / 2) / upto[-1], values[order]))
+#: Adds up what a function returns for blocks of rows: their features, and whether each is good.
+Total = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray]
 
 
-def fit_ranking(rows: np.ndarray, good: np.ndarray, pairs: int = 60_000, ridge: float = 1e-3, seed: int = 7, good_share: float | None = None) -> QualityModel:
-    """Fit worths to random pairs of one good and one bad row, by Newton's method.
+def _kth_worth(model: QualityModel, total: Total, place: float, weights: tuple[float, float]) -> float:
+    """The worth at which the summed weight of (bad, good) rows, from the lowest worth on, reaches ``place``."""
+    low, width = -8 * np.abs(model.weights).sum() - 1e-9, 16 * np.abs(model.weights).sum() + 2e-9
+    for _ in range(4):  # each pass looks into one of 4096 bins of the last one
 
-    ``good_share`` is the share of good documents where ``rows`` were sampled; without it, that of ``rows``.
-    Without both kinds there is nothing to rank: every text then scores ``GOOD``.
-    """
-    size = rows.shape[1]
-    if good.all() or not good.any():
+        def count(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
+            cell = np.clip(np.floor((model.worth(rows) - low) / width * 4096), -1, 4096).astype(int) + 1
+            return np.bincount(cell, np.where(good, weights[1], weights[0]), 4098)
+
+        upto = np.cumsum(total(count))[:-1]
+        low, width = low + width * (min(max(1, int(np.searchsorted(upto, place))), 4096) - 1) / 4096, width / 4096
+    return low + width / 2
+
+
+def _fit(total: Total, size: int, ridge: float, good_share: float | None) -> QualityModel:
+    """Fit worths to all pairs of a good and a bad row by Newton's method; ``total`` reaches the rows."""
+    sums = total(lambda rows, good: np.concatenate([[len(rows), good.sum()], rows.sum(axis=0), (rows**2).sum(axis=0)]))
+    n, n_good = sums[:2]
+    if n_good in (0, n):
         return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), 0.0)
-    mean, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-6
-    model = QualityModel(mean, spread, np.zeros(size), 0.0)
-    scaled, draw = np.clip((rows - mean) / spread, -8, 8), np.random.default_rng(seed)
-    apart = scaled[draw.choice(np.flatnonzero(good), pairs)] - scaled[draw.choice(np.flatnonzero(~good), pairs)]
-    for _ in range(30):
-        wrong = 1 / (1 + np.exp(np.clip(apart @ model.weights, -500, 500)))
-        slope = apart.T @ wrong / pairs - ridge * model.weights
-        curve = (apart * (wrong * (1 - wrong))[:, None]).T @ apart / pairs + ridge * np.eye(size)
+    mean = sums[2 : size + 2] / n
+    model = QualityModel(mean, np.sqrt(np.maximum(sums[size + 2 :] / n - mean**2, 0)) + 1e-6, np.zeros(size), 0.0)
+
+    def moments(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
+        scaled, found = model.scaled(rows), []
+        for rows_of_label, sign in ((scaled[good], -1), (scaled[~good], 1)):
+            share = np.exp(np.clip(sign * (rows_of_label @ model.weights), -600, 600))
+            found += [[share.sum()], share @ rows_of_label, ((rows_of_label * share[:, None]).T @ rows_of_label).ravel()]
+        return np.concatenate(found)
+
+    for _ in range(50):
+        slope, curve = ridge * model.weights, ridge * np.eye(size)
+        for part, sign in zip(np.split(total(moments), 2), (-1, 1)):
+            centre = part[1 : size + 1] / part[0]
+            slope, curve = slope + sign * centre, curve + part[size + 1 :].reshape(size, size) / part[0] - np.outer(centre, centre)
         step = np.linalg.solve(curve, slope)
-        model.weights = model.weights + step * min(1, 5 / np.abs(step).max())
+        model.weights = model.weights - step * min(1, 1 / max(1e-300, np.abs(step).max()))
         if np.abs(step).max() < 1e-6:
             break
-    share = good.mean() if good_share is None else good_share
-    weights = np.where(good, share / good.mean(), (1 - share) / (1 - good.mean()))
-    model.threshold = weighted_quantile(model.worth(rows), weights, 1 - share)
+    share = n_good / n if good_share is None else good_share
+    weights = ((1 - share) * n / (n - n_good), share * n / n_good)
+    model.threshold = float(np.mean([_kth_worth(model, total, (1 - share) * n + x, weights) for x in (-0.5, 0.5)]))
     return model
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", documents: int = 15_000) -> QualityModel:
-    """Learn from the documents that ``labels`` marks 1 (good) or 0 (bad).
+def fit_ranking(rows: np.ndarray, good: np.ndarray, ridge: float = 0.01, good_share: float | None = None) -> QualityModel:
+    """Fit worths to all pairs of one good and one bad row.
+
+    ``good_share`` is the share of good documents where ``rows`` were sampled; without it, that of ``rows``.
+    Without both kinds there is nothing to rank: every text then scores ``GOOD``.
+    """
+    return _fit(lambda block: block(rows, good), rows.shape[1], ridge, good_share)
+
+
+def _total(shapes: DataFrame, size: int) -> Total:
+    """Sums over the rows ``(features, label)`` of a table; only the sums reach the driver."""
+
+    def total(block: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = block(np.zeros((0, size)), np.zeros(0, bool))
+            for batch in batches:
+                rows = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+                found = found + block(rows, batch.column("label").to_numpy(zero_copy_only=False) == 1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found, pa.float64())], names=["place", "value"])
+
+        sums = shapes.select("features", "label").mapInArrow(run, "place bigint, value double").groupBy("place").agg(F.sum("value")).collect()
+        return np.array([value for _, value in sorted(sums)]) if sums else block(np.zeros((0, size)), np.zeros(0, bool))
+
+    return total
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", documents: int | None = None) -> QualityModel:
+    """Learn from all documents that ``labels`` marks 1 (good) or 0 (bad).
 
-    At most about ``documents`` of each label are read, chosen by a hash of their ids.  Only their
-    features reach the driver.  The threshold follows the share of good ones among all labelled ids, so
-    it doesn't depend on the sample's size.  Ids with contradicting labels are left out, and repeated ids count once.
+    For a quick trial, ``documents`` restricts each label to about so many; the threshold follows the
+    share of good ones among all labelled ids even then.  Ids with contradicting labels are left out,
+    and repeated ids count once.
     """
     marks = labels.select(labels[doc_id].alias("doc_id"), labels[label].cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     marks = marks.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most")).where("label = most").drop("most")
-    share = marks.agg(F.avg("label")).first()[0]
-    marks = thinned(marks, "label", "doc_id", documents)
-    read = keyed_text(docs, doc_id, text).join(F.broadcast(marks.select("doc_id")), "doc_id", "left_semi")
+    share = None
+    if documents is not None:
+        share = marks.agg(F.avg("label")).first()[0]
+        marks = thinned(marks, "label", "doc_id", documents)
     column = T.StructField("features", T.ArrayType(T.DoubleType()))
-    shapes = text_features(read, [column], lambda texts: [[features(x) for x in texts]]).dropDuplicates(["doc_id"])
-    rows = shapes.join(marks, "doc_id").orderBy("doc_id").select("features", "label").collect()
-    if not rows:
-        return fit_ranking(np.zeros((0, len(features(b"")))), np.zeros(0, bool))
-    return fit_ranking(np.array([x[0] for x in rows]), np.array([x[1] == 1 for x in rows]), good_share=share)
+    shapes = text_features(keyed_text(docs, doc_id, text), [column], lambda texts: [[features(x) for x in texts]])
+    shapes = saved(shapes.join(marks, "doc_id").groupBy("doc_id").agg(F.min("features").alias("features"), F.min("label").alias("label")))
+    size = len(features(b""))
+    return _fit(_total(shapes, size), size, 0.01, share)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -77,6 +77,20 @@ def test_ranking_without_both_labels_accepts_everything():
     assert (model.score(np.zeros((2, 2))) >= GOOD - 1e-12).all()
 
 
+def test_ranking_covers_every_pair():
+    draw = np.random.default_rng(5)
+    rows, good = draw.normal(size=(300, 3)), draw.random(300) < 0.7
+    rows[good] += [1, 0, 0.5]
+    model = fit_ranking(rows, good, ridge=0.01)
+
+    def loss(weights):
+        worth = model.scaled(rows) @ weights
+        return np.log(np.exp(worth[~good][:, None] - worth[good]).mean()) + 0.005 * weights @ weights
+
+    slope = [(loss(model.weights + x) - loss(model.weights - x)) / 2e-4 for x in np.eye(3) * 1e-4]
+    assert np.abs(slope).max() < 1e-6 and (model.worth(rows) >= model.threshold).sum() == good.sum()
+
+
 def test_lattice_sums_over_all_splits():
     lattice = PieceLattice(VOCABULARY)
 
