@@ -49,16 +49,31 @@ def propensity_frame(sessions: DataFrame, pageviews: DataFrame, orders: DataFram
 
 
 def _alike(combos: DataFrame, column: str) -> DataFrame:
-    """For each value of ``column``: the group it belongs to (``group``) and the group's size (``members``).
+    """For each value of ``column``: the group it belongs to (``group``) and its ``sessions``.
 
     Values are in one group if they have the same weights in every combination of the other columns.
-    Two sums of 64-bit hashes stand for those weights, so a value with very many combinations needs no list.
+    Two sums of 64-bit hashes stand for those weights and name the group, so neither a value with very
+    many combinations nor a group with very many values comes together in one task.
     """
     rest = [c for c in combos.columns if c != column]
-    prints = [F.sum(F.xxhash64(F.lit(seed), *rest).cast("decimal(38,0)")).alias(f"print_{seed}") for seed in (1, 2)]
-    values = combos.groupBy(column).agg(*prints)
-    groups = values.groupBy("print_1", "print_2").agg(F.min(column).alias("group"), F.count(F.lit(1)).alias("members"))
-    return values.join(groups, ["print_1", "print_2"]).select(column, "group", "members")
+    prints = [F.sum(F.xxhash64(F.lit(seed), *rest).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    return combos.groupBy(column).agg(F.concat_ws(":", *prints).alias("group"), F.sum("weight").alias("sessions"))
+
+
+def look_up(rows: DataFrame, values: DataFrame, column: str, result: str, common: float) -> DataFrame:
+    """``rows`` with ``result`` of their ``column``'s value in place of ``column``; ``values`` has every value once.
+
+    A join would send all sessions with one value to one task.  Values with at least ``common``
+    ``sessions`` therefore go to all tasks, and their rows take part in the join for the other values
+    under keys of their own: a value begins with ``=`` or is empty.
+    """
+    usual, rare = values.where(F.col("sessions") >= common), values.where(F.col("sessions") < common)
+    found = rows.join(F.broadcast(usual.select(column, result)), column, "left")
+    if not rare.isEmpty():
+        key = F.when(F.col(result).isNull(), F.col(column)).otherwise(F.concat(F.lit("+"), F.col(SID).cast("string")))
+        rare = rare.select(F.col(column).alias("_key"), F.col(result).alias("_rare"))
+        found = found.withColumn("_key", key).drop(column).join(rare, "_key", "left").withColumn(result, F.coalesce(result, "_rare"))
+    return found.drop(column, "_key", "_rare")
 
 
 def _newton(combos: DataFrame, columns: dict[str, dict[str, tuple[int, float]]], l2: float, tol: float, max_steps: int) -> np.ndarray:
@@ -143,14 +158,15 @@ def conversion_propensity_model(
         groups[c] = _alike(combos, c).checkpoint()
         rest = [x for x in combos.columns if x not in (c, "weight")]
         combos = combos.join(groups[c], c).groupBy(*rest, F.col("group").alias(c)).agg(F.sum("weight").alias("weight")).checkpoint()
-        members = groups[c].select("group", "members").distinct().collect()
+        members = groups[c].groupBy("group").count().collect()
         columns[c] = {group: (place + i, n**-0.5) for i, (group, n) in enumerate(members)}
         place += len(members)
     weights = _newton(combos, columns, l2, tol, max_steps)
     margin = F.lit(float(weights[-1])) + F.lit(float(weights[-2])) * F.col("is_repeat_session")
-    for c, known in columns.items():
-        fitted = sessions.sparkSession.createDataFrame([(g, float(weights[i] * x)) for g, (i, x) in known.items()], f"group string, {c}_weight double")
-        frame = frame.join(groups[c].join(fitted, "group").select(c, f"{c}_weight"), c)
+    common = combos.agg(F.sum("weight")).first()[0] / 1000  # so at most 1000 values are common
+    for c in CATEGORICAL:  # landing pages last: only they have many rare values
+        fitted = sessions.sparkSession.createDataFrame([(g, float(weights[i] * x)) for g, (i, x) in columns[c].items()], f"group string, {c}_weight double")
+        frame = look_up(frame, groups[c].join(F.broadcast(fitted), "group"), c, f"{c}_weight", common)
         margin = margin + F.col(f"{c}_weight")
     return frame.select(SID, "label", (1 / (1 + F.exp(-margin))).alias("probability"))
 

@@ -323,6 +323,21 @@ def test_propensity_accepts_an_empty_campaign(spark):
     assert len(found) == 12 and abs(sum(r.probability for r in found) - 3) < 1e-4
 
 
+def test_sessions_of_a_common_value_stay_spread_over_tasks(spark):
+    rows = spark.range(4000).select(F.col("id").alias("website_session_id"), F.when(F.col("id") % 100 > 0, "=/home").otherwise(F.concat(F.lit("=/p"), "id")).alias("page"))
+    values = rows.groupBy("page").agg(F.count("page").alias("sessions"), F.max(F.length("page")).alias("size"))
+    found = models.look_up(rows, values, "page", "size", common=100)
+    assert found.columns == ["website_session_id", "size"] and found.where("size = 6").count() >= 3960 and found.where("size is null").count() == 0
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = models.look_up(rows, values, "page", "size", common=100)
+        assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_attribution_of_a_hand_made_journey_set(spark):
     # gsearch converts whoever reaches it; half of the visits from bsearch go on to gsearch.
     sessions = frame(spark, S, [
