@@ -24,6 +24,8 @@ from clickscope.llm.common import keyed_text, saved, text_features, thinned
 
 #: A document that scores at least this counts as good.
 GOOD = 0.7
+#: Labelled documents whose features one task adds up in each pass of the fit.
+ROWS_PER_TASK = 100_000
 
 _KINDS = np.zeros((256, 6))
 for _kind, _bytes in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"?-()", b"!#$%&*+/<=>@[\\]^_`{|}~", b"\n", bytes(range(128, 256)))):
@@ -125,18 +127,20 @@ def fit_ranking(rows: np.ndarray, good: np.ndarray, ridge: float = 0.01, good_sh
 
 
 def _total(shapes: DataFrame, size: int) -> Total:
-    """Sums over the rows ``(features, label)`` of a table; only the sums reach the driver."""
+    """Sums over the rows ``(features, label)`` of a table; only one list of sums for each partition reaches the driver."""
 
     def total(block: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        nothing = block(np.zeros((0, size)), np.zeros(0, bool))
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = block(np.zeros((0, size)), np.zeros(0, bool))
+            found = nothing
             for batch in batches:
                 rows = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
                 found = found + block(rows, batch.column("label").to_numpy(zero_copy_only=False) == 1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found, pa.float64())], names=["place", "value"])
+            yield pa.RecordBatch.from_arrays([pa.array([found.astype(np.float64).tobytes()], pa.binary())], names=["sums"])
 
-        sums = shapes.select("features", "label").mapInArrow(run, "place bigint, value double").groupBy("place").agg(F.sum("value")).collect()
-        return np.array([value for _, value in sorted(sums)]) if sums else block(np.zeros((0, size)), np.zeros(0, bool))
+        parts = shapes.select("features", "label").mapInArrow(run, "sums binary").collect()
+        return sum((np.frombuffer(part.sums) for part in parts), nothing)
 
     return total
 
@@ -157,6 +161,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id"
     column = T.StructField("features", T.ArrayType(T.DoubleType()))
     shapes = text_features(keyed_text(docs, doc_id, text), [column], lambda texts: [[features(x) for x in texts]])
     shapes = saved(shapes.join(marks, "doc_id").groupBy("doc_id").agg(F.min("features").alias("features"), F.min("label").alias("label")))
+    # The fit passes over these short rows dozens of times, so a task should have many of them.
+    shapes = shapes.coalesce(1 + shapes.count() // ROWS_PER_TASK)
     size = len(features(b""))
     return _fit(_total(shapes, size), size, 0.01, share)
 

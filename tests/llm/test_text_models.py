@@ -72,6 +72,26 @@ def test_quality_threshold_does_not_depend_on_the_sample(spark):
     assert kept == pytest.approx([0.9, 0.9], abs=0.04)
 
 
+def test_quality_fit_does_not_multiply_small_partitions(spark):
+    rows = [(i, f"word{i % 7} " * (1 + i % 5) + "end", i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    context, group = spark.sparkContext, "quality-fit"
+    context.setJobGroup(group, "fit over many small partitions")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        fit_quality_model(docs, docs)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages if tracker.getStageInfo(stage)) < 1000
+
+
 def test_ranking_without_both_labels_accepts_everything():
     model = fit_ranking(np.ones((3, 2)), np.ones(3, bool))
     assert (model.score(np.zeros((2, 2))) >= GOOD - 1e-12).all()
