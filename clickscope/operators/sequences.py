@@ -29,27 +29,31 @@ def next_in_group(
 ) -> DataFrame:
     """Pairs ``(group, from_value, to_value)`` of each row and the next row of its group.
 
-    Rows are ordered by ``order`` (which must be unique within a group) and
-    ``bucket`` must be non-decreasing along that order.  With ``end_value``,
-    the last row of each group also yields a pair ``(value, end_value)``.
+    Rows are ordered by ``order``, which must be unique within a group but for
+    repeated rows, which count once.  ``bucket`` must be non-decreasing along
+    that order.  With ``end_value``, the last row of each group also yields a
+    pair ``(value, end_value)``.
+
+    All rows are shuffled once, by group and bucket: repeated rows, next rows
+    and the buckets' ends are found there.
     """
-    rows = df.select(group, *order, value, bucket.alias("_b"))
-    key = F.struct(*[F.col(c) for c in order])
+    rows = df.select(group, *order, value, bucket.alias("_b")).repartition(group, "_b").distinct()
     within = Window.partitionBy(group, "_b").orderBy(*order)
-    inner = rows.select(
-        group, F.col(value).alias("from_value"), F.lead(value).over(within).alias("to_value")
-    ).where(F.col("to_value").isNotNull())
-    per_bucket = rows.groupBy(group, "_b").agg(
-        F.min_by(value, key).alias("_first"), F.max_by(value, key).alias("_last")
+    steps = rows.select(
+        group,
+        "_b",
+        F.col(value).alias("from_value"),
+        F.lead(value).over(within).alias("to_value"),
+        F.first(value).over(within).alias("_first"),
+        F.lead(F.lit(True)).over(within).alias("_more"),
     )
+    inner = steps.where(F.col("to_value").isNotNull()).select(group, "from_value", "to_value")
     across = Window.partitionBy(group).orderBy("_b")
     nxt = F.lead("_first").over(across)
     if end_value is not None:
         nxt = F.coalesce(nxt, F.lit(end_value))
-    boundary = per_bucket.select(group, F.col("_last").alias("from_value"), nxt.alias("to_value")).where(
-        F.col("to_value").isNotNull()
-    )
-    return inner.unionByName(boundary)
+    boundary = steps.where(F.col("_more").isNull()).select(group, "from_value", nxt.alias("to_value"))
+    return inner.unionByName(boundary.where(F.col("to_value").isNotNull()))
 
 
 def gap_runs(

@@ -26,12 +26,7 @@ def view_transitions(pageviews: DataFrame, exit_value: str | bytes | None = None
 
     With ``exit_value``, the last view of a session leads there.
     """
-    # Copies of a view are identical rows, so a distinct over the pruned
-    # columns removes them with a hash aggregate, collapsing copies map-side.
-    views = pageviews.select(SID, PVID, URL).distinct()
-    pairs = next_in_group(
-        views, SID, [PVID], URL, F.floor(F.col(PVID) / ids_per_bucket), exit_value
-    )
+    pairs = next_in_group(pageviews, SID, [PVID], URL, F.floor(F.col(PVID) / ids_per_bucket), exit_value)
     return pairs.select(SID, F.col("from_value").alias("from_url"), F.col("to_value").alias("to_url"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickscope.operators.graph import absorption_probability, page_rank
 from clickscope.operators.sequences import gap_runs, next_in_group
+from clickscope.plans.journeys import view_transitions
 
 from .conftest import data_dir, duck
 
@@ -40,6 +42,14 @@ def test_next_in_group_equals_a_plain_window(spark):
         assert sorted(zip(got["sid"], got["from_value"], got["to_value"])) == want
 
 
+def test_transitions_shuffle_every_view_once(spark):
+    views = spark.createDataFrame([(1, 7, "/a"), (1, 7, "/a"), (2, 7, "/b"), (3, 8, "/a")], "website_pageview_id bigint, website_session_id bigint, pageview_url string")
+    found = view_transitions(views, "exit")
+    assert sorted(found.collect()) == [(7, "/a", "/b"), (7, "/b", "exit"), (8, "/a", "exit")]
+    plan = re.sub(r"#\d+L?", "", found._jdf.queryExecution().executedPlan().toString())
+    assert set(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)) == {"website_session_id, _b", "website_session_id"}
+
+
 def test_gap_runs_equals_a_sequential_scan(spark):
     pdf = _views(11)
     df = spark.createDataFrame(pdf[["sid", "pvid", "ts"]]).withColumn("ts", F.col("ts").cast("timestamp_ntz"))
