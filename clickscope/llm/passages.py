@@ -1,9 +1,8 @@
 """Near-duplicate passages, found with compact windows.
 
-Each min-hash function sorts a text's word shingles in a Cartesian tree: a node is the minimum of
-every subsequence that contains it and stays between its next smaller neighbours, so one compact
-window stands for all subsequences that share this min-hash.  Joining the intervals of several
-functions gives cells of passages that share all their min-hashes.  Texts that share a cell are
+A min-hash function gives a passage the smallest hash of its word shingles.  Neighbouring passages
+mostly have the same one, so one compact window stands for all of them.  Joining the windows of
+several functions gives cells of passages that share all their min-hashes.  Texts that share a cell are
 compared word for word with the one of them that keeps the passage; those that only share a part of
 it with that text are compared among themselves again.
 """
@@ -35,8 +34,11 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
-    values = (values ^ np.uint64(seed * 0x2545F4914F6CDD1D % 2**64)) * _MIX
-    return (values ^ (values >> np.uint64(32))) * _MIX
+    values = values ^ np.uint64(seed * 0x2545F4914F6CDD1D % 2**64)
+    values *= _MIX
+    values ^= values >> np.uint64(32)
+    values *= _MIX
+    return values
 
 
 def word_codes(text: bytes) -> np.ndarray:
@@ -54,44 +56,34 @@ def shingle_codes(words: np.ndarray) -> np.ndarray:
     return np.maximum(codes, 1)
 
 
-def _sliding(pick: np.ufunc, values: np.ndarray, width: int, fill: int) -> np.ndarray:
-    """``pick`` over each ``width`` consecutive values, from running results within blocks."""
-    count = len(values) - width + 1
-    blocks = np.append(values, np.full(-len(values) % width, fill, values.dtype)).reshape(-1, width)
-    ahead = pick.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return pick(ahead[:count], pick.accumulate(blocks, axis=1).ravel()[width - 1 : width - 1 + count])
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of each ``width`` consecutive values, from those of spans that double."""
+    span = 1
+    while 2 * span <= width:
+        values, span = np.minimum(values[:-span], values[span:]), 2 * span
+    return np.minimum(values[: len(values) - width + span], values[width - span :])
 
 
 def _hashes(shingles: np.ndarray, seed: int) -> np.ndarray:
     """One min-hash function's value of each shingle; zeros stay zero."""
-    return np.where(shingles > 0, _mixed(shingles, seed) | np.uint64(1), np.uint64(0))
+    values = _mixed(shingles, seed) | np.uint64(1)
+    values[shingles == 0] = 0
+    return values
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def compact_windows(hashes: np.ndarray, width: int, *others: np.ndarray) -> tuple[np.ndarray, ...]:
     """Where runs of ``width``-long subsequences with one minimum start, and that minimum.
 
-    Zeros in ``hashes`` separate texts.  Only the nodes of the Cartesian tree whose window is at least
-    ``width`` wide are built: those that are the minimum of some subsequence of that length.
+    With the hashes of ``others``, a run has one minimum of each function, and all of them are
+    returned.  Zeros separate texts.
     """
     if len(hashes) < width:
-        return np.zeros(0, np.int64), hashes[:0]
-    lowest = _sliding(np.minimum, hashes, width, 0)
-    margin = np.zeros(width - 1, hashes.dtype)
-    at = np.flatnonzero(hashes == _sliding(np.maximum, np.concatenate([margin, lowest, margin]), width, 0))
-    values, places = hashes[at].tolist(), at.tolist()
-    before, after = [-1] * len(at), [len(hashes)] * len(at)
-    open_nodes: list[int] = []
-    for i, value in enumerate(values):
-        while open_nodes and values[open_nodes[-1]] > value:
-            after[open_nodes.pop()] = places[i]
-        if open_nodes:
-            before[i] = places[open_nodes[-1]]
-        open_nodes.append(i)
-    first = np.maximum(np.array(before) + 1, at - width + 1)
-    last = np.minimum(at, np.array(after) - width)
-    real = (first <= last) & (hashes[at] > 0)
-    order = np.argsort(first[real], kind="stable")
-    return first[real][order], hashes[at][real][order]
+        return np.zeros(0, np.int64), hashes[:0], *(x[:0] for x in others)
+    lowest = [_lowest(x, width) for x in (hashes, *others)]
+    new = lowest[0] > 0
+    new[1:] &= np.logical_or.reduce([x[1:] != x[:-1] for x in lowest])
+    first = np.flatnonzero(new)
+    return first, *(x[first] for x in lowest)
 
 
 def passage_cells(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,21 +95,14 @@ def passage_cells(shingles: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     borders = np.append(np.flatnonzero(shingles == 0), len(shingles))
     starts, stops, keys = [], [], []
     for group in range(GROUPS):
-        windows = [compact_windows(_hashes(shingles, 2 + group * JOINED + i), width) for i in range(JOINED)]
-        edges = np.unique(np.concatenate([first for first, _ in windows]))
-        if not len(edges):
-            continue
-        key = np.full(len(edges), group, np.uint64)
-        for first, minimum in windows:
-            key = _mixed(key ^ minimum[np.searchsorted(first, edges, "right") - 1], 1)
-        text = np.searchsorted(borders, edges)
-        new = np.ones(len(key), bool)
-        new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1])
-        starts.append(edges[new])
-        stops.append(np.minimum(np.append(edges[new][1:], len(shingles)), borders[text[new]] - width + 1))
-        keys.append(key[new])
-    if not keys:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        hashes, *others = (_hashes(shingles, 2 + group * JOINED + i) for i in range(JOINED))
+        first, *minima = compact_windows(hashes, width, *others)
+        key = np.full(len(first), group, np.uint64)
+        for minimum in minima:
+            key = _mixed(key ^ minimum, 1)
+        starts.append(first)
+        stops.append(np.minimum(np.append(first[1:], len(shingles)), borders[np.searchsorted(borders, first)] - width + 1))
+        keys.append(key)
     return np.concatenate(starts), np.concatenate(stops), np.concatenate(keys)
 
 
@@ -125,7 +110,7 @@ def finer_cells(shingles: np.ndarray, width: int, keys: np.ndarray, starts: np.n
     """The passages of the given cells that are not ``settled``, in cells that share the min-hashes of ``functions`` too."""
     finer = np.zeros(len(settled), np.uint64)
     for seed in functions:
-        finer = _mixed(finer ^ _sliding(np.minimum, _hashes(shingles, seed), width, 0), 1)
+        finer = _mixed(finer ^ _lowest(_hashes(shingles, seed), width), 1)
     sizes = stops - starts
     cell = np.repeat(np.arange(len(keys)), sizes)
     at = np.arange(len(cell)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
@@ -164,13 +149,26 @@ def _packed(cells: np.ndarray, nodes: np.ndarray, starts: np.ndarray, stops: np.
     return b"".join([nodes.tobytes(), *planes])
 
 
-def _unpacked(value: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    count = len(value) // 24
-    planes = np.frombuffer(value, np.uint8)[8 * count :].reshape(16, count)
+def _unpacked(value: bytes | pa.Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    planes = np.frombuffer(value, np.uint8)
+    count = len(planes) // 24
+    planes = planes[8 * count :].reshape(16, count)
     cells, starts, lengths = (np.ascontiguousarray(planes[a:b].T).view(kind).ravel() for a, b, kind in ((0, 8, np.uint64), (8, 12, np.int32), (12, 16, np.int32)))
     return cells, np.frombuffer(value, np.int64, count), starts, starts + lengths
 
 
+def _in_several(cells: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Whether the cell of each row has rows of other nodes, too."""
+    order = np.argsort(cells)
+    ordered = cells[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    del ordered
+    held = nodes[order]
+    several = np.empty(len(cells), bool)
+    several[order] = np.repeat(np.minimum.reduceat(held, first) < np.maximum.reduceat(held, first), np.diff(np.append(first, len(order))))
+    return several
+
+
 def _dealt(keys: np.ndarray, nodes: np.ndarray, starts: np.ndarray, stops: np.ndarray, buckets: int, spare: int) -> Iterator[tuple[int, bytes]]:
     """Cells packed by the bucket of their key.
 
@@ -227,13 +225,12 @@ def _shared_cells(texts: DataFrame, width: int) -> DataFrame:
             yield packed()
 
     def shared(bucket: pa.Table) -> pa.Table:
-        cells, nodes, starts, stops = (np.concatenate(x) for x in zip(*map(_unpacked, bucket["cells"].to_pylist())))
-        if bucket["bucket"][0].as_py() >= 0:
-            order = np.argsort(cells)
-            first = np.flatnonzero(np.append(True, np.diff(cells[order]) > 0))
-            several = np.minimum.reduceat(nodes[order], first) < np.maximum.reduceat(nodes[order], first)
-            kept = order[np.repeat(several, np.diff(np.append(first, len(order))))]
-            cells, nodes, starts, stops = cells[kept], nodes[kept], starts[kept], stops[kept]
+        values = [x.as_buffer() for x in bucket["cells"]]
+        found = map(_unpacked, values)
+        if bucket["bucket"][0].as_py() >= 0:  # keys and texts come first, as the rest of most cells isn't needed
+            several = np.split(_in_several(*map(np.concatenate, zip(*(_unpacked(x)[:2] for x in values)))), np.cumsum([x.size // 24 for x in values])[:-1])
+            found = ([column[kept] for column in cells] for cells, kept in zip(found, several))
+        cells, nodes, starts, stops = map(np.concatenate, zip(*found))
         return pa.table({"cell": cells.view(np.int64), "node": nodes, "start": starts, "stop": stops})
 
     dealt = texts.select("node", "text").mapInArrow(run, "bucket bigint, cells binary")

@@ -27,6 +27,11 @@ def test_compact_windows_cover_every_subsequence():
             assert lowest[np.searchsorted(starts, i, "right") - 1] == hashes[i : i + 7].min()
 
 
+def test_compact_windows_do_not_split_where_the_minimum_repeats():
+    starts, lowest = compact_windows(np.array([5, 2, 9, 2, 7, 2, 8, 6], np.uint64), 3)
+    assert starts.tolist() == [0] and lowest.tolist() == [2]
+
+
 def test_repeated_passages_are_found_and_cut_once(spark):
     draw = np.random.default_rng(4)
     shared, near = text_of(draw, 60), text_of(draw, 120).split()
