@@ -17,7 +17,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,10 @@ from pyspark.sql import types as T
 
 from clickscope.llm.common import keyed_text, saved
 
-#: Text characters of a block of documents.
-BLOCK_CHARACTERS = 16_000_000
+#: A block of documents ends beyond so many text characters, or so many in its distinct chunks, which bound its memory.
+BLOCK_CHARACTERS, DISTINCT_CHARACTERS = 16_000_000, 6_000_000
+#: Distinct chunks aligned at a time, chunks joined to one text for the tokenizers, and documents' chunks counted at a time.
+ALIGNED, JOINED, COUNTED = 20_000, 100, 200_000
 
 # A chunk begins at a space that ends a word and has another word after it.
 _CHUNK = re.compile(r"(?<=\S)(?= \s*\S)")
@@ -40,16 +42,15 @@ def align(ends_a: Iterable[int], ends_b: Iterable[int]) -> tuple[list[int], list
 
     Between two neighbours in these lists lies one group of each side's tokens.
     """
-    at_a, at_b = dict(zip(ends_a, count(1))), dict(zip(ends_b, count(1)))
-    shared = sorted(at_a.keys() & at_b.keys())
-    return shared, [at_a[x] for x in shared], [at_b[x] for x in shared]
+    shared, at_a, at_b = np.intersect1d(np.asarray(ends_a, np.int64), np.asarray(ends_b, np.int64), assume_unique=True, return_indices=True)
+    return shared.tolist(), (at_a + 1).tolist(), (at_b + 1).tolist()
 
 
 class Groups(dict):
     """Numbers of groups, by both sides' packed ids; a new group's text and links are worked out once."""
 
     def __init__(self) -> None:
-        self.texts: list[str] = []
+        self.texts: list[bytes] = []
         self.links: list[list[int]] = []  # distinct pairs of ids, as a << 32 | b
         self.times: list[list[int]] = []  # how often each occurs
         self.totals: list[int] = []
@@ -57,7 +58,7 @@ class Groups(dict):
     def __missing__(self, packed: tuple[bytes, bytes]) -> int:
         a, b = (np.frombuffer(x, np.int32).tolist() for x in packed)
         times_a, times_b = Counter(a), Counter(b)
-        self.texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
+        self.texts.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}".encode())
         self.links.append([i << 32 | j for i in times_a for j in times_b])
         self.times.append([n * m for n in times_a.values() for m in times_b.values()])
         self.totals.append(len(a) * len(b))
@@ -65,6 +66,17 @@ class Groups(dict):
         return number
 
 
+class Chunks(dict):
+    """Numbers of distinct chunks, in the order in which they first occur."""
+
+    characters = 0
+
+    def __missing__(self, chunk: str) -> int:
+        self.characters += len(chunk)
+        self[chunk] = number = len(self)
+        return number
+
+
 def _within(first: np.ndarray, width: np.ndarray) -> np.ndarray:
     """The positions of all ranges that begin at ``first`` and have ``width`` places, one after the other."""
     return np.arange(width.sum()) + np.repeat(first - (np.cumsum(width) - width), width)
@@ -100,51 +112,49 @@ class Aligner:
         """Chunks of a space and the text, which both sides encode independently of each other."""
         return _CHUNK.split(" " + text) if self.apart else [" " + text]
 
-    def _encoded(self, chunks: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each side's ids, and the number of the chunk that each belongs to."""
-        ids, sizes = (array("i"), array("i")), ([], [])
-        for start in range(0, len(chunks), 20_000):
-            part = chunks[start : start + 20_000]
-            found_a = [x.ids for x in self.a.encode_batch_fast(part, add_special_tokens=False)]
-            for side, found in enumerate((found_a, self.b.encode([x[1:] for x in part], num_threads=1))):
-                ids[side].extend(chain.from_iterable(found))
-                sizes[side].extend(map(len, found))
-        for side in (0, 1):
-            yield np.array(ids[side], np.int32), np.repeat(np.arange(len(chunks)), sizes[side])
-
-    def align(self, chunks: list[str], groups: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of all chunks' groups in order, and per chunk: where they begin, and tokens of A, of B and groups.
+    def _lines(self, chunks: list[str]) -> Iterator[list[str]]:
+        """The chunks in order, in runs that both sides encode like their chunks one by one: white space only ends a run."""
+        start = 0
+        for i, chunk in enumerate(chunks, 1):
+            if i - start == JOINED or i == len(chunks) or chunk[-1].isspace() or not self.apart:
+                yield chunks[start:i]
+                start = i
+
+    def _spelled(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+        """Both sides' ids of each text; None if either side's tokens don't spell it."""
+        found_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
+        for text, a, b in zip(texts, found_a, self.b.encode([x[1:] for x in texts], num_threads=1)):
+            data, a = text.encode(), a.ids
+            fits = b"".join(map(self.bytes_a.__getitem__, a)) == data == b"".join(map(self.bytes_b.__getitem__, b))
+            yield (a, b) if fits else None
+
+    def align(self, chunks: list[str], groups: Groups) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Numbers of all chunks' groups in order, and per chunk: tokens of A, of B and groups, and the groups' text.
 
         A chunk that either side's tokens don't spell has no groups.
         """
-        data = [x.encode() for x in chunks]
-        size, fits = _sizes(data), np.ones(len(chunks), bool)
-        (a, in_a), (b, in_b) = self._encoded(chunks)
-        for ids, owner, sizes in ((a, in_a, self.sizes_a), (b, in_b, self.sizes_b)):
-            fits &= np.bincount(owner, sizes[ids], len(chunks)) == size
-        whole, place = b"".join([x for x, fit in zip(data, fits) if fit]), np.repeat(np.flatnonzero(fits), size[fits])
-        for ids, spelling in ((a[fits[in_a]], self.bytes_a), (b[fits[in_b]], self.bytes_b)):
-            spelled = b"".join(map(spelling.__getitem__, ids.tolist()))
-            if spelled != whole:
-                wrong = np.frombuffer(spelled, np.uint8) != np.frombuffer(whole, np.uint8)
-                fits = fits & ~np.isin(np.arange(len(chunks)), place[wrong])
-                break
-        if not fits.all():
-            return self._without(chunks, fits, groups)
-        shared, cuts_a, cuts_b = align(np.cumsum(self.sizes_a[a]).tolist(), np.cumsum(self.sizes_b[b]).tolist())
+        ids_a, ids_b, fits = array("i"), array("i"), []
+        lines = list(self._lines(chunks))
+        for line, found in zip(lines, self._spelled(list(map("".join, lines)))):
+            alone = found is None and len(line) > 1
+            for ids in self._spelled(line) if alone else [found]:
+                fits.extend([ids is not None] * (1 if alone else len(line)))
+                if ids:
+                    ids_a.extend(ids[0])
+                    ids_b.extend(ids[1])
+        a, b = np.array(ids_a, np.int32), np.array(ids_b, np.int32)
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        shared, cuts_a, cuts_b = align(ends_a, ends_b)
         packed_a, packed_b = a.tobytes(), b.tobytes()
         cuts_a, cuts_b = [0, *(4 * x for x in cuts_a)], [0, *(4 * x for x in cuts_b)]
         numbers = [groups[packed_a[i:j], packed_b[k:m]] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
-        last = np.searchsorted(shared, np.cumsum(size), "right")
-        counts = [np.bincount(in_a, minlength=len(chunks)), np.bincount(in_b, minlength=len(chunks)), np.diff(last, prepend=0)]
-        return np.array(numbers, np.int64), last - counts[2], np.stack(counts, axis=1)
-
-    def _without(self, chunks: list[str], fits: np.ndarray, groups: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``align`` for the chunks that fit; the others get zeros."""
-        numbers, first, counts = self.align([x for x, fit in zip(chunks, fits) if fit], groups)
-        all_first, all_counts = np.zeros(len(chunks), np.int64), np.zeros((len(chunks), 3), np.int64)
-        all_first[fits], all_counts[fits] = first, counts
-        return numbers, all_first, all_counts
+        ends = np.cumsum(np.where(fits, _sizes(x.encode() for x in chunks), 0))
+        last = [np.searchsorted(x, ends, "right") for x in (ends_a, ends_b, np.array(shared, np.int64))]
+        counts = np.diff(last, prepend=0).T
+        named = list(map(groups.texts.__getitem__, numbers))
+        text, stops = b";".join(named), np.append(0, np.cumsum(_sizes(named) + 1))
+        starts, stops = stops[last[2] - counts[:, 2]].tolist(), stops[last[2]].tolist()
+        return np.array(numbers, np.int32), counts, [text[i : max(i, j - 1)] for i, j in zip(starts, stops)]
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -160,47 +170,73 @@ def _aligner(path_a: str, path_b: str) -> Aligner:
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def align_block(aligner: Aligner, texts: list[str]) -> tuple[dict[str, object], dict[str, object]]:
-    """The documents' own columns, and a row for each pair of ids with the places of the documents that link it."""
-    number: dict[str, int] = {}
-    chunks, size = array("i"), []
-    for text in texts:
-        split = aligner.split(text) if text else []
-        chunks.extend([number.setdefault(x, len(number)) for x in split])
-        size.append(len(split))
-    groups = Groups()
-    numbers, first, counts = aligner.align(list(number), groups)
-    chunk, doc = np.array(chunks, np.int64), np.repeat(np.arange(len(texts)), size)
-    broken = np.bincount(doc, counts[chunk, 2] == 0, len(texts)) > 0
-    chunk, doc = chunk[~broken[doc]], doc[~broken[doc]]
-    totals = np.array(groups.totals, np.int64)
-    running = np.append(0, np.cumsum(totals[numbers]))
-    links = running[first + counts[:, 2]] - running[first]
-    spelled = [";".join(map(groups.texts.__getitem__, x)) for x in np.split(numbers, (first + counts[:, 2])[counts[:, 2] > 0][:-1])] if len(numbers) else []
-    text_at = np.cumsum(counts[:, 2] > 0) - 1
-    cuts = np.searchsorted(doc, np.arange(len(texts) + 1)).tolist()
-    named = text_at[chunk].tolist()
-    digests = [hashlib.sha256(";".join(map(spelled.__getitem__, named[i:j])).encode()).hexdigest() if j > i else "" for i, j in zip(cuts, cuts[1:])]
-    docs = {"place": np.arange(len(texts)), "groups_sha256": digests}
-    docs |= {name: np.bincount(doc, x[chunk], len(texts)).astype(np.int64) for name, x in zip(_COUNTS, [*counts.T, links])}
-    # Groups of each document, then pairs of ids of each document: (pair, document) in ascending order.
-    group = numbers[_within(first[chunk], counts[chunk, 2])]
-    held, times = np.unique(np.repeat(doc, counts[chunk, 2]) * max(1, len(totals)) + group, return_counts=True)
-    doc, group = np.divmod(held, max(1, len(totals)))
-    width = _sizes(groups.links)
-    item = _within((np.cumsum(width) - width)[group], width[group])
-    pairs, code = np.unique(np.array(list(chain.from_iterable(groups.links)), np.int64), return_inverse=True)
-    times = np.repeat(times, width[group]) * np.array(list(chain.from_iterable(groups.times)), np.int64)[item]
-    held = code[item] * len(texts) + np.repeat(doc, width[group])
-    order = np.argsort(held)
-    starts = np.flatnonzero(np.diff(held[order], prepend=-1))
-    times = np.add.reduceat(times[order], starts) if len(starts) else times
-    code, doc = np.divmod(held[order][starts], len(texts))
-    present, begin = np.unique(code, return_index=True)
-    ends = np.append(begin, len(code)).tolist()
-    at, often = doc.astype(np.int32).tobytes(), times.tobytes()
-    spans = list(zip(ends, ends[1:]))
-    return docs, {"a": pairs[present] >> 32, "b": pairs[present] & 0xFFFFFFFF, "at": [at[4 * i : 4 * j] for i, j in spans], "times": [often[8 * i : 8 * j] for i, j in spans]}
+class Block:
+    """Documents that align each of their distinct chunks once; it keeps the chunks' numbers, not the texts."""
+
+    def __init__(self, aligner: Aligner) -> None:
+        self.aligner, self.number, self.chunks, self.ends, self.characters = aligner, Chunks(), array("i"), [0], 0
+
+    def add(self, text: str) -> None:
+        self.chunks.extend(map(self.number.__getitem__, self.aligner.split(text) if text else []))
+        self.ends.append(len(self.chunks))
+        self.characters += len(text)
+
+    def full(self) -> bool:
+        return self.characters > BLOCK_CHARACTERS or self.number.characters > DISTINCT_CHARACTERS
+
+    def aligned(self) -> tuple[dict[str, object], dict[str, object]]:
+        """The documents' own columns, and a row for each pair of ids with the places of the documents that link it.
+
+        This uses up the block: chunks are freed as they are aligned.
+        """
+        groups, distinct, parts = Groups(), list(self.number), []
+        self.number.clear()
+        for i in range(0, len(distinct), ALIGNED):
+            parts.append(self.aligner.align(distinct[i : i + ALIGNED], groups))
+            distinct[i : i + ALIGNED] = [""] * len(parts[-1][2])
+        numbers = np.concatenate([np.zeros(0, np.int32), *(x[0] for x in parts)])
+        counts = np.concatenate([np.zeros((0, 3), np.int64), *(x[1] for x in parts)])
+        spelled = list(chain.from_iterable(x[2] for x in parts))
+        del distinct, parts
+        first = np.cumsum(counts[:, 2]) - counts[:, 2]
+        running = np.append(0, np.cumsum(np.array(groups.totals, np.int64)[numbers]))
+        counts = np.column_stack([counts, running[first + counts[:, 2]] - running[first]])
+        width = _sizes(groups.links)
+        begin = np.cumsum(width) - width
+        pairs, code = np.unique(np.array(list(chain.from_iterable(groups.links)), np.int64), return_inverse=True)
+        each = np.array(list(chain.from_iterable(groups.times)), np.int64)
+
+        digests, sums, held = [], [np.zeros((0, 4), np.int64)], [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64))]
+        start, ends = 0, np.array(self.ends)
+        while start < len(ends) - 1:
+            # Some whole documents at a time: their groups, then their pairs of ids.
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + COUNTED, "right")) - 1)
+            size = np.diff(ends[start : stop + 1])
+            chunk, doc = np.array(self.chunks[ends[start] : ends[stop]], np.int64), np.repeat(np.arange(len(size)), size)
+            broken = np.bincount(doc, counts[chunk, 2] == 0, len(size)) > 0
+            chunk, doc = chunk[~broken[doc]], doc[~broken[doc]]
+            named, cuts = list(map(spelled.__getitem__, chunk.tolist())), np.searchsorted(doc, np.arange(len(size) + 1)).tolist()
+            digests += [hashlib.sha256(b";".join(named[i:j])).hexdigest() if j > i else "" for i, j in zip(cuts, cuts[1:])]
+            sums.append(np.column_stack([np.bincount(doc, x[chunk], len(size)).astype(np.int64) for x in counts.T]))
+            group = numbers[_within(first[chunk], counts[chunk, 2])]
+            found, times = np.unique(np.repeat(doc, counts[chunk, 2]) * max(1, len(width)) + group, return_counts=True)
+            doc, group = np.divmod(found, max(1, len(width)))
+            item = _within(begin[group], width[group])
+            found = np.repeat(doc, width[group]) * max(1, len(pairs)) + code[item]
+            order = np.argsort(found)
+            firsts = np.flatnonzero(np.diff(found[order], prepend=-1))
+            if len(firsts):
+                times = np.add.reduceat((np.repeat(times, width[group]) * each[item])[order], firsts)
+                doc, pair = np.divmod(found[order][firsts], len(pairs))
+                held.append((pair.astype(np.int32), (doc + start).astype(np.int32), times))
+            start = stop
+        docs = {"place": np.arange(len(digests)), "groups_sha256": digests} | dict(zip(_COUNTS, np.concatenate(sums).T))
+        pair, doc, times = map(np.concatenate, zip(*held))
+        order = np.argsort(pair, kind="stable")
+        present, firsts = np.unique(pair[order], return_index=True)
+        at, often, ends = doc[order].tobytes(), times[order].tobytes(), np.append(firsts, len(pair)).tolist()
+        spans = list(zip(ends, ends[1:]))
+        return docs, {"a": pairs[present] >> 32, "b": pairs[present] & 0xFFFFFFFF, "at": [at[4 * i : 4 * j] for i, j in spans], "times": [often[8 * i : 8 * j] for i, j in spans]}
 
 
 def _linked(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -213,32 +249,28 @@ def _linked(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = _aligner(path_a, path_b), TaskContext.get().partitionId() << 32
         ids: list[pa.Array] = []
-        texts: list[str] = []
-        size = 0
+        block = Block(aligner)
 
         def rows(n: int, id_type: pa.DataType, **given: object) -> pa.RecordBatch:
             made = [pa.array(given[x], k) if x in given else pa.nulls(n, k) for x, k in zip(schema.names, [id_type, *kinds])]
             return pa.RecordBatch.from_arrays(made, names=schema.names)
 
         def aligned() -> Iterator[pa.RecordBatch]:
-            own, linked = align_block(aligner, texts)
+            own, linked = block.aligned()
             keys = pa.concat_arrays(ids)
-            yield rows(len(texts), keys.type, doc_id=keys, block=np.full(len(texts), number), **own)
+            yield rows(len(keys), keys.type, doc_id=keys, block=np.full(len(keys), number), **own)
             for i in range(0, len(linked["a"]), 50_000):
                 part = {k: x[i : i + 50_000] for k, x in linked.items()}
                 yield rows(len(part["a"]), keys.type, block=np.full(len(part["a"]), number), **part)
 
         for batch in batches:
             for i, value in enumerate(batch.column("text")):
-                text = value.as_py() or ""
                 ids.append(batch.column("doc_id").slice(i, 1))
-                texts.append(text)
-                size += len(text)
-                if size > BLOCK_CHARACTERS:
+                block.add(value.as_py() or "")
+                if block.full():
                     yield from aligned()
-                    number, size = number + 1, 0
-                    ids, texts = [], []
-        if texts:
+                    number, ids, block = number + 1, [], Block(aligner)
+        if ids:
             yield from aligned()
 
     return docs.mapInArrow(run, schema)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,7 +13,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from clickscope.llm.alignment import align, align_tokens
+from clickscope.llm import alignment
+from clickscope.llm.alignment import Aligner, Block, align, align_tokens
 from clickscope.llm.token_files import Layout, read_token_files, read_token_span, with_checksums, write_token_files
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -116,3 +118,45 @@ def test_alignment_equals_a_plain_one(spark, docs, monkeypatch):
     assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
     assert found.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     assert align_tokens(docs.limit(0), BYTES, PIECES).count() == 0
+
+
+def aligned_block(aligner, texts):
+    block = Block(aligner)
+    for text in texts:
+        block.add(text)
+    own, linked = block.aligned()
+    return [list(own[x]) for x in sorted(own)], sorted(zip(*(list(linked[x]) for x in sorted(linked))))
+
+
+def test_alignment_is_the_same_in_small_steps(monkeypatch):
+    draw, aligner = random.Random(5), Aligner(BYTES, PIECES)
+    texts = [x or "" for x in ODD] + [" ".join(draw.choice(["the", "", "\n", "▁", "\x1c", "a\x1c", "語", "walking", "12.5"]) for _ in range(40)) for _ in range(40)]
+    whole = aligned_block(aligner, texts)
+    for name, size in {"ALIGNED": 7, "JOINED": 3, "COUNTED": 50}.items():
+        monkeypatch.setattr(alignment, name, size)
+    assert aligned_block(aligner, texts) == whole
+    monkeypatch.setattr(alignment, "JOINED", 1)
+    assert aligned_block(aligner, texts) == whole
+
+
+def test_alignment_of_many_words_takes_little_memory():
+    draw, aligner = random.Random(6), Aligner(BYTES, PIECES)
+    syllables = ["wal", "king", "over", "ta", "ble", "s", "un", "der", "mo", "re", "light", "ing"]  # for made-up words
+    texts = [" ".join("".join(draw.choices(syllables, k=5)) for _ in range(1000)) for _ in range(60)]
+    tracemalloc.start()
+    try:
+        aligned_block(aligner, texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 * sum(map(len, texts))
+
+
+def test_blocks_end_by_their_distinct_text(monkeypatch):
+    monkeypatch.setattr(alignment, "DISTINCT_CHARACTERS", 40)
+    block = Block(Aligner(BYTES, PIECES))
+    for _ in range(9):
+        block.add("the same words")
+    assert not block.full()
+    block.add("x" * 40)
+    assert block.full()
