@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -28,6 +30,8 @@ DOCUMENT_CUT, SENTENCE_CUT, HARD_CUT = 0, 16, 64
 STRETCH = 256
 #: Tokens that are planned at once; the open end of the plan is carried over.
 PLAN_TOKENS = 1 << 20
+#: Bytes of text that are encoded together.
+BLOCK_BYTES = 8_000_000
 
 # Texts of plain Latin letters, ASCII signs and white space split alike in `re` and in the tokenizer.
 _UNUSUAL = re.compile("[^\t-\r\x20-~\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-įı-ɏ]|<\\|")
@@ -37,20 +41,35 @@ _PIECES = re.compile(rf"[{_LETTERS}]+|[0-9]|'(?:[stmd]|re|ve|ll)|[^\s0-9{_LETTER
 # Byte-level vocabularies write a byte as its Latin-1 character if that is visible, and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_CHARS = dict(zip(sorted(set(range(256)) - set(_VISIBLE)), map(chr, range(0x100, 0x200))))
+_SPELLED = "".join(_BYTE_CHARS.get(x, chr(x)) for x in range(256))  # the character of each byte
+
+
+class _Words(dict):
+    """Packed ids of lower-case words and signs; ``tokenize`` finds them when they are first asked for."""
+
+    def __init__(self, tokenize: Callable[[str], list]) -> None:
+        self.tokenize = tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        spelled = word if word.isascii() else charmap_decode(word.encode(), "strict", _SPELLED)[0]
+        self[word] = ids = array("I", [x.id for x in self.tokenize(spelled)]).tobytes()
+        return ids
 
 
 class WordTokenizer:
     """Encodes whole texts to packed little-endian 32-bit ids, remembering the ids of each word.
 
-    It is for word-level BPE files whose words don't influence each other.  Texts with characters
-    outside plain Latin go through the tokenizer whole.
+    It is for word-level BPE files whose words don't influence each other, so what stands between
+    white space is encoded once for many texts.  Where that has characters outside plain Latin, it
+    goes through the whole tokenizer.
     """
 
     def __init__(self, path: str, remembered: int = 500_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.words, self.remembered = Tokenizer.from_file(path), {}, remembered
+        self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
+        self.words = _Words(self.tokenizer.model.tokenize)
 
     def sentence_ends(self) -> np.ndarray:
         """Ids of the tokens that end a sentence."""
@@ -61,19 +80,34 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        if _UNUSUAL.search(text):
-            return self._packed(text)
-        pieces = _PIECES.findall(text.lower())
-        try:
-            return b"".join(map(self.words.__getitem__, pieces))
-        except KeyError:
-            if len(self.words) > self.remembered:
-                self.words.clear()
-            model = self.tokenizer.model
-            for word in set(pieces).difference(self.words):
-                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARS)
-                self.words[word] = array("I", [x.id for x in model.tokenize(spelled)]).tobytes()
-            return b"".join(map(self.words.__getitem__, pieces))
+        return self.encode_all(pa.array([text], pa.string()))[0].tobytes()
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end; a null text has none."""
+        if len(self.words) > self.remembered:
+            self.words.clear()
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = split.flatten().dictionary_encode()
+        known, ids = self.words.get, self.words.__getitem__
+        found = [
+            known(x) or (self._packed(x) if _UNUSUAL.search(x) else b"".join(map(ids, _PIECES.findall(x.lower()))))
+            for x in coded.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        # Every occurrence takes its stretch of the distinct words' ids.
+        sizes, places = np.fromiter(map(len, found), np.int64, len(found)) // 4, coded.indices.to_numpy()
+        taken = sizes[places]
+        ends = np.append(0, np.cumsum(taken))
+        at = np.repeat((np.cumsum(sizes) - sizes)[places] - ends[:-1], taken)
+        at += np.arange(len(at))
+        return np.frombuffer(b"".join(found), "<u4")[at], ends[np.cumsum(split.value_lengths().to_numpy())]
+
+    def encode_blocks(self, texts: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``encode_all`` for one stretch of the texts after another, each of about ``BLOCK_BYTES``, with ``end_id`` after each text."""
+        blocks = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
+        for a, b in zip(cuts, cuts[1:]):
+            ids, ends = self.encode_all(texts.slice(a, b - a))
+            yield np.insert(ids, ends, end_id), ends + np.arange(1, b - a + 1)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -192,7 +226,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """
     docs = keyed_text(docs, doc_id, text)
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(n, t) for n, t in (("start", T.LongType()), ("length", T.LongType()), ("ids", T.BinaryType()), ("doc_tokens", T.LongType()), ("sequence_id", T.LongType()), ("offset", T.LongType())))])
-    end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, kinds = tokenizer(tokenizer_path), None
@@ -203,9 +236,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
 
         for batch in batches:
             kinds = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            for key, value in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                if rows := packer.add(key, words.encode(value.as_py() or "") + end):
-                    yield table(rows)
+            keys = iter(batch.column("doc_id").to_pylist())
+            for ids, ends in words.encode_blocks(batch.column("text"), end_id):
+                stream, ends = ids.tobytes(), (4 * ends).tolist()
+                for a, b in zip([0, *ends], ends):
+                    if rows := packer.add(next(keys), stream[a:b]):
+                        yield table(rows)
         if rows := packer.finish():
             yield table(rows)
 

@@ -24,9 +24,6 @@ from pyspark.sql import types as T
 from clickscope.llm.common import keyed_text
 from clickscope.llm.packing import tokenizer
 
-#: Text bytes that a task encodes before it hands rows on.
-BATCH_BYTES = 8_000_000
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -53,31 +50,19 @@ def _encoded(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """The documents' token ids, in the order of the rows, numbered within each task."""
     columns = [("file", T.IntegerType()), ("place", T.LongType()), ("n_tokens", T.LongType()), ("ids", T.ArrayType(T.IntegerType(), False))]
     schema = T.StructType([docs.schema["doc_id"], *(T.StructField(*x) for x in columns)])
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, place = tokenizer(tokenizer_path), 0
         file = TaskContext.get().partitionId()
-
-        def rows(keys: pa.Array, encoded: list[bytes]) -> pa.RecordBatch:
-            nonlocal place
-            ends = np.cumsum([0, *(len(x) // 4 for x in encoded)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-            out = [keys, pa.array(np.full(len(keys), file, np.int32)), pa.array(place + ends[:-1]), pa.array(np.diff(ends)), lists]
-            place += int(ends[-1])
-            return pa.RecordBatch.from_arrays(out, names=schema.names)
-
         for batch in batches:
-            keys, start, size, encoded = batch.column("doc_id"), 0, 0, []
-            for i, value in enumerate(batch.column("text")):
-                text = value.as_py() or ""
-                encoded.append(words.encode(text) + end)
-                size += len(text)
-                if size > BATCH_BYTES:
-                    yield rows(keys.slice(start, i + 1 - start), encoded)
-                    start, size, encoded = i + 1, 0, []
-            if encoded:
-                yield rows(keys.slice(start), encoded)
+            keys, done = batch.column("doc_id"), 0
+            for ids, ends in words.encode_blocks(batch.column("text"), end_id):
+                ends = np.append(0, ends)
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view("<i4")))
+                n = len(lists)
+                out = [keys.slice(done, n), pa.array(np.full(n, file, np.int32)), pa.array(place + ends[:-1]), pa.array(np.diff(ends)), lists]
+                yield pa.RecordBatch.from_arrays(out, names=schema.names)
+                done, place = done + n, place + int(ends[-1])
 
     return docs.mapInArrow(run, schema)
 

@@ -1,9 +1,12 @@
 import itertools
 import os
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
-from clickscope.llm.packing import pack_documents, plan_cuts, tokenizer
+from clickscope.llm import packing
+from clickscope.llm.packing import WordTokenizer, pack_documents, plan_cuts, tokenizer
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -27,6 +30,17 @@ def test_words_encode_as_whole_texts_do():
         assert np.frombuffer(words.encode(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    words, asked = WordTokenizer(PATH), []
+    split = packing._PIECES
+    monkeypatch.setattr(packing, "_PIECES", SimpleNamespace(findall=lambda text: asked.append(text) or split.findall(text)))
+    monkeypatch.setattr(packing, "BLOCK_BYTES", 5000)
+    texts = ["Walking, there and back.\n" * 90, None, "", "back.\tthere 語 \x1c", "x" * 9000, "there"]
+    found = [part.tolist() for ids, ends in words.encode_blocks(pa.array(texts), 2) for part in np.split(ids, ends[:-1])]
+    assert found == [words.tokenizer.encode(x or "", add_special_tokens=False).ids + [2] for x in texts]
+    assert sum(map(len, asked)) < 9100  # the repeated sentence is not split again and again
+
+
 def test_every_token_is_in_one_gapless_piece(spark):
     texts = {1: "Some words. " * 700, 2: None, 3: "", 4: "word " * 3000, 5: "Hello there.", 6: "One. Two! " * 50}
     docs = spark.createDataFrame([(k, v, 1) for k, v in texts.items()] + [(5, "Hello there.", 2)], "doc_id bigint, text string, length int").coalesce(1)
