@@ -247,7 +247,8 @@ def _words(texts: DataFrame) -> DataFrame:
 
 def _compared(pairs: DataFrame, words: DataFrame, width: int, similarity: float, functions: range) -> DataFrame:
     """Each pair compared word for word: its links, and in rows with a ``cell`` the passages that the keeper doesn't have."""
-    both = pairs.join(words, "node").join(words.select(F.col("node").alias("keeper"), F.col("words").alias("kept_words")), "keeper")
+    # Both joins read the words by the same columns, so Spark shuffles them once.
+    both = pairs.alias("pair").join(words.alias("own"), F.col("pair.node") == F.col("own.node")).join(words.alias("kept"), F.col("pair.keeper") == F.col("kept.node"))
     schema = pa.schema([("node", pa.int64()), ("keeper", pa.int64()), ("kept", pa.bool_()), ("start", pa.int64()), ("end", pa.int64()), ("cell", pa.int64())])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -276,7 +277,7 @@ def _compared(pairs: DataFrame, words: DataFrame, width: int, similarity: float,
             nodes, first, last, finer = (pa.array(np.concatenate(x)) for x in zip(*again))
             yield pa.RecordBatch.from_arrays([nodes, pa.nulls(len(nodes), pa.int64()), pa.nulls(len(nodes), pa.bool_()), first, last, finer], schema=schema)
 
-    columns = both.select("node", "keeper", "words", "kept_words", "cells")
+    columns = both.select("pair.node", "pair.keeper", "own.words", F.col("kept.words").alias("kept_words"), "pair.cells")
     return columns.mapInArrow(verify, "node bigint, keeper bigint, kept boolean, start bigint, end bigint, cell bigint")
 
 
@@ -286,19 +287,18 @@ def _text_links(texts: DataFrame, least_words: int, similarity: float) -> DataFr
     Passages that a cell's keeper doesn't have get a new keeper among themselves, until no cell holds two
     texts.  From the second time on they must share more and more min-hashes, which equal passages always
     do.  That splits cells of texts with only a short phrase in common, so few rounds are needed.
+    Each round has fewer texts left, and only their words go on to it.
     """
     width = least_words - SHINGLE + 1
-    cells, words, links = saved_step(_shared_cells(texts, width)), None, []
+    cells, words, links = saved_step(_shared_cells(texts, width)), _words(texts), []
     used = 2 + GROUPS * JOINED
     while True:
         keepers = cells.groupBy("cell").agg(F.min("node").alias("keeper"), F.count("*").alias("held")).where("held > 1")
         held = cells.join(keepers, "cell").where("node > keeper")
         again = F.when(F.col("held") > 2, F.struct("cell", "start", "stop"))
-        pairs = held.groupBy("node", "keeper").agg(F.collect_list(again).alias("cells"))
-        if words is None:
-            pairs = saved_step(pairs)
-            wanted = pairs.select("node").union(pairs.select("keeper")).distinct()
-            words = saved_step(_words(texts).join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+        pairs = saved_step(held.groupBy("node", "keeper").agg(F.collect_list(again).alias("cells")))
+        wanted = pairs.select("node").union(pairs.select("keeper")).distinct()
+        words = saved_step(words.join(wanted, "node", "left_semi").dropDuplicates(["node"]))
         functions = range(used, used + len(links))
         used = functions.stop
         compared = saved_step(_compared(pairs, words, width, similarity, functions))

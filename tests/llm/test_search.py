@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import zstandard
 
+from clickscope.llm import passages
 from clickscope.llm.archives import decode_record, read_archives, read_record, seek_table, write_archives
 from clickscope.llm.decontamination import ItemFinder, closest_end, find_benchmark_items, without_benchmark_items
 from clickscope.llm.extraction import extract_text, main_text
@@ -62,6 +63,26 @@ def test_repeats_are_found_beside_texts_that_quote_a_part(spark):
     assert {r.doc_id for r in repeated_passages(docs).collect()} == whole
 
 
+def test_each_round_moves_only_the_words_it_compares(spark, monkeypatch, capsys):
+    draw, compared, rounds = np.random.default_rng(14), passages._compared, []
+
+    def watched(pairs, words, *settings):
+        rounds.append({r.node for r in words.collect()})
+        assert rounds[-1] == {x for r in pairs.collect() for x in (r.node, r.keeper)}
+        found = compared(pairs, words, *settings)
+        found.collect()
+        found.explain()
+        return found
+
+    monkeypatch.setattr(passages, "_compared", watched)
+    passage = text_of(draw, 60)
+    part = " ".join(passage.split()[10:50])
+    texts = [f"{text_of(draw, 20)} {passage if i < 2 else part} {text_of(draw, 20)}" for i in range(40)] + [text_of(draw, 70) + " " + passage] + [None, "", "short"]
+    repeated_passages(spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id bigint, text string"))
+    assert len(rounds) > 1 and len(rounds[-1]) < len(rounds[0])
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_edited_passages_share_a_cell():
     draw, apart = np.random.default_rng(15), 0
     for _ in range(1000):
