@@ -174,9 +174,8 @@ def merged_table(spark: SparkSession, state_root: str, name: str) -> DataFrame:
     schema = StructType([*SCHEMAS[name].fields, StructField("batch_day", DateType())])
     stored = spark.read.schema(schema).parquet(_batches_path(state_root, name))
     stored = stored.where(F.col("batch_day").isin(committed))
-    cols = [f.name for f in SCHEMAS[name].fields]
-    latest = stored.groupBy(key).agg(F.max_by(F.struct(*[c for c in cols if c != key]), "batch_day").alias("_row"))
-    return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols if c != key])
+    # One aggregate for each column, so that Spark reads and shuffles only those that the caller uses.
+    return stored.groupBy(key).agg(*[F.max_by(f.name, "batch_day").alias(f.name) for f in SCHEMAS[name].fields if f.name != key])
 
 
 def incremental_clickstream_load(

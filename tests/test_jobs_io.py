@@ -82,6 +82,18 @@ def test_incremental_load_applies_rows_that_arrive_late(spark, scratch):
     assert loading.apply_batches(spark, raw, "web_orders", scratch) == []
 
 
+def test_the_merged_table_reads_only_the_columns_in_use(spark, scratch, capsys):
+    def session(key, created, source):
+        return (key, ts(created), key, 0, source, "nonbrand", None, "desktop", None)
+
+    rows = [session(1, "2012-04-01 10:00:00", "gsearch"), session(1, "2012-04-02 09:00:00", None), session(None, "2012-04-01 11:00:00", "bsearch")]
+    loading.apply_batches(spark, frame(spark, "website_sessions", [*rows, rows[0]]), "website_sessions", scratch)
+    merged = loading.merged_table(spark, scratch, "website_sessions")
+    assert rows_of(merged) == rows_of(frame(spark, "website_sessions", rows[1:]))
+    merged.agg(F.count(F.lit(1)), F.max("created_at")).explain()
+    assert "ReadSchema: struct<website_session_id:bigint,created_at:timestamp_ntz>" in capsys.readouterr().out
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, scratch):
     raw = read_table(spark, f"{data_dir()}/sf0.01", "website_pageviews").withColumn("created_at", F.lit("2012-05-01").cast("timestamp_ntz"))
     sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
