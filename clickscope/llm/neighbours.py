op6_similar_vectors: rank only near vectors exactly

Symptom: Ranking the vectors that a query's buckets hold is the slowest stage as the table grows.
Evidence: For each query all these vectors, about half of the table where they are unrelated, were copied, multiplied and summed row by row.
Fix: A matrix product finds the vectors that can be among the nearest, and only their cosines are computed exactly, so scores stay the same to the last bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 361 -> 381 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 11903 -> 7145 s, shuffle 9.51 -> 9.51 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 288 -> 157 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 348 -> 320 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -145,6 +145,8 @@ def _best_in_shard(found: int, queries: pa.Table, index: pa.Table) -> pa.Table:
     order = np.argsort(keys, kind="stable")
     keys, owner = keys[order], owner[order]
     norms, smallest = np.linalg.norm(vectors, axis=1), np.array([x[0] for x in index["ids"].to_pylist()])
+    lengths = np.concatenate([norms, np.linalg.norm(sought, axis=1)])
+    plain = lengths.min() > 1e-100 and lengths.max() < 1e100  # no product of two vectors under- or overflows
     rows, near, scores = [], [], []
     for i, visited in enumerate(queries["buckets"].combine_chunks()):
         visited = visited.values.to_numpy()
@@ -155,6 +157,10 @@ def _best_in_shard(found: int, queries: pa.Table, index: pa.Table) -> pa.Table:
         seen = np.zeros(len(vectors), bool)
         seen[np.concatenate(spans)] = True
         at = np.flatnonzero(seen)
+        if plain and len(at) > 4 * found:
+            # Copying many vectors costs more than multiplying all of them in place.
+            products = (vectors @ sought[i])[at] if 4 * len(at) > len(vectors) else vectors[at] @ sought[i]
+            at = at[_near_best(products / (norms[at] * np.linalg.norm(sought[i])), found, vectors.shape[1])]
         cosine = (vectors[at] * sought[i]).sum(axis=1) / (norms[at] * np.linalg.norm(sought[i]))
         best = np.lexsort((smallest[at], -cosine))[:found] if len(at) <= 4 * found else _top(cosine, smallest[at], found)
         rows.append(np.full(len(best), i))
@@ -166,6 +172,11 @@ def _best_in_shard(found: int, queries: pa.Table, index: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([queries["vec_id"].combine_chunks().take(pa.array(np.concatenate(rows))), ids, pa.array(np.concatenate(scores))], names=names)
 
 
+def _near_best(quick: np.ndarray, found: int, size: int) -> np.ndarray:
+    """Positions that can be among the ``found`` largest cosines, from quick products of vectors that round differently."""
+    return np.flatnonzero(quick >= np.partition(quick, -found)[-found] - 8 * size * np.finfo(float).eps)
+
+
 def _top(cosine: np.ndarray, ids: np.ndarray, found: int) -> np.ndarray:
     """Positions of the ``found`` largest, ties to smaller ids."""
     least = np.partition(cosine, -found)[-found]

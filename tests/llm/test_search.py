@@ -3,10 +3,11 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
-from clickscope.llm import passages
+from clickscope.llm import neighbours, passages
 from clickscope.llm.archives import decode_record, read_archives, read_record, seek_table, write_archives
 from clickscope.llm.decontamination import ItemFinder, closest_end, find_benchmark_items, without_benchmark_items
 from clickscope.llm.extraction import extract_text, main_text
@@ -205,6 +206,30 @@ def test_site_template_within_articles_is_removed(spark):
     assert found[12] == "Story of the day number 0\nJoin our\nclub\nPart 0"
 
 
+def test_only_near_vectors_are_ranked_exactly(monkeypatch):
+    draw, near_best, kept = np.random.default_rng(21), neighbours._near_best, []
+
+    def watched(*args):
+        kept.append(len(near_best(*args)))
+        return near_best(*args)
+
+    def shard(rows, visited, column, ids):
+        return pa.table({column: ids, "vector": pa.array(rows.tolist()), "buckets": pa.array([visited] * len(rows))})
+
+    monkeypatch.setattr(neighbours, "_near_best", watched)
+    points = draw.standard_normal((300, 24))
+    points[200:210] = 3 * points[5]  # equal directions, so equal cosines but for rounding
+    for scale in (1.0, 1e-170):
+        rows = points * scale
+        with np.errstate(all="ignore"):
+            found = neighbours._best_in_shard(6, shard(rows[:9], [1], "vec_id", range(9)), shard(rows, [1], "ids", [[i] for i in range(300)]))
+            cosine = [(rows * x).sum(axis=1) / (np.linalg.norm(rows, axis=1) * np.linalg.norm(x)) for x in rows[:9]]
+        best = [neighbours._top(x, np.arange(300), 6) for x in cosine]
+        assert found["ids"].to_pylist() == [[j] for x in best for j in x.tolist()]
+        np.testing.assert_array_equal(found["score"].to_numpy(), np.concatenate([x[j] for x, j in zip(cosine, best)]))
+    assert len(kept) == 9 and max(kept) < 20
+
+
 def test_all_candidates_of_a_small_table_are_found(spark):
     points = np.random.default_rng(17).standard_normal((6, 64))
     vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points)], "vec_id bigint, embedding array<double>")
